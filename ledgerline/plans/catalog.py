@@ -90,6 +90,8 @@ def write_csv(df: DataFrame, path: str) -> None:
         .option("header", "true")
         .option("quote", '"')
         .option("escape", '"')
+        .option("ignoreLeadingWhiteSpace", "false")
+        .option("ignoreTrailingWhiteSpace", "false")
         .option("timestampFormat", CSV_TIMESTAMP_FORMAT)
         .option("dateFormat", "yyyy-MM-dd")
         .csv(path)
@@ -103,6 +105,8 @@ def read_csv(spark: SparkSession, path: str, schema) -> DataFrame:
         .option("header", "true")
         .option("quote", '"')
         .option("escape", '"')
+        .option("ignoreLeadingWhiteSpace", "false")
+        .option("ignoreTrailingWhiteSpace", "false")
         .option("multiLine", "true")
         .option("timestampFormat", CSV_TIMESTAMP_FORMAT)
         .option("dateFormat", "yyyy-MM-dd")

@@ -242,6 +242,8 @@ def write_landing_csv(df: DataFrame, path: str) -> None:
         .option("header", "true")
         .option("quote", '"')
         .option("escape", '"')
+        .option("ignoreLeadingWhiteSpace", "false")
+        .option("ignoreTrailingWhiteSpace", "false")
         .option("timestampFormat", LANDING_TIMESTAMP_FORMAT)
         .option("dateFormat", "yyyy-MM-dd")
         .csv(path)
