@@ -41,10 +41,20 @@ def as_of_date(as_of: DateLike = None) -> Column:
     return F.lit(as_of)
 
 
+def valid_customer_filter(customer_id: str = "customer_id", kyc_status: str = "kyc_status") -> Column:
+    """Filter predicate for valid rows, in a form the Parquet scan can evaluate."""
+    return F.col(customer_id).isNotNull() & F.col(kyc_status).isin(*VALID_KYC_STATUSES)
+
+
+def invalid_customer_filter(customer_id: str = "customer_id", kyc_status: str = "kyc_status") -> Column:
+    """Filter predicate for the rows ``valid_customer_filter`` drops, also pushable."""
+    kyc = F.col(kyc_status)
+    return F.col(customer_id).isNull() | kyc.isNull() | ~kyc.isin(*VALID_KYC_STATUSES)
+
+
 def valid_customer(customer_id: str = "customer_id", kyc_status: str = "kyc_status") -> Column:
-    """True when the id is present and the KYC status is exactly an allowed value."""
-    check = F.col(customer_id).isNotNull() & F.col(kyc_status).isin(*VALID_KYC_STATUSES)
-    return F.coalesce(check, F.lit(False))
+    """True when the id is present and the KYC status is exactly an allowed value; never NULL."""
+    return F.coalesce(valid_customer_filter(customer_id, kyc_status), F.lit(False))
 
 
 def email_domain(email: str = "email") -> Column:

@@ -21,7 +21,7 @@ def flag_valid_customers(customers: DataFrame) -> DataFrame:
 
 def customers_silver(customers: DataFrame) -> DataFrame:
     """Raw customer rows that pass the checks, plus their email domain."""
-    return customers.filter(C.valid_customer()).withColumn("email_domain", C.email_domain())
+    return customers.filter(C.valid_customer_filter()).withColumn("email_domain", C.email_domain())
 
 
 def customer_quarantine(customers: DataFrame) -> DataFrame:
@@ -30,7 +30,7 @@ def customer_quarantine(customers: DataFrame) -> DataFrame:
     Together with ``customers_silver`` these rows make up the raw table exactly.
     """
     reason = F.when(F.col("customer_id").isNull(), "missing_id").otherwise("invalid_kyc_status")
-    return customers.filter(~C.valid_customer()).withColumn("reason", reason)
+    return customers.filter(C.invalid_customer_filter()).withColumn("reason", reason)
 
 
 def with_email_domain(customers: DataFrame) -> DataFrame:

@@ -99,9 +99,15 @@ def write_csv(df: DataFrame, path: str) -> None:
 
 
 def read_csv(spark: SparkSession, path: str, schema) -> DataFrame:
-    """Read CSV files written by ``write_csv`` back with ``schema``."""
+    """Read CSV files written by ``write_csv`` back with ``schema``.
+
+    An unquoted empty field is NULL and a quoted one (``""``) the empty
+    text: the reader's own NULL marker is set to a control character that
+    the writer never emits, so only the unquoted empty field maps to it.
+    """
     return (
         spark.read.schema(schema)
+        .option("nullValue", CSV_READ_NULL_MARKER)
         .option("header", "true")
         .option("quote", '"')
         .option("escape", '"')
@@ -115,3 +121,4 @@ def read_csv(spark: SparkSession, path: str, schema) -> DataFrame:
 
 
 CSV_TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSSXXX"
+CSV_READ_NULL_MARKER = "\u0000"

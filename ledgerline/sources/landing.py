@@ -27,32 +27,40 @@ from ..schemas import FOLDER_FIELDS, expected_header
 def read_landing_folder(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
     """Files and lines of every file below ``root``, whose first-level folders are the entities.
 
-    Each file is read whole (``wholetext``) and split into numbered lines in
-    the same task, so line numbers are exact without any sort.  Landing
-    files are small CSV drops; a single very large file is still one task.
+    The file listing comes from the ``binaryFile`` source with only its
+    metadata columns selected, so no content is read.  Spark's file
+    sources skip zero-length files; such a file holds no line, so it is
+    simply never listed or loaded.  Lines come from reading each file whole (``wholetext``)
+    and splitting it in the same task, so line numbers are exact without
+    any sort.  Landing files are small CSV drops; a single very large file
+    is still read by one task.
     """
-    raw = (
-        spark.read.format("text")
-        .option("wholetext", "true")
+    root_path = root.rstrip("/").split("://")[-1]
+    relative = F.regexp_replace(F.col("file_path"), r"^.*?" + _regex_escape(root_path) + "/", "")
+    listing = (
+        spark.read.format("binaryFile")
         .option("recursiveFileLookup", "true")
         .load(root)
         .select(
-            F.col("_metadata.file_path").alias("file_path"),
-            F.col("_metadata.file_name").alias("file_name"),
-            F.col("_metadata.file_modification_time").alias("modified_at"),
-            F.col("_metadata.file_size").alias("size_bytes"),
-            F.col("value"),
+            F.col("path").alias("file_path"),
+            F.col("modificationTime").alias("modified_at"),
+            F.col("length").alias("size_bytes"),
         )
     )
-    root_uri = root.rstrip("/")
-    relative = F.regexp_replace(F.col("file_path"), r"^.*?" + _regex_escape(root_uri.split("://")[-1]) + "/", "")
-    files = raw.select(
+    files = listing.select(
         "file_path",
         F.split(relative, "/").getItem(0).alias("folder"),
-        "file_name",
+        F.element_at(F.split("file_path", "/"), -1).alias("file_name"),
         "modified_at",
         F.col("size_bytes").cast("bigint"),
     )
+    raw = (
+        spark.read.format("text")
+        .option("wholetext", "true")
+        .option("recursiveFileLookup", "true")
+        .load(root)
+        .select(F.col("_metadata.file_path").alias("file_path"), "value")
+    )
     # A final line feed ends the last line rather than starting an empty one.
     text = F.regexp_replace(F.col("value"), "\n$", "")
     lines = raw.select(
