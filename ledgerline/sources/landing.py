@@ -83,16 +83,24 @@ def data_lines(lines: DataFrame) -> DataFrame:
     return lines.filter((F.col("line_number") > 1) & (clean != "")).withColumn("line", clean)
 
 
+def tokenize(lines: DataFrame, width: int, keep: list[str]) -> DataFrame:
+    """``keep`` columns plus ``_f``, the first ``width`` fields of each line.
+
+    The tokenizer output passes through a one-row ``inline``: filters that
+    a later step pushes down stop at that Generate node, so the tokenizer
+    runs once per line instead of once per predicate that reads a field.
+    """
+    fields = F.struct(T.split_fields(F.col("line"), width).alias("_f"))
+    return lines.select(*keep, F.inline(F.array(fields)))
+
+
 def parse_lines(lines: DataFrame, fields: list[tuple[str, DataType]]) -> DataFrame:
     """Typed rows of the data lines, fields bound by position.
 
     Output: ``file_path, line_number`` and one column per field.  Bad or
     missing values are NULL; every data line gives exactly one row.
     """
-    width = len(fields)
-    tokens = data_lines(lines).select(
-        "file_path", "line_number", T.split_fields(F.col("line"), width).alias("_f")
-    )
+    tokens = tokenize(data_lines(lines), len(fields), ["file_path", "line_number"])
     return tokens.select(
         "file_path",
         "line_number",
@@ -134,13 +142,8 @@ def malformed_lines(files: DataFrame, lines: DataFrame) -> DataFrame:
     """
     width = max(len(fields) for fields in FOLDER_FIELDS.values())
     with_folder = data_lines(lines).join(files.select("file_path", "folder"), "file_path")
-    tokens = with_folder.select(
-        "file_path",
-        "line_number",
-        "folder",
-        T.field_count(F.col("line")).alias("field_count"),
-        T.split_fields(F.col("line"), width).alias("_f"),
-    )
+    counted = with_folder.withColumn("field_count", T.field_count(F.col("line")))
+    tokens = tokenize(counted, width, ["file_path", "line_number", "folder", "field_count"])
     expected_width = F.lit(None).cast("int")
     any_bad = F.lit(None).cast("boolean")
     for folder, fields in FOLDER_FIELDS.items():
