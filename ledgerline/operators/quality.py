@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions import classify as C
+from .joins import join_small
 from ..schemas import LINEAGE_COLUMNS
 
 
@@ -76,6 +77,6 @@ def orphan_products(loans: DataFrame, deposits: DataFrame, customers: DataFrame)
             .alias("reason"),
         )
     )
-    with_id = products.join(failing, "customer_id", "inner")
+    with_id = join_small(products, failing, "customer_id", "inner", ["product", "product_id"])
     without_id = products.filter(F.col("customer_id").isNull()).withColumn("reason", F.lit("no_customer"))
     return with_id.select("product", "product_id", "customer_id", "reason").unionByName(without_id)

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
 from ..functions import csvtext as T
+from ..operators.joins import join_small
 from ..schemas import FOLDER_FIELDS, expected_header
 
 
@@ -111,7 +112,17 @@ def parse_lines(lines: DataFrame, fields: list[tuple[str, DataType]]) -> DataFra
 def parse_folder(files: DataFrame, lines: DataFrame, folder: str) -> DataFrame:
     """Typed rows of every file of one landing folder, any extension."""
     paths = files.filter(F.col("folder") == folder).select("file_path")
-    return parse_lines(lines.join(paths, "file_path", "left_semi"), FOLDER_FIELDS[folder])
+    return parse_lines(lines_of(lines, paths), FOLDER_FIELDS[folder])
+
+
+def lines_of(lines: DataFrame, files: DataFrame, how: str = "left_semi") -> DataFrame:
+    """Lines of the given files (``files`` has ``file_path`` and any file columns to attach).
+
+    The file list is metadata; it is broadcast when its counted size allows,
+    so lines are never shuffled by file and a very large file cannot
+    overload one task.
+    """
+    return join_small(lines, files, "file_path", how, ["file_path", "line_number"])
 
 
 def header_check(files: DataFrame, lines: DataFrame) -> DataFrame:
@@ -141,7 +152,7 @@ def malformed_lines(files: DataFrame, lines: DataFrame) -> DataFrame:
     schema, and the folder picks which positions and types are checked.
     """
     width = max(len(fields) for fields in FOLDER_FIELDS.values())
-    with_folder = data_lines(lines).join(files.select("file_path", "folder"), "file_path")
+    with_folder = lines_of(data_lines(lines), files.select("file_path", "folder"), "inner")
     counted = with_folder.withColumn("field_count", T.field_count(F.col("line")))
     tokens = tokenize(counted, width, ["file_path", "line_number", "folder", "field_count"])
     expected_width = F.lit(None).cast("int")

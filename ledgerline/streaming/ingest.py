@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType, TimestampType
 
 from ..schemas import FOLDER_FIELDS, names, struct, LINEAGE
-from ..sources.landing import parse_lines
+from ..sources.landing import lines_of, parse_lines
 
 # Files admitted to one micro-batch.
 MAX_FILES_PER_BATCH = 50
@@ -110,7 +110,7 @@ def with_lineage(parsed: DataFrame, flow: Flow, clock=None) -> DataFrame:
 def pending_rows(files: DataFrame, lines: DataFrame, committed: DataFrame, flow: Flow) -> DataFrame:
     """All rows the flow would append now, lazily: parsed lines of its waiting files."""
     waiting = waiting_files(files, committed, flow).select("file_path")
-    return with_lineage(parse_lines(lines.join(waiting, "file_path", "left_semi"), flow.fields), flow)
+    return with_lineage(parse_lines(lines_of(lines, waiting), flow.fields), flow)
 
 
 class CommitLog:
