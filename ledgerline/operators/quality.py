@@ -80,3 +80,20 @@ def orphan_products(loans: DataFrame, deposits: DataFrame, customers: DataFrame)
     with_id = join_small(products, failing, "customer_id", "inner", ["product", "product_id"])
     without_id = products.filter(F.col("customer_id").isNull()).withColumn("reason", F.lit("no_customer"))
     return with_id.select("product", "product_id", "customer_id", "reason").unionByName(without_id)
+
+
+def kyc_status_variants(customers: DataFrame) -> DataFrame:
+    """Every raw KYC spelling with its row count, whether it passes validation and its plain form.
+
+    Shows how many rows fail only because of case or spaces, which sizes
+    the clean-up needed before such customers can be served.
+    """
+    counts = customers.groupBy("kyc_status").agg(F.count(F.lit(1)).alias("row_count"))
+    plain = F.lower(F.trim(F.col("kyc_status")))
+    return counts.select(
+        "kyc_status",
+        "row_count",
+        F.coalesce(F.col("kyc_status").isin(*C.VALID_KYC_STATUSES), F.lit(False)).alias("passes"),
+        plain.alias("plain_status"),
+        F.coalesce(plain.isin(*C.VALID_KYC_STATUSES), F.lit(False)).alias("plain_passes"),
+    )

@@ -277,3 +277,60 @@ def late_loan_months(loans: DataFrame, cutoff) -> DataFrame:
         F.count(F.lit(1)).alias("group_rows"),
     )
     return grouped.filter(F.col("late_rows") > 0)
+
+
+def loan_vintage_default(loans_silver: DataFrame) -> DataFrame:
+    """Default measures per sanction-year cohort (vintage) and loan type.
+
+    Following a vintage over time shows whether newer books default faster
+    than older ones; undated loans form a NULL vintage.
+    """
+    with_year = loans_silver.withColumn("sanction_year", F.year("sanctioned_date"))
+    counts = with_year.groupBy("sanction_year", "loan_type").agg(
+        F.count("loan_id").alias("loan_count"),
+        F.sum("loan_amount").alias("total_sanctioned"),
+        count_where(_status_is(DEFAULTED)).alias("default_count"),
+        sum_where(_status_is(DEFAULTED), "loan_amount").alias("default_amount"),
+    )
+    return counts.withColumn("default_rate_pct", default_rate_pct())
+
+
+def deposit_maturity_calendar(deposits_silver: DataFrame) -> DataFrame:
+    """Deposits still to mature, per maturity month and deposit type: what falls due when.
+
+    Only deposits with a maturity date after the run date count; each month
+    gives the number of deposits and the principal and maturity value due.
+    """
+    upcoming = deposits_silver.filter(F.col("days_to_maturity") > 0)
+    with_month = upcoming.withColumn("maturity_month", C.year_month("maturity_date"))
+    return with_month.groupBy("maturity_month", "deposit_type").agg(
+        F.count("deposit_id").alias("deposit_count"),
+        F.sum("principal_amount").alias("principal_due"),
+        F.sum("maturity_amount").alias("maturity_value_due"),
+        count_where(F.col("auto_renewal")).alias("auto_renewal_count"),
+    )
+
+
+def customer_product_mix(customer_view: DataFrame) -> DataFrame:
+    """Distinct valid customers by the products they hold: both, loans only, deposits only, none.
+
+    Takes ``customer_360`` rows; a customer repeated in the raw table is
+    counted once.
+    """
+    per_customer = customer_view.groupBy("customer_id").agg(
+        F.max("loan_count").alias("loans"),
+        F.max("deposit_count").alias("deposits"),
+        F.max("total_sanctioned").alias("sanctioned"),
+        F.max("total_principal").alias("principal"),
+    )
+    holding = (
+        F.when((F.col("loans") > 0) & (F.col("deposits") > 0), "both")
+        .when(F.col("loans") > 0, "loans_only")
+        .when(F.col("deposits") > 0, "deposits_only")
+        .otherwise("none")
+    )
+    return per_customer.groupBy(holding.alias("holding")).agg(
+        F.count(F.lit(1)).alias("customer_count"),
+        F.sum("sanctioned").alias("total_sanctioned"),
+        F.sum("principal").alias("total_principal"),
+    )

@@ -492,3 +492,22 @@ def generate_sample_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     for part in parts[1:]:
         out = out.unionByName(part)
     return out
+
+
+# Further portfolio and quality views.
+
+
+def loan_vintage_default(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.loan_vintage_default(_loans_silver(spark, tables_dir))
+
+
+def deposit_maturity_calendar(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.deposit_maturity_calendar(_deposits_silver(spark, tables_dir))
+
+
+def customer_product_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.customer_product_mix(customer_360(spark, tables_dir))
+
+
+def kyc_status_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.kyc_status_variants(_customers(spark, tables_dir))

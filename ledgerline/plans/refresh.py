@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ..functions.classify import DateLike
 from ..operators import reports, silver
+from ..streaming.file_stream import run_file_flow
 from ..streaming.ingest import FLOWS, CommitLog, Flow, run_load
 from .catalog import ensure_database, replace_report
 
@@ -46,17 +47,8 @@ def build_reports(customers: DataFrame, loans: DataFrame, deposits: DataFrame, a
     }
 
 
-def medallion_refresh(
-    spark: SparkSession,
-    landing_files: DataFrame,
-    landing_lines: DataFrame,
-    targets: RefreshTargets,
-    as_of: DateLike,
-) -> dict[str, int]:
-    """Run the loads, then replace every report; returns row counts per written dataset."""
-    log = CommitLog(spark, targets.commit_log)
-    for flow in targets.flows:
-        run_load(spark, landing_files, landing_lines, log, flow, targets.bronze_paths[flow.name])
+def rebuild_reports(spark: SparkSession, targets: RefreshTargets, as_of: DateLike) -> dict[str, int]:
+    """Replace every report from the raw tables; returns row counts per written dataset."""
     bronze = {
         flow.target: spark.read.schema(flow.schema).parquet(targets.bronze_paths[flow.name])
         for flow in targets.flows
@@ -70,3 +62,42 @@ def medallion_refresh(
         stored = replace_report(df, name, targets.database, targets.report_location, targets.fmt)
         counts[name] = stored.count()
     return counts
+
+
+def medallion_refresh(
+    spark: SparkSession,
+    landing_files: DataFrame,
+    landing_lines: DataFrame,
+    targets: RefreshTargets,
+    as_of: DateLike,
+) -> dict[str, int]:
+    """Run the table-driven loads, then replace every report."""
+    log = CommitLog(spark, targets.commit_log)
+    for flow in targets.flows:
+        run_load(spark, landing_files, landing_lines, log, flow, targets.bronze_paths[flow.name])
+    return rebuild_reports(spark, targets, as_of)
+
+
+def refresh_from_landing_folder(
+    spark: SparkSession,
+    landing_root: str,
+    targets: RefreshTargets,
+    as_of: DateLike,
+    checkpoint_root: str,
+) -> dict[str, int]:
+    """Stream each entity folder below ``landing_root`` into its raw table, then replace every report.
+
+    Each flow keeps its own checkpoint below ``checkpoint_root``; all three
+    streams drain before the first report is built.
+    """
+    log = CommitLog(spark, targets.commit_log)
+    for flow in targets.flows:
+        run_file_flow(
+            spark,
+            f"{landing_root.rstrip('/')}/{flow.folder}",
+            flow,
+            targets.bronze_paths[flow.name],
+            f"{checkpoint_root.rstrip('/')}/{flow.name}",
+            log,
+        )
+    return rebuild_reports(spark, targets, as_of)

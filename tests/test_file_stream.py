@@ -100,3 +100,27 @@ def test_stream_admits_at_most_max_files_per_batch(spark):
     assert table.count() == 120
     per_batch = sorted(r["count"] for r in table.groupBy("ingestion_timestamp").count().collect())
     assert per_batch == [20, 50, 50]
+
+
+def test_generated_sample_files_run_through_the_refresh(spark):
+    import uuid
+
+    from ledgerline.plans.refresh import RefreshTargets, refresh_from_landing_folder
+    from ledgerline.sources import synthetic
+
+    run = new_run_folder(spark, "sample-refresh")
+    now = dt.datetime(2026, 6, 1, tzinfo=dt.timezone.utc)
+    synthetic.generate_sample_files(spark, f"{run}/landing", 42, now, 300, 500, 700)
+    paths = {f.name: f"{run}/{f.target}" for f in ingest.FLOWS}
+    targets = RefreshTargets(paths, f"{run}/log", f"{run}/reports", "sample_" + uuid.uuid4().hex[:8])
+    ingest.CommitLog(spark, targets.commit_log).create()
+    counts = refresh_from_landing_folder(spark, f"{run}/landing", targets, "2026-06-01", f"{run}/checkpoints")
+    assert (counts["customers_bronze"], counts["loans_bronze"], counts["deposits_bronze"]) == (300, 500, 700)
+    generated = synthetic.generate_loans(spark, 500, 42, now, 300)
+    loaded = spark.read.parquet(paths["loans_incr_flow"]).drop("source_file", "ingestion_timestamp")
+    assert loaded.exceptAll(generated).count() == 0 and generated.exceptAll(loaded).count() == 0
+    share = spark.table(f"{targets.database}.loan_portfolio_summary").agg(F.sum("portfolio_share_pct")).first()[0]
+    assert abs(share - 100.0) < 1e-9
+    assert counts["customer_360"] == 300
+    again = refresh_from_landing_folder(spark, f"{run}/landing", targets, "2026-06-01", f"{run}/checkpoints")
+    assert again["loans_bronze"] == 500

@@ -17,6 +17,7 @@ def col_values(df, name):
 
 
 def test_valid_customers_and_email_domain(spark):
+    # Made-up customer ids, statuses and emails for the test.
     rows = [
         (1, "verified", "a@X.org"),
         (2, "pending", "a@b@c"),
@@ -99,6 +100,7 @@ def test_deposit_pricing_worked_example(spark):
 
 
 def test_pricing_audit_flags_one_sided_nulls_and_far_values(spark):
+    # Made-up stored prices, two of them deliberately wrong.
     df = spark.createDataFrame(
         [(1, 100000.0, 12.0, 12, 8884.88, 1000.0, 180.0, 106618.56),
          (2, 100000.0, 12.0, 12, 8884.884, 1000.0, 180.0, None),
@@ -167,6 +169,7 @@ def test_interest_cost_guard(spark):
 
 
 def test_customer_360_totals_are_not_multiplied(spark):
+    # Made-up customers, loans and deposits for the test.
     customers = spark.createDataFrame(
         [(1, "verified", "a@b"), (2, "verified", "c@d")], "customer_id long, kyc_status string, email string"
     )

@@ -64,6 +64,7 @@ def test_current_state_merge_is_idempotent_and_stepwise(spark, data_root):
 
 
 def test_upsert_prefers_landed_versions(spark):
+    # Made-up loan versions for the test.
     schema = "loan_id long, customer_id long, loan_status string, created_at timestamp, source_file string, ingestion_timestamp timestamp"
     current = spark.createDataFrame(
         [(1, 5, "active", dt.datetime(2026, 1, 1), "old.csv", dt.datetime(2026, 5, 1)),
@@ -78,6 +79,7 @@ def test_upsert_prefers_landed_versions(spark):
 
 
 def test_duplicate_versions_count_null_equal(spark):
+    # Made-up repeated loan rows for the test.
     df = spark.createDataFrame(
         [(1, None, "a", "f1"), (1, None, "a", "f2"), (1, 5.0, "a", "f3"), (2, 1.0, "b", "f1"), (None, 1.0, "c", "f1"), (None, 1.0, "c", "f1")],
         "loan_id long, loan_amount double, loan_type string, source_file string",
