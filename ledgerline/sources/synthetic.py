@@ -107,12 +107,16 @@ def _now(now: dt.datetime | None) -> dt.datetime:
 
 
 def generate_customers(
-    spark: SparkSession, n: int = DEFAULT_CUSTOMERS, seed: int = DEFAULT_SEED, now: dt.datetime | None = None
+    spark: SparkSession,
+    n: int = DEFAULT_CUSTOMERS,
+    seed: int = DEFAULT_SEED,
+    now: dt.datetime | None = None,
+    num_partitions: int | None = None,
 ) -> DataFrame:
     """Customers 1..n with the sample data's columns and distributions."""
     now = _now(now)
     u = partial(uniform, seed)
-    rows = spark.range(1, n + 1).select(
+    rows = spark.range(1, n + 1, numPartitions=num_partitions).select(
         F.col("id").alias("customer_id"),
         pick(u("first_name"), FIRST_NAMES).alias("first_name"),
         pick(u("last_name"), LAST_NAMES).alias("last_name"),
@@ -169,6 +173,7 @@ def generate_loans(
     now: dt.datetime | None = None,
     n_customers: int = DEFAULT_CUSTOMERS,
     customer_index: DataFrame | None = None,
+    num_partitions: int | None = None,
 ) -> DataFrame:
     """Loans 1..n tied to customers and priced like the loan book.
 
@@ -177,7 +182,7 @@ def generate_loans(
     """
     now = _now(now)
     u = partial(uniform, seed)
-    base = spark.range(1, n + 1).select(
+    base = spark.range(1, n + 1, numPartitions=num_partitions).select(
         F.col("id"),
         F.col("id").alias("loan_id"),
         weighted(u("loan_type"), LOAN_TYPES).alias("loan_type"),
@@ -202,11 +207,12 @@ def generate_deposits(
     now: dt.datetime | None = None,
     n_customers: int = DEFAULT_CUSTOMERS,
     customer_index: DataFrame | None = None,
+    num_partitions: int | None = None,
 ) -> DataFrame:
     """Deposits 1..n tied to customers and priced like the deposit book."""
     now = _now(now)
     u = partial(uniform, seed)
-    base = spark.range(1, n + 1).select(
+    base = spark.range(1, n + 1, numPartitions=num_partitions).select(
         F.col("id"),
         F.col("id").alias("deposit_id"),
         weighted(u("deposit_type"), DEPOSIT_TYPES).alias("deposit_type"),

@@ -89,13 +89,11 @@ def test_duplicate_versions_count_null_equal(spark):
 
 
 def test_generators_do_not_depend_on_partitioning(spark):
-    a = synthetic.generate_loans(spark, 2000, 7, NOW, 500)
-    b = synthetic.generate_loans(spark, 2000, 7, NOW, 500).repartition(13)
-    assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
-    spark.conf.set("spark.default.parallelism", "3")
-    c = synthetic.generate_customers(spark, 3000, 7, NOW)
-    d = synthetic.generate_customers(spark, 3000, 7, NOW)
-    assert c.exceptAll(d).count() == 0
+    for generate in (synthetic.generate_customers, synthetic.generate_loans, synthetic.generate_deposits):
+        one = generate(spark, 2000, 7, NOW, num_partitions=1)
+        many = generate(spark, 2000, 7, NOW, num_partitions=7)
+        assert many.rdd.getNumPartitions() == 7
+        assert one.exceptAll(many).count() == 0 and many.exceptAll(one).count() == 0
 
 
 def _shares(df, column):
