@@ -95,16 +95,18 @@ def tokenize(lines: DataFrame, width: int, keep: list[str]) -> DataFrame:
     return lines.select(*keep, F.inline(F.array(fields)))
 
 
-def parse_lines(lines: DataFrame, fields: list[tuple[str, DataType]]) -> DataFrame:
+def parse_lines(lines: DataFrame, fields: list[tuple[str, DataType]], keep: tuple[str, ...] = ()) -> DataFrame:
     """Typed rows of the data lines, fields bound by position.
 
-    Output: ``file_path, line_number`` and one column per field.  Bad or
-    missing values are NULL; every data line gives exactly one row.
+    Output: ``file_path, line_number``, any ``keep`` columns of the lines,
+    and one column per field.  Bad or missing values are NULL; every data
+    line gives exactly one row.
     """
-    tokens = tokenize(data_lines(lines), len(fields), ["file_path", "line_number"])
+    tokens = tokenize(data_lines(lines), len(fields), ["file_path", "line_number", *keep])
     return tokens.select(
         "file_path",
         "line_number",
+        *keep,
         *[T.typed_field(F.col("_f").getField(f"f{i}"), dtype).alias(name) for i, (name, dtype) in enumerate(fields)],
     )
 

@@ -16,11 +16,12 @@ Nothing is deduplicated, validated or normalised: loads keep every line.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType, TimestampType
+from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType, TimestampType
 
 from ..schemas import FOLDER_FIELDS, names, struct, LINEAGE
 from ..sources.landing import lines_of, parse_lines
@@ -158,16 +159,29 @@ def run_load(
 ) -> LoadReport:
     """Drain the flow's waiting files into the table at ``target_path``, then stop.
 
-    ``max_batches`` stops early after that many batches, as a stopped
-    stream would; the next run resumes from the commit log.
+    The waiting files are planned into batches once; their lines are parsed
+    in one pass and staged next to the table, partitioned by batch, so each
+    micro-batch reads only its own partition rather than the whole line
+    table.  ``max_batches`` stops early after that many batches, as a
+    stopped stream would; the next run plans again from the commit log.
     """
     report = LoadReport(flow.name)
-    while max_batches is None or report.batches < max_batches:
-        waiting = waiting_files(files, log.read(), flow)
-        batch = waiting.orderBy("modified_at", "file_path").limit(max_files).select("file_path")
-        paths = [r.file_path for r in batch.collect()]
-        if not paths:
+    plan = plan_batches(waiting_files(files, log.read(), flow), max_files).select("file_path", "batch_index")
+    batches: dict[int, list[str]] = {}
+    for row in plan.collect():
+        batches.setdefault(row.batch_index, []).append(row.file_path)
+    if not batches:
+        return report
+    staging = f"{target_path.rstrip('/')}_staging/{uuid.uuid4().hex}"
+    parsed = parse_lines(lines_of(lines, plan, "inner"), flow.fields, keep=("batch_index",))
+    parsed.write.partitionBy("batch_index").parquet(staging)
+    staged = spark.read.schema(
+        struct([("file_path", StringType()), ("line_number", IntegerType())] + flow.fields + [("batch_index", LongType())])
+    ).parquet(staging)
+    for index in sorted(batches):
+        if max_batches is not None and report.batches >= max_batches:
             break
+        paths = batches[index]
         clock = dt.datetime.now(dt.timezone.utc)
         target = spark.read.schema(flow.schema).parquet(target_path)
         already = {
@@ -176,8 +190,8 @@ def run_load(
         }
         todo = [p for p in paths if p not in already]
         if todo:
-            batch_lines = lines.filter(F.col("file_path").isin(todo))
-            rows = with_lineage(parse_lines(batch_lines, flow.fields), flow, clock)
+            batch_rows = staged.filter((F.col("batch_index") == index) & F.col("file_path").isin(todo))
+            rows = with_lineage(batch_rows, flow, clock)
             rows.write.mode("append").parquet(target_path)
         log.record(flow, paths, clock)
         report.batches += 1
