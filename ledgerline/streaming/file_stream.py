@@ -88,12 +88,16 @@ def run_file_flow(
     local_root: str | None = None,
     canonical_root: str | None = None,
     initial: DataFrame | None = None,
-) -> None:
+    processing_time: str | None = None,
+):
     """Drain the folder's new files into the raw table at ``target_path``, then stop.
 
     The table is created (seeded with ``initial``) if it does not exist.
     Paths below ``local_root`` are recorded as the same paths below
-    ``canonical_root``, for folders reached through a mount point.
+    ``canonical_root``, for folders reached through a mount point.  With
+    ``processing_time`` (for example ``"5 minutes"``) the stream instead
+    keeps running, checking the folder at that interval, and the running
+    query is returned.
     """
     try:
         spark.read.schema(flow.schema).parquet(target_path).limit(0).collect()
@@ -128,7 +132,9 @@ def run_file_flow(
         .writeStream.queryName(f"{flow.name}_{abs(hash(checkpoint)) % 10**8}")
         .option("checkpointLocation", checkpoint)
         .foreachBatch(process)
-        .trigger(availableNow=True)
-        .start()
     )
-    query.awaitTermination()
+    if processing_time:
+        return query.trigger(processingTime=processing_time).start()
+    running = query.trigger(availableNow=True).start()
+    running.awaitTermination()
+    return None

@@ -124,3 +124,21 @@ def test_generated_sample_files_run_through_the_refresh(spark):
     assert counts["customer_360"] == 300
     again = refresh_from_landing_folder(spark, f"{run}/landing", targets, "2026-06-01", f"{run}/checkpoints")
     assert again["loans_bronze"] == 500
+
+
+def test_continuous_trigger_picks_up_files_as_they_land(spark):
+    run = new_run_folder(spark, "stream-continuous")
+    folder = os.path.join(run, "landing", "loans")
+    os.makedirs(folder)
+    header = expected_header("loans")
+    write_file(folder, "a.csv", [header, "1,1,home,1000.0"], 0)
+    log = ingest.CommitLog(spark, f"{run}/log").create()
+    target = f"{run}/loans_bronze"
+    query = run_file_flow(spark, folder, ingest.LOANS_FLOW, target, f"{run}/ckpt", log, processing_time="1 second")
+    try:
+        query.processAllAvailable()
+        write_file(folder, "b.csv", [header, "2,1,auto,2000.0", "3,1,auto,3000.0"], 5)
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert spark.read.parquet(target).count() == 3
