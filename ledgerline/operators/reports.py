@@ -10,6 +10,8 @@ NULL is a group of its own.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -259,16 +261,19 @@ def loan_report_reconciliation(summary: DataFrame, trends: DataFrame) -> DataFra
     )
 
 
-def late_loan_months(loans: DataFrame, cutoff) -> DataFrame:
+def late_loan_months(loans: DataFrame, cutoff: str | dt.datetime) -> DataFrame:
     """Months of the trend report restated by loan rows loaded at or after ``cutoff``.
 
     A late row was loaded at or after the cutoff and sanctioned before the
-    first day of the cutoff's month; undated rows are never late.
+    first day of the cutoff's month; undated rows are never late.  A cutoff
+    without a zone is read as UTC, whatever the session's time zone.
     """
-    cutoff_ts = F.lit(cutoff).cast("timestamp")
-    late = (F.col("ingestion_timestamp") >= cutoff_ts) & (
-        F.col("sanctioned_date") < F.trunc(cutoff_ts.cast("date"), "month")
-    )
+    moment = dt.datetime.fromisoformat(cutoff) if isinstance(cutoff, str) else cutoff
+    if moment.tzinfo is None:
+        moment = moment.replace(tzinfo=dt.timezone.utc)
+    utc = moment.astimezone(dt.timezone.utc)
+    month_start = dt.date(utc.year, utc.month, 1)
+    late = (F.col("ingestion_timestamp") >= F.lit(utc)) & (F.col("sanctioned_date") < F.lit(month_start))
     late = F.coalesce(late, F.lit(False))
     with_month = loans.withColumn("sanction_year_month", C.year_month("sanctioned_date"))
     grouped = with_month.groupBy(*MONTHLY_KEYS).agg(

@@ -235,14 +235,20 @@ def generate_deposits(
 LANDING_TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
 
 
+def _landing_text(name: str, type_name: str, session_zone: str) -> Column:
+    col = F.col(name)
+    if type_name == "boolean":
+        return F.initcap(col.cast("string")).alias(name)
+    if type_name == "timestamp":
+        # UTC wall-clock time, whatever the session's time zone.
+        return F.date_format(F.to_utc_timestamp(col, session_zone), LANDING_TIMESTAMP_FORMAT).alias(name)
+    return col
+
+
 def write_landing_csv(df: DataFrame, path: str) -> None:
-    """Write rows as landing CSV files: header, schema order, booleans True/False."""
-    out = df.select(
-        *[
-            F.initcap(F.col(f.name).cast("string")).alias(f.name) if f.dataType.typeName() == "boolean" else F.col(f.name)
-            for f in df.schema.fields
-        ]
-    )
+    """Write rows as landing CSV files: header, schema order, booleans True/False, UTC times."""
+    zone = df.sparkSession.conf.get("spark.sql.session.timeZone")
+    out = df.select(*[_landing_text(f.name, f.dataType.typeName(), zone) for f in df.schema.fields])
     (
         out.write.mode("errorifexists")
         .option("header", "true")
