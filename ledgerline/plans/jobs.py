@@ -346,7 +346,8 @@ def landing_header_check(spark: SparkSession, tables_dir: str) -> DataFrame:
 def rate_limited_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     files = read(spark, tables_dir, "landing_files")
     committed = read(spark, tables_dir, "ingested_files")
-    plan = ingest.plan_batches(ingest.waiting_files(files, committed, ingest.LOANS_FLOW))
+    waiting = ingest.waiting_files(files, committed, ingest.LOANS_FLOW)
+    plan = ingest.plan_batches(waiting, new_run_folder(spark, "rate_limited_ingest"))
     return plan.select("file_path", "batch_index")
 
 

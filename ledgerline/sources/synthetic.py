@@ -13,10 +13,11 @@ import datetime as dt
 import math
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators.pricing import deposit_price_columns, loan_price_columns
+from ..operators.ranking import consecutive_positions
 from ..schemas import CUSTOMER_FIELDS, DEPOSIT_FIELDS, LOAN_FIELDS
 
 DEFAULT_SEED = 42
@@ -137,24 +138,10 @@ def generate_customers(
 
 
 def index_customer_ids(customers: DataFrame, path: str) -> tuple[DataFrame, int]:
-    """Number the distinct non-NULL customer ids 0..k-1 in id order, without one big partition.
-
-    The sorted ids are written once (fixing their partitioning), each row
-    keeps its position inside its partition, and a partition's offset is
-    the count of all earlier partitions: a table with one row per
-    partition, small enough to broadcast.
-    """
+    """Number the distinct non-NULL customer ids 0..k-1 in id order, without one big partition."""
     ids = customers.filter(F.col("customer_id").isNotNull()).select("customer_id").distinct()
-    ids.orderBy("customer_id").withColumn("_mid", F.monotonically_increasing_id()).write.parquet(path)
-    stored = customers.sparkSession.read.parquet(path)
-    part = (F.col("_mid") / F.lit(2**33)).cast("long")
-    sizes = stored.groupBy(part.alias("_part")).agg(F.count(F.lit(1)).alias("_n"))
-    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sizes.withColumn("_offset", F.coalesce(F.sum("_n").over(before), F.lit(0)))
-    count = offsets.agg(F.sum("_n")).first()[0] or 0
-    index = stored.join(F.broadcast(offsets), part == F.col("_part")).select(
-        "customer_id", (F.col("_offset") + F.col("_mid") % F.lit(2**33)).alias("_idx")
-    )
+    index = consecutive_positions(ids, ["customer_id"], path, "_idx")
+    count = index.agg(F.count(F.lit(1))).first()[0]
     return index, int(count)
 
 

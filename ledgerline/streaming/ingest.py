@@ -19,11 +19,12 @@ import datetime as dt
 import uuid
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType, TimestampType
 
-from ..schemas import FOLDER_FIELDS, names, struct, LINEAGE
+from ..operators.ranking import consecutive_positions
+from ..schemas import FOLDER_FIELDS, LINEAGE, names, struct
 from ..sources.landing import lines_of, parse_lines
 
 # Files admitted to one micro-batch.
@@ -85,16 +86,16 @@ def all_waiting_files(files: DataFrame, committed: DataFrame, flows=FLOWS) -> Da
     return out
 
 
-def plan_batches(waiting: DataFrame, max_files: int = MAX_FILES_PER_BATCH) -> DataFrame:
+def plan_batches(waiting: DataFrame, path: str, max_files: int = MAX_FILES_PER_BATCH) -> DataFrame:
     """Number the waiting files oldest first and cut them into batches of ``max_files``.
 
-    The ordering runs over file metadata only (one row per waiting file),
-    as a file-stream source orders its listing.
+    Positions are computed across partitions (``consecutive_positions``),
+    stored at ``path``, so no single task has to order the whole listing.
     """
-    oldest_first = Window.orderBy(F.col("modified_at").asc(), F.col("file_path").asc())
-    position = F.row_number().over(oldest_first) - 1
-    return waiting.select(
-        "file_path", "modified_at", F.floor(position / F.lit(max_files)).cast("bigint").alias("batch_index")
+    files = waiting.select("file_path", "modified_at")
+    positioned = consecutive_positions(files, [F.col("modified_at").asc(), F.col("file_path").asc()], path)
+    return positioned.select(
+        "file_path", "modified_at", F.floor(F.col("position") / F.lit(max_files)).cast("bigint").alias("batch_index")
     )
 
 
@@ -166,22 +167,22 @@ def run_load(
     stopped stream would; the next run plans again from the commit log.
     """
     report = LoadReport(flow.name)
-    plan = plan_batches(waiting_files(files, log.read(), flow), max_files).select("file_path", "batch_index")
-    batches: dict[int, list[str]] = {}
-    for row in plan.collect():
-        batches.setdefault(row.batch_index, []).append(row.file_path)
-    if not batches:
-        return report
     staging = f"{target_path.rstrip('/')}_staging/{uuid.uuid4().hex}"
+    plan = plan_batches(waiting_files(files, log.read(), flow), f"{staging}/plan", max_files)
+    plan = plan.select("file_path", "batch_index")
+    last = plan.agg(F.max("batch_index")).first()[0]
+    if last is None:
+        return report
     parsed = parse_lines(lines_of(lines, plan, "inner"), flow.fields, keep=("batch_index",))
-    parsed.write.partitionBy("batch_index").parquet(staging)
+    parsed.write.partitionBy("batch_index").parquet(f"{staging}/rows")
     staged = spark.read.schema(
         struct([("file_path", StringType()), ("line_number", IntegerType())] + flow.fields + [("batch_index", LongType())])
-    ).parquet(staging)
-    for index in sorted(batches):
+    ).parquet(f"{staging}/rows")
+    for index in range(last + 1):
         if max_batches is not None and report.batches >= max_batches:
             break
-        paths = batches[index]
+        # One batch's paths: at most max_files names reach the driver.
+        paths = [r.file_path for r in plan.filter(F.col("batch_index") == index).collect()]
         clock = dt.datetime.now(dt.timezone.utc)
         target = spark.read.schema(flow.schema).parquet(target_path)
         already = {

@@ -19,3 +19,13 @@ def test_salted_join_equals_plain_join(spark, how):
         assert sorted(got.columns) == sorted(plain.columns)
         got = got.select(*plain.columns)
         assert got.exceptAll(plain).count() == 0 and plain.exceptAll(got).count() == 0
+
+
+def test_consecutive_positions_match_a_sort(spark):
+    from ledgerline.operators.ranking import consecutive_positions
+    from ledgerline.session import new_run_folder
+
+    df = spark.range(0, 5000, numPartitions=9).selectExpr("id", "(id * 7919) % 5000 AS k", "id % 3 AS g")
+    got = consecutive_positions(df.repartition(5), ["g", "k"], new_run_folder(spark, "positions"))
+    rows = sorted(((r.g, r.k), r.position) for r in got.collect())
+    assert [p for _, p in rows] == list(range(5000))

@@ -37,7 +37,8 @@ def new_log(spark, run, initial=None):
 def test_batches_are_oldest_first_and_capped(spark):
     files, _ = make_landing(spark, 120)
     committed = spark.createDataFrame([], ingest.COMMIT_LOG_SCHEMA)
-    plan = ingest.plan_batches(ingest.waiting_files(files, committed, ingest.LOANS_FLOW)).collect()
+    waiting = ingest.waiting_files(files, committed, ingest.LOANS_FLOW)
+    plan = ingest.plan_batches(waiting, new_run_folder(spark, "plan")).collect()
     sizes = {}
     for r in plan:
         sizes[r.batch_index] = sizes.get(r.batch_index, 0) + 1
