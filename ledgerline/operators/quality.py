@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions import classify as C
-from .joins import join_small
+from .joins import join_small, split_hot_keys_join
 from ..schemas import LINEAGE_COLUMNS
 
 
@@ -18,9 +18,10 @@ def repeated_ids(table: DataFrame, key: str, entity: str) -> DataFrame:
     but the lineage, NULLs equal).
     """
     keyed = table.filter(F.col(key).isNotNull())
-    repeated = keyed.groupBy(key).agg(F.count(F.lit(1)).alias("row_count")).filter("row_count >= 2")
+    counts = keyed.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
+    repeated = counts.filter("_n >= 2").select(key)
     version_cols = [c for c in table.columns if c not in LINEAGE_COLUMNS]
-    candidates = keyed.join(repeated.select(key), key, "left_semi")
+    candidates = split_hot_keys_join(keyed, repeated, key, "left_semi", key_counts=counts)
     versions = candidates.groupBy(*version_cols).agg(F.count(F.lit(1)).alias("n"))
     per_id = versions.groupBy(key).agg(
         F.sum("n").alias("row_count"), F.count(F.lit(1)).alias("version_count")

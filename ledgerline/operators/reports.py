@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from ..functions import classify as C
 from ..functions import money as M
+from .joins import split_hot_keys_join
 
 LOAN_SEGMENT_KEYS = ["loan_type", "loan_status", "risk_category", "loan_category"]
 MONTHLY_KEYS = ["sanction_year_month", "loan_type"]
@@ -202,9 +203,11 @@ def customer_360(
 ) -> DataFrame:
     """Each valid customer row with totals of its loans and deposits.
 
-    Products are aggregated per customer before the joins, so a loan is never
+    Products are aggregated per customer before any join, so a loan is never
     repeated once per deposit and a house account with a large share of the
-    products reaches the join as a single row.
+    products is a single row; the two aggregates (one row per customer each)
+    are combined first, then attached to the customer rows with hot-key
+    splitting, in case one customer row is copied many times.
     """
     loan_totals = loans_silver.groupBy("customer_id").agg(
         F.count("loan_id").alias("loan_count"),
@@ -217,9 +220,8 @@ def customer_360(
         F.sum("principal_amount").alias("total_principal"),
         F.sum("interest_earned").alias("total_interest"),
     )
-    joined = customers_silver.join(loan_totals, "customer_id", "left").join(
-        deposit_totals, "customer_id", "left"
-    )
+    totals = loan_totals.join(deposit_totals, "customer_id", "full")
+    joined = split_hot_keys_join(customers_silver, totals, "customer_id", "left")
     zero_counts = {c: F.coalesce(F.col(c), F.lit(0)).cast("bigint") for c in ("loan_count", "default_count", "deposit_count")}
     zero_amounts = {
         c: F.coalesce(F.col(c), F.lit(0.0))
