@@ -341,3 +341,41 @@ def customer_product_mix(customer_view: DataFrame) -> DataFrame:
         F.sum("sanctioned").alias("total_sanctioned"),
         F.sum("principal").alias("total_principal"),
     )
+
+
+def loan_exposure_by_collateral(loans_silver: DataFrame) -> DataFrame:
+    """Exposure per collateral type and risk band, with each cell's share of the active book.
+
+    Separates secured from unsecured lending at each risk level; the share
+    window runs over the aggregated cells only.
+    """
+    cells = loans_silver.groupBy("collateral_type", "risk_category").agg(
+        F.count("loan_id").alias("loan_count"),
+        F.sum("loan_amount").alias("total_sanctioned"),
+        sum_where(_status_is(ACTIVE), "loan_amount").alias("active_portfolio_value"),
+        count_where(_status_is(DEFAULTED)).alias("default_count"),
+    )
+    return cells.withColumn("active_share_pct", portfolio_share_pct("active_portfolio_value"))
+
+
+# Borrowers listed by the concentration report.
+TOP_BORROWERS = 20
+
+
+def largest_borrowers(loans: DataFrame, top: int = TOP_BORROWERS) -> DataFrame:
+    """The ``top`` customers by amount sanctioned, with their share of the whole book.
+
+    Amounts are summed per customer with map-side combining, the top rows
+    are taken per partition and merged (no global sort), and the book total
+    is a single aggregated number.  Ties are broken by customer id.
+    """
+    owned = loans.filter(F.col("customer_id").isNotNull())
+    per_customer = owned.groupBy("customer_id").agg(
+        F.count("loan_id").alias("loan_count"),
+        F.sum("loan_amount").alias("total_sanctioned"),
+        sum_where(_status_is(ACTIVE), "loan_amount").alias("active_portfolio_value"),
+    )
+    book = loans.agg(F.sum("loan_amount")).first()[0]
+    ranked = per_customer.orderBy(F.col("total_sanctioned").desc_nulls_last(), F.col("customer_id")).limit(top)
+    share = F.try_divide(F.col("total_sanctioned"), F.lit(book).cast("double")) * 100
+    return ranked.withColumn("book_share_pct", share)

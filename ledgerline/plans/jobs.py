@@ -476,9 +476,17 @@ def generate_deposits(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def generate_sample_files(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Write the three sample CSV folders and count what the loads read back from them."""
+    """Write the three sample CSV folders and count what the loads read back from them.
+
+    Sizes are the sample defaults (10000 customers, 15000 loans, 20000
+    deposits), scaled up in proportion when the raw customer table is
+    larger than the default customer count.
+    """
+    rows = _customers(spark, tables_dir).count()
+    scale = max(1.0, rows / synthetic.DEFAULT_CUSTOMERS)
+    sizes = [round(n * scale) for n in (synthetic.DEFAULT_CUSTOMERS, synthetic.DEFAULT_LOANS, synthetic.DEFAULT_DEPOSITS)]
     root = new_run_folder(spark, "sample_files")
-    synthetic.generate_sample_files(spark, root, synthetic.DEFAULT_SEED, GENERATOR_NOW)
+    synthetic.generate_sample_files(spark, root, synthetic.DEFAULT_SEED, GENERATOR_NOW, *sizes)
     files, lines = landing.read_landing_folder(spark, root)
     widths = {"customers": len(CUSTOMER_FIELDS), "loans": len(LOAN_FIELDS), "deposits": len(DEPOSIT_FIELDS)}
     parts = []
@@ -512,3 +520,11 @@ def customer_product_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def kyc_status_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.kyc_status_variants(_customers(spark, tables_dir))
+
+
+def loan_exposure_by_collateral(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.loan_exposure_by_collateral(_loans_silver(spark, tables_dir))
+
+
+def largest_borrowers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.largest_borrowers(_loans(spark, tables_dir))
