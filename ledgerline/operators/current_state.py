@@ -1,8 +1,11 @@
 """Current-state tables: one row per id, the most recently loaded version wins.
 
 The winner of each id is ``max(struct(ordering..., row...))``: an ordinary
-aggregate, so duplicates collapse in the partial aggregation before the
-shuffle and no window has to sort whole partitions.  NULLs order first in
+aggregate with a partial step before the shuffle, so repeated versions of
+an id collapse map-side and only one row per id and task is shuffled
+(Spark runs it sort-based, as struct buffers are not hashable in place,
+and its sorts spill).  A window ranking would shuffle every version
+instead.  NULLs order first in
 a struct, so a NULL tie-breaker counts as the oldest.  Because ``max`` is
 idempotent and associative, merging the same rows again, or in several
 steps in load order, gives the same table.
