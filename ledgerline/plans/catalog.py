@@ -122,3 +122,27 @@ def read_csv(spark: SparkSession, path: str, schema) -> DataFrame:
 
 CSV_TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSSXXX"
 CSV_READ_NULL_MARKER = "\u0000"
+
+
+def upsert_current_state(
+    incoming: DataFrame,
+    merge,
+    name: str,
+    database: str,
+    location: str,
+    fmt: str = "parquet",
+) -> DataFrame:
+    """Merge ``incoming`` rows into the stored current-state table ``database.name``.
+
+    ``merge`` picks one row per key from the stored rows plus the incoming
+    ones (for example ``current_state.loan_merge``); the result replaces the
+    table whole through ``replace_report``, so readers never see a half
+    merge.  Merging rows already merged changes nothing.
+    """
+    spark = incoming.sparkSession
+    table = qualified(database, name)
+    if spark.catalog.tableExists(f"{database}.{name}"):
+        combined = spark.table(table).select(*incoming.columns).unionByName(incoming)
+    else:
+        combined = incoming
+    return replace_report(merge(combined), name, database, location, fmt)

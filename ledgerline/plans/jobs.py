@@ -273,24 +273,24 @@ def orphan_products(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def _store_current_state(spark: SparkSession, label: str, state: DataFrame) -> DataFrame:
+def _upsert_current_state(spark: SparkSession, label: str, rows: DataFrame, merge) -> DataFrame:
     run = new_run_folder(spark, label)
     database = "ledgerline_" + run.rsplit("-", 1)[-1]
     catalog.ensure_database(spark, database)
-    return catalog.replace_report(state, label, database, run)
+    return catalog.upsert_current_state(rows, merge, label, database, run)
 
 
 def customer_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Merge every raw customer row into a new current-state table and read it back."""
-    return _store_current_state(spark, "customer_merge", current_state.customer_merge(_customers(spark, tables_dir)))
+    """Upsert every raw customer row into a new current-state table and read it back."""
+    return _upsert_current_state(spark, "customers_current", _customers(spark, tables_dir), current_state.customer_merge)
 
 
 def loan_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _store_current_state(spark, "loan_merge", current_state.loan_merge(_loans(spark, tables_dir)))
+    return _upsert_current_state(spark, "loans_current", _loans(spark, tables_dir), current_state.loan_merge)
 
 
 def deposit_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _store_current_state(spark, "deposit_merge", current_state.deposit_merge(_deposits(spark, tables_dir)))
+    return _upsert_current_state(spark, "deposits_current", _deposits(spark, tables_dir), current_state.deposit_merge)
 
 
 def loan_upsert_from_landing(spark: SparkSession, tables_dir: str) -> DataFrame:

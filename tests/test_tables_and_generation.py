@@ -158,3 +158,19 @@ def test_sketches_within_their_bounds(spark, data_root):
         for q, v in ((0.5, r.p50), (0.9, r.p90), (0.99, r.p99)):
             assert v in values
             assert abs(sum(x <= v for x in values) / len(values) - q) <= 0.01 + 1 / len(values)
+
+
+def test_current_state_upsert_rerun_and_steps(spark, data_root):
+    customers = spark.read.parquet(f"{data_root}/odd/bank_customers.parquet")
+    early = customers.filter(F.col("ingestion_timestamp") < "2026-03-01")
+    late = customers.filter(~(F.col("ingestion_timestamp") < "2026-03-01"))
+    run = new_run_folder(spark, "upsert")
+    db = "upsert_" + uuid.uuid4().hex[:8]
+    catalog.ensure_database(spark, db)
+    catalog.upsert_current_state(early, current_state.customer_merge, "customers_current", db, run)
+    stepwise = catalog.upsert_current_state(late, current_state.customer_merge, "customers_current", db, run)
+    before = stepwise.collect()
+    rerun = catalog.upsert_current_state(late, current_state.customer_merge, "customers_current", db, run)
+    once = current_state.customer_merge(customers)
+    assert rerun.exceptAll(once).count() == 0 and once.exceptAll(rerun).count() == 0
+    assert sorted(map(tuple, before), key=repr) == sorted(map(tuple, rerun.collect()), key=repr)
