@@ -70,50 +70,62 @@ def _deposits_silver(spark, d):
 
 
 def customers_silver(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw customer rows that pass the id and exact KYC checks, with their email domain."""
     return silver.customers_silver(_customers(spark, tables_dir))
 
 
 def loans_silver(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every raw loan row with size band, credit-risk band and days since sanction."""
     return _loans_silver(spark, tables_dir)
 
 
 def deposits_silver(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every raw deposit row with days to maturity, maturity status and one year's interest."""
     return _deposits_silver(spark, tables_dir)
 
 
 def valid_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each raw customer row flagged valid or not (id present, KYC status exactly allowed)."""
     return silver.flag_valid_customers(_customers(spark, tables_dir))
 
 
 def email_domain(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each raw customer's email domain as written, for contact-data checks."""
     return silver.with_email_domain(_customers(spark, tables_dir))
 
 
 def loan_size_band(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each loan's size band (small, medium, large) from its sanctioned amount."""
     return silver.loan_size_bands(_loans(spark, tables_dir))
 
 
 def credit_risk_band(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each loan's credit-risk band from the borrower's score."""
     return silver.credit_risk_bands(_loans(spark, tables_dir))
 
 
 def loan_age(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Days since each loan was sanctioned, as of the run date."""
     return silver.loan_ages(_loans(spark, tables_dir), run_date(spark))
 
 
 def days_to_maturity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Days until each deposit matures, as of the run date."""
     return silver.deposit_days_to_maturity(_deposits(spark, tables_dir), run_date(spark))
 
 
 def maturity_status(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each deposit as matured, maturing within 30 days, or active."""
     return silver.deposit_maturity_status(_deposits(spark, tables_dir), run_date(spark))
 
 
 def annual_interest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One year of simple interest on each deposit's principal."""
     return silver.deposit_annual_interest(_deposits(spark, tables_dir))
 
 
 def sanction_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each loan's sanction month as sortable 'yyyy-MM' text."""
     return silver.sanction_months(_loans(spark, tables_dir))
 
 
@@ -128,46 +140,57 @@ def customer_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def loan_emi(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each loan's monthly instalment recomputed from amount, rate and tenure."""
     return pricing.loan_emi(_loans(spark, tables_dir))
 
 
 def processing_fee(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each loan's processing fee recomputed as 1% of the amount."""
     return pricing.loan_processing_fee(_loans(spark, tables_dir))
 
 
 def fee_tax(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Tax at 18% on each loan's stored processing fee."""
     return pricing.loan_fee_tax(_loans(spark, tables_dir))
 
 
 def total_payable(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All instalments of each loan from its stored instalment."""
     return pricing.loan_total_payable(_loans(spark, tables_dir))
 
 
 def deposit_interest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each deposit's full-term simple interest, recomputed."""
     return pricing.deposit_term_interest(_deposits(spark, tables_dir))
 
 
 def maturity_amount(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each deposit's amount due at maturity from its stored interest."""
     return pricing.deposit_maturity_amount(_deposits(spark, tables_dir))
 
 
 def withdrawal_penalty(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each deposit's early-withdrawal penalty from its stored interest."""
     return pricing.deposit_withdrawal_penalty(_deposits(spark, tables_dir))
 
 
 def price_loan_book(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Instalment, fee, tax and total payable recomputed for the whole loan book."""
     return pricing.price_loan_book(_loans(spark, tables_dir))
 
 
 def price_deposit_book(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Interest, maturity amount and penalty recomputed for the whole deposit book."""
     return pricing.price_deposit_book(_deposits(spark, tables_dir))
 
 
 def loan_pricing_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Loan rows whose stored prices disagree with recomputed pricing, one row per column."""
     return pricing.loan_pricing_audit(_loans(spark, tables_dir))
 
 
 def deposit_pricing_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Deposit rows whose stored prices disagree with recomputed pricing, one row per column."""
     return pricing.deposit_pricing_audit(_deposits(spark, tables_dir))
 
 
@@ -175,58 +198,72 @@ def deposit_pricing_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def loan_segment_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Loan measures per product, status, risk and size segment."""
     return reports.loan_segment_stats(_loans_silver(spark, tables_dir))
 
 
 def loan_portfolio_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The loan book split by product, status, risk and size, with default rate and book share."""
     return reports.loan_portfolio_summary(_loans_silver(spark, tables_dir))
 
 
 def monthly_sanctions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Loans sanctioned per month and loan type: count, amount, mean rate, high-risk count."""
     return reports.monthly_sanctions(_loans_silver(spark, tables_dir))
 
 
 def loan_monthly_trends(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly sanctions per loan type with the previous month's amount and growth."""
     return reports.loan_monthly_trends(_loans_silver(spark, tables_dir))
 
 
 def previous_month_amount(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Amount sanctioned per month and loan type with the previous month present."""
     return reports.with_previous_month(reports.monthly_amounts(_loans(spark, tables_dir)))
 
 
 def month_over_month_growth(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Month-over-month growth of the amount sanctioned per loan type."""
     return reports.with_month_over_month(reports.monthly_amounts(_loans(spark, tables_dir)))
 
 
 def deposit_segment_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Deposit measures per deposit type and maturity status."""
     return reports.deposit_segment_stats(_deposits_silver(spark, tables_dir))
 
 
 def deposit_portfolio_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The deposit maturity ladder with interest cost per type and status."""
     return reports.deposit_portfolio_summary(_deposits_silver(spark, tables_dir))
 
 
 def conditional_amounts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Active and defaulted loan amounts per loan type."""
     return reports.conditional_amounts(_loans(spark, tables_dir))
 
 
 def conditional_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Defaulted and high-risk loan counts per loan type."""
     return reports.conditional_counts(_loans_silver(spark, tables_dir))
 
 
 def default_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of loans in default by count, per loan type."""
     return reports.default_rate(_loans(spark, tables_dir))
 
 
 def interest_cost(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Full-term interest as a percentage of principal, per deposit type."""
     return reports.interest_cost(_deposits(spark, tables_dir))
 
 
 def portfolio_share(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each loan type's percentage of the whole sanctioned book."""
     return reports.portfolio_share(_loans(spark, tables_dir))
 
 
 def customer_360(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each valid customer row with totals of its loans and deposits."""
     as_of = run_date(spark)
     return reports.customer_360(
         silver.customers_silver(_customers(spark, tables_dir)),
@@ -236,6 +273,7 @@ def customer_360(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def loan_report_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether the segment summary and the monthly trends cover the same loans, per type."""
     loans_s = _loans_silver(spark, tables_dir)
     return reports.loan_report_reconciliation(
         reports.loan_portfolio_summary(loans_s), reports.loan_monthly_trends(loans_s)
@@ -243,6 +281,7 @@ def loan_report_reconciliation(spark: SparkSession, tables_dir: str) -> DataFram
 
 
 def late_loan_months(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Trend months restated by loan rows loaded at or after the cutoff."""
     cutoff = spark.conf.get(LATE_CUTOFF_CONF, None) or LATE_CUTOFF
     return reports.late_loan_months(_loans(spark, tables_dir), cutoff)
 
@@ -251,10 +290,12 @@ def late_loan_months(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def borrower_count_estimate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate distinct borrowers per loan type (HyperLogLog++ sketch)."""
     return sketches.borrower_count_estimate(_loans(spark, tables_dir))
 
 
 def loan_amount_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate median, 90th and 99th percentile of loan amount per loan type."""
     return sketches.loan_amount_quantiles(_loans(spark, tables_dir))
 
 
@@ -262,12 +303,14 @@ def loan_amount_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def duplicate_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Customer, loan and deposit ids held by several raw rows, with distinct versions."""
     return quality.duplicate_records(
         _customers(spark, tables_dir), _loans(spark, tables_dir), _deposits(spark, tables_dir)
     )
 
 
 def orphan_products(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Loans and deposits without a valid customer, which the customer view leaves out."""
     return quality.orphan_products(
         _loans(spark, tables_dir), _deposits(spark, tables_dir), _customers(spark, tables_dir)
     )
@@ -286,10 +329,12 @@ def customer_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def loan_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Upsert every raw loan row into a new current-state table and read it back."""
     return _upsert_current_state(spark, "loans_current", _loans(spark, tables_dir), current_state.loan_merge)
 
 
 def deposit_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Upsert every raw deposit row into a new current-state table and read it back."""
     return _upsert_current_state(spark, "deposits_current", _deposits(spark, tables_dir), current_state.deposit_merge)
 
 
@@ -320,11 +365,13 @@ def loan_upsert_from_landing(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def typed_csv_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every line of the loans landing folder typed by position, bad values NULL."""
     files, lines = _landing(spark, tables_dir)
     return landing.parse_folder(files, lines, "loans")
 
 
 def ingest_lineage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each deposit landing line's id with its source file and load time."""
     files, lines = _landing(spark, tables_dir)
     parsed = landing.parse_folder(files, lines, "deposits")
     return parsed.select(
@@ -336,14 +383,17 @@ def ingest_lineage(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def malformed_landing_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Landing lines with a wrong field count or an unreadable value."""
     return landing.malformed_lines(*_landing(spark, tables_dir))
 
 
 def landing_header_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether each landing file's header names its folder's columns in order."""
     return landing.header_check(*_landing(spark, tables_dir))
 
 
 def rate_limited_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The waiting loan files cut into oldest-first micro-batches of at most 50."""
     files = read(spark, tables_dir, "landing_files")
     committed = read(spark, tables_dir, "ingested_files")
     waiting = ingest.waiting_files(files, committed, ingest.LOANS_FLOW)
@@ -352,6 +402,7 @@ def rate_limited_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def checkpoint_resume(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per load, the landing files it must still take after a stop."""
     files = read(spark, tables_dir, "landing_files")
     return ingest.all_waiting_files(files, read(spark, tables_dir, "ingested_files"))
 
@@ -373,10 +424,12 @@ def ingest_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def ingest_loans(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows the loans load appends to an empty raw table from its waiting files."""
     return _load(spark, tables_dir, ingest.LOANS_FLOW, None)
 
 
 def ingest_deposits(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows the deposits load appends to an empty raw table from its waiting files."""
     return _load(spark, tables_dir, ingest.DEPOSITS_FLOW, None)
 
 
@@ -426,10 +479,12 @@ def table_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def temporary_view(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The enriched loans read back through the temporary view ``loans_silver``."""
     return catalog.temporary_view(_loans_silver(spark, tables_dir), "loans_silver")
 
 
 def materialized_view(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The deposit ladder stored under its name and read back after a refresh."""
     run = new_run_folder(spark, "materialized_view")
     database = "ledgerline_" + run.rsplit("-", 1)[-1]
     catalog.ensure_database(spark, database)
@@ -507,24 +562,30 @@ def generate_sample_files(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def loan_vintage_default(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Default measures per sanction-year cohort and loan type."""
     return reports.loan_vintage_default(_loans_silver(spark, tables_dir))
 
 
 def deposit_maturity_calendar(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Deposits still to mature per maturity month and type: what falls due when."""
     return reports.deposit_maturity_calendar(_deposits_silver(spark, tables_dir))
 
 
 def customer_product_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct valid customers by the products they hold."""
     return reports.customer_product_mix(customer_360(spark, tables_dir))
 
 
 def kyc_status_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw KYC spellings with row counts and whether they, or their plain form, pass."""
     return quality.kyc_status_variants(_customers(spark, tables_dir))
 
 
 def loan_exposure_by_collateral(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Exposure per collateral type and risk band with each cell's share of the active book."""
     return reports.loan_exposure_by_collateral(_loans_silver(spark, tables_dir))
 
 
 def largest_borrowers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 customers with the most sanctioned and their share of the book."""
     return reports.largest_borrowers(_loans(spark, tables_dir))
