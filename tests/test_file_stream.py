@@ -142,3 +142,20 @@ def test_continuous_trigger_picks_up_files_as_they_land(spark):
     finally:
         query.stop()
     assert spark.read.parquet(target).count() == 3
+
+
+def test_edited_seen_file_is_not_loaded_again(spark):
+    run = new_run_folder(spark, "stream-edit")
+    folder = os.path.join(run, "landing", "deposits")
+    os.makedirs(folder)
+    header = expected_header("deposits")
+    write_file(folder, "d.csv", [header, "1,1,fd,1000.0"], 0)
+    log = ingest.CommitLog(spark, f"{run}/log").create()
+    target, checkpoint = f"{run}/deposits_bronze", f"{run}/ckpt"
+    run_file_flow(spark, folder, ingest.DEPOSITS_FLOW, target, checkpoint, log)
+    write_file(folder, "d.csv", [header, "1,1,fd,1000.0", "2,1,rd,5.0"], 30)
+    run_file_flow(spark, folder, ingest.DEPOSITS_FLOW, target, checkpoint, log)
+    assert spark.read.parquet(target).count() == 1
+    fresh_checkpoint = f"{run}/ckpt-new"
+    run_file_flow(spark, folder, ingest.DEPOSITS_FLOW, target, fresh_checkpoint, log)
+    assert spark.read.parquet(target).count() == 1
