@@ -28,13 +28,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..sources.landing import parse_lines
-from .ingest import MAX_FILES_PER_BATCH, CommitLog, Flow, create_table, with_lineage
+from .ingest import MAX_FILES_PER_BATCH, CommitLog, Flow, create_table, output_files, with_lineage
 
 
 def landing_file_stream(
-    spark: SparkSession, folder_path: str, flow: Flow, max_files: int = MAX_FILES_PER_BATCH
+    spark: SparkSession,
+    folder_path: str,
+    flow: Flow,
+    max_files: int = MAX_FILES_PER_BATCH,
+    source_options: dict[str, str] | None = None,
 ) -> DataFrame:
-    """A stream of whole landing files of one folder: ``file_path, modified_at, value``."""
+    """A stream of whole landing files of one folder: ``file_path, modified_at, size_bytes, value``.
+
+    ``source_options`` pass through to the file source, for example
+    ``cleanSource``/``sourceArchiveDir`` to move taken files out of a large
+    landing folder so that each trigger lists fewer files.
+    """
     reader = (
         spark.readStream.format("text")
         .option("wholetext", "true")
@@ -43,9 +52,12 @@ def landing_file_stream(
     )
     if flow.name_suffix:
         reader = reader.option("pathGlobFilter", "*" + flow.name_suffix)
+    for key, value in (source_options or {}).items():
+        reader = reader.option(key, value)
     return reader.load(folder_path).select(
         F.col("_metadata.file_path").alias("file_path"),
         F.col("_metadata.file_modification_time").alias("modified_at"),
+        F.col("_metadata.file_size").alias("size_bytes"),
         "value",
     )
 
@@ -89,6 +101,7 @@ def run_file_flow(
     canonical_root: str | None = None,
     initial: DataFrame | None = None,
     processing_time: str | None = None,
+    source_options: dict[str, str] | None = None,
 ):
     """Drain the folder's new files into the raw table at ``target_path``, then stop.
 
@@ -111,7 +124,8 @@ def run_file_flow(
         try:
             committed = log.read().filter(F.col("flow") == flow.name).select("file_path")
             fresh = files.join(committed, "file_path", "left_anti")
-            paths = [r.file_path for r in fresh.select("file_path").collect()]
+            taken = fresh.select("file_path", "size_bytes").collect()
+            paths = [r.file_path for r in taken]
             if not paths:
                 return
             target = spark.read.schema(flow.schema).parquet(target_path)
@@ -122,13 +136,14 @@ def run_file_flow(
             todo = [p for p in paths if p not in done]
             if todo:
                 lines = file_lines(fresh.filter(F.col("file_path").isin(todo)))
-                with_lineage(parse_lines(lines, flow.fields), flow, clock).write.mode("append").parquet(target_path)
+                rows = with_lineage(parse_lines(lines, flow.fields), flow, clock)
+                rows.coalesce(output_files(sum(r.size_bytes for r in taken))).write.mode("append").parquet(target_path)
             log.record(flow, paths, clock)
         finally:
             files.unpersist()
 
     query = (
-        landing_file_stream(spark, folder_path, flow, max_files)
+        landing_file_stream(spark, folder_path, flow, max_files, source_options)
         .writeStream.queryName(f"{flow.name}_{abs(hash(checkpoint)) % 10**8}")
         .option("checkpointLocation", checkpoint)
         .foreachBatch(process)

@@ -29,6 +29,14 @@ from ..sources.landing import lines_of, parse_lines
 
 # Files admitted to one micro-batch.
 MAX_FILES_PER_BATCH = 50
+# Landing bytes per written raw-table file: a batch is written as
+# ceil(bytes / this) files, so small batches do not leave many tiny files.
+TARGET_FILE_BYTES = 128 * 1024 * 1024
+
+
+def output_files(landing_bytes: int | None) -> int:
+    """Number of files to write for a batch of ``landing_bytes`` of CSV text."""
+    return max(1, -(-int(landing_bytes or 0) // TARGET_FILE_BYTES))
 
 
 @dataclass(frozen=True)
@@ -168,7 +176,9 @@ def run_load(
     """
     report = LoadReport(flow.name)
     staging = f"{target_path.rstrip('/')}_staging/{uuid.uuid4().hex}"
-    plan = plan_batches(waiting_files(files, log.read(), flow), f"{staging}/plan", max_files)
+    waiting = waiting_files(files, log.read(), flow)
+    plan = plan_batches(waiting, f"{staging}/plan", max_files)
+    sizes = waiting.select("file_path", "size_bytes")
     plan = plan.select("file_path", "batch_index")
     last = plan.agg(F.max("batch_index")).first()[0]
     if last is None:
@@ -181,8 +191,10 @@ def run_load(
     for index in range(last + 1):
         if max_batches is not None and report.batches >= max_batches:
             break
-        # One batch's paths: at most max_files names reach the driver.
-        paths = [r.file_path for r in plan.filter(F.col("batch_index") == index).collect()]
+        # One batch's paths and sizes: at most max_files rows reach the driver.
+        batch = plan.filter(F.col("batch_index") == index).join(sizes, "file_path", "left").collect()
+        paths = [r.file_path for r in batch]
+        landing_bytes = sum(r.size_bytes or 0 for r in batch)
         clock = dt.datetime.now(dt.timezone.utc)
         target = spark.read.schema(flow.schema).parquet(target_path)
         already = {
@@ -192,7 +204,7 @@ def run_load(
         todo = [p for p in paths if p not in already]
         if todo:
             batch_rows = staged.filter((F.col("batch_index") == index) & F.col("file_path").isin(todo))
-            rows = with_lineage(batch_rows, flow, clock)
+            rows = with_lineage(batch_rows, flow, clock).coalesce(output_files(landing_bytes))
             rows.write.mode("append").parquet(target_path)
         log.record(flow, paths, clock)
         report.batches += 1
