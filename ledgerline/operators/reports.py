@@ -379,3 +379,68 @@ def largest_borrowers(loans: DataFrame, top: int = TOP_BORROWERS) -> DataFrame:
     ranked = per_customer.orderBy(F.col("total_sanctioned").desc_nulls_last(), F.col("customer_id")).limit(top)
     share = F.try_divide(F.col("total_sanctioned"), F.lit(book).cast("double")) * 100
     return ranked.withColumn("book_share_pct", share)
+
+
+# Keys of the shared loan rollup: every key either loan report groups by.
+LOAN_ROLLUP_KEYS = ["loan_type", "loan_status", "risk_category", "loan_category", "sanction_year_month"]
+
+
+def loan_rollup(loans_silver: DataFrame) -> DataFrame:
+    """Additive loan measures at the finest grain both loan reports need.
+
+    One scan of the loan book produces at most (types x statuses x risk
+    bands x size bands x months) rows; the segment summary and the monthly
+    trends then roll up from it without reading the book again.  Means are
+    carried as sums and counts so they can be re-aggregated exactly.
+    """
+    with_month = loans_silver.withColumn("sanction_year_month", C.year_month("sanctioned_date"))
+    return with_month.groupBy(*LOAN_ROLLUP_KEYS).agg(
+        F.count("loan_id").alias("ids"),
+        F.sum("loan_amount").alias("amount_sum"),
+        F.count("loan_amount").alias("amount_n"),
+        F.sum("interest_rate").alias("rate_sum"),
+        F.count("interest_rate").alias("rate_n"),
+        F.min("interest_rate").alias("rate_min"),
+        F.max("interest_rate").alias("rate_max"),
+        F.sum("credit_score").alias("score_sum"),
+        F.count("credit_score").alias("score_n"),
+        F.sum("days_since_sanction").alias("age_sum"),
+        F.count("days_since_sanction").alias("age_n"),
+        sum_where(_status_is(ACTIVE), "loan_amount").alias("active_sum"),
+        count_where(_status_is(DEFAULTED)).alias("defaults"),
+        sum_where(_status_is(DEFAULTED), "loan_amount").alias("default_sum"),
+        count_where(F.col("risk_category") == HIGH_RISK).alias("high_risk"),
+    )
+
+
+def _mean(total: str, n: str) -> Column:
+    return F.try_divide(F.sum(total).cast("double"), F.sum(n))
+
+
+def loan_portfolio_summary_from_rollup(rollup: DataFrame) -> DataFrame:
+    """``loan_portfolio_summary`` rolled up from ``loan_rollup``."""
+    stats = rollup.groupBy(*LOAN_SEGMENT_KEYS).agg(
+        F.sum("ids").alias("loan_count"),
+        F.sum("amount_sum").alias("total_sanctioned"),
+        _mean("amount_sum", "amount_n").alias("avg_loan_size"),
+        F.sum("active_sum").alias("active_portfolio_value"),
+        _mean("rate_sum", "rate_n").alias("avg_interest_rate"),
+        F.min("rate_min").alias("min_rate"),
+        F.max("rate_max").alias("max_rate"),
+        _mean("score_sum", "score_n").alias("avg_credit_score"),
+        _mean("age_sum", "age_n").alias("avg_loan_age_days"),
+        F.sum("defaults").alias("default_count"),
+        F.sum("default_sum").alias("default_amount"),
+    )
+    return stats.withColumns({"default_rate_pct": default_rate_pct(), "portfolio_share_pct": portfolio_share_pct()})
+
+
+def loan_monthly_trends_from_rollup(rollup: DataFrame) -> DataFrame:
+    """``loan_monthly_trends`` rolled up from ``loan_rollup``."""
+    monthly = rollup.groupBy(*MONTHLY_KEYS).agg(
+        F.sum("ids").alias("loans_sanctioned"),
+        F.sum("amount_sum").alias("amount_sanctioned"),
+        _mean("rate_sum", "rate_n").alias("avg_rate"),
+        F.sum("high_risk").alias("high_risk_count"),
+    )
+    return with_month_over_month(monthly)

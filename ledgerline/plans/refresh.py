@@ -9,6 +9,7 @@ nothing and rebuilds the same report contents.
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,9 +20,6 @@ from ..streaming.file_stream import run_file_flow
 from ..streaming.ingest import FLOWS, CommitLog, Flow, run_load
 from .catalog import ensure_database, replace_report
 
-REPORT_NAMES = ("loan_portfolio_summary", "loan_monthly_trends", "deposit_portfolio_summary", "customer_360")
-
-
 @dataclass
 class RefreshTargets:
     """Where one deployment keeps its raw tables, commit log and reports."""
@@ -34,14 +32,28 @@ class RefreshTargets:
     flows: tuple[Flow, ...] = field(default=FLOWS)
 
 
-def build_reports(customers: DataFrame, loans: DataFrame, deposits: DataFrame, as_of: DateLike) -> dict[str, DataFrame]:
-    """The four report definitions over raw tables, silver inlined as views."""
+def build_reports(
+    customers: DataFrame, loans: DataFrame, deposits: DataFrame, as_of: DateLike, rollup_path: str | None = None
+) -> dict[str, DataFrame]:
+    """The four report definitions over raw tables, silver inlined as views.
+
+    With ``rollup_path`` the two loan reports roll up from one stored loan
+    rollup (one scan of the loan book for both) instead of scanning it each.
+    """
     loans_s = silver.loans_silver(loans, as_of)
     deposits_s = silver.deposits_silver(deposits, as_of)
     customers_s = silver.customers_silver(customers)
+    if rollup_path:
+        reports.loan_rollup(loans_s).write.parquet(rollup_path)
+        rollup = loans.sparkSession.read.parquet(rollup_path)
+        summary = reports.loan_portfolio_summary_from_rollup(rollup)
+        trends = reports.loan_monthly_trends_from_rollup(rollup)
+    else:
+        summary = reports.loan_portfolio_summary(loans_s)
+        trends = reports.loan_monthly_trends(loans_s)
     return {
-        "loan_portfolio_summary": reports.loan_portfolio_summary(loans_s),
-        "loan_monthly_trends": reports.loan_monthly_trends(loans_s),
+        "loan_portfolio_summary": summary,
+        "loan_monthly_trends": trends,
         "deposit_portfolio_summary": reports.deposit_portfolio_summary(deposits_s),
         "customer_360": reports.customer_360(customers_s, loans_s, deposits_s),
     }
@@ -54,8 +66,9 @@ def rebuild_reports(spark: SparkSession, targets: RefreshTargets, as_of: DateLik
         for flow in targets.flows
     }
     ensure_database(spark, targets.database)
+    rollup_path = f"{targets.report_location.rstrip('/')}/_loan_rollup/{uuid.uuid4().hex}"
     definitions = build_reports(
-        bronze["customers_bronze"], bronze["loans_bronze"], bronze["deposits_bronze"], as_of
+        bronze["customers_bronze"], bronze["loans_bronze"], bronze["deposits_bronze"], as_of, rollup_path
     )
     counts = {name: df.count() for name, df in bronze.items()}
     for name, df in definitions.items():

@@ -29,3 +29,21 @@ def test_report_invariants(spark, data_root, scale):
     assert ladder == deposits.filter("deposit_id IS NOT NULL").count()
     mix = jobs.customer_product_mix(spark, tables).agg(F.sum("customer_count")).first()[0]
     assert mix == silver.select("customer_id").distinct().count()
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_reports_from_the_shared_rollup_equal_direct_reports(spark, data_root, scale):
+    from compare import multiset_diff
+    from ledgerline.operators import reports
+
+    tables = f"{data_root}/{scale}"
+    loans_s = jobs.loans_silver(spark, tables)
+    rollup = reports.loan_rollup(loans_s)
+    pairs = [
+        (reports.loan_portfolio_summary(loans_s), reports.loan_portfolio_summary_from_rollup(rollup)),
+        (reports.loan_monthly_trends(loans_s), reports.loan_monthly_trends_from_rollup(rollup)),
+    ]
+    for direct, rolled in pairs:
+        assert rolled.columns == direct.columns
+        assert dict(rolled.dtypes) == dict(direct.dtypes)
+        assert multiset_diff([tuple(r) for r in rolled.collect()], [tuple(r) for r in direct.collect()]) == []
