@@ -100,10 +100,13 @@ def plan_batches(waiting: DataFrame, path: str, max_files: int = MAX_FILES_PER_B
     Positions are computed across partitions (``consecutive_positions``),
     stored at ``path``, so no single task has to order the whole listing.
     """
-    files = waiting.select("file_path", "modified_at")
+    files = waiting.select("file_path", "modified_at", "size_bytes")
     positioned = consecutive_positions(files, [F.col("modified_at").asc(), F.col("file_path").asc()], path)
     return positioned.select(
-        "file_path", "modified_at", F.floor(F.col("position") / F.lit(max_files)).cast("bigint").alias("batch_index")
+        "file_path",
+        "modified_at",
+        "size_bytes",
+        F.floor(F.col("position") / F.lit(max_files)).cast("bigint").alias("batch_index"),
     )
 
 
@@ -176,14 +179,12 @@ def run_load(
     """
     report = LoadReport(flow.name)
     staging = f"{target_path.rstrip('/')}_staging/{uuid.uuid4().hex}"
-    waiting = waiting_files(files, log.read(), flow)
-    plan = plan_batches(waiting, f"{staging}/plan", max_files)
-    sizes = waiting.select("file_path", "size_bytes")
-    plan = plan.select("file_path", "batch_index")
+    plan = plan_batches(waiting_files(files, log.read(), flow), f"{staging}/plan", max_files)
+    plan = plan.select("file_path", "size_bytes", "batch_index")
     last = plan.agg(F.max("batch_index")).first()[0]
     if last is None:
         return report
-    parsed = parse_lines(lines_of(lines, plan, "inner"), flow.fields, keep=("batch_index",))
+    parsed = parse_lines(lines_of(lines, plan.select("file_path", "batch_index"), "inner"), flow.fields, keep=("batch_index",))
     parsed.write.partitionBy("batch_index").parquet(f"{staging}/rows")
     staged = spark.read.schema(
         struct([("file_path", StringType()), ("line_number", IntegerType())] + flow.fields + [("batch_index", LongType())])
@@ -192,7 +193,7 @@ def run_load(
         if max_batches is not None and report.batches >= max_batches:
             break
         # One batch's paths and sizes: at most max_files rows reach the driver.
-        batch = plan.filter(F.col("batch_index") == index).join(sizes, "file_path", "left").collect()
+        batch = plan.filter(F.col("batch_index") == index).collect()
         paths = [r.file_path for r in batch]
         landing_bytes = sum(r.size_bytes or 0 for r in batch)
         clock = dt.datetime.now(dt.timezone.utc)
