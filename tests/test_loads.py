@@ -165,3 +165,50 @@ def test_refresh_rerun_changes_nothing(spark, data_root):
     assert first == second
     report_after = spark.table(f"{targets.database}.loan_portfolio_summary").collect()
     assert multiset_diff([tuple(r) for r in report_before], [tuple(r) for r in report_after]) == []
+
+
+def test_loan_upsert_picks_a_top_ranked_version(spark, data_root):
+    from ledgerline.sources import landing
+
+    tables = f"{data_root}/odd"
+    got = {r.loan_id: r for r in jobs.loan_upsert_from_landing(spark, tables).collect()}
+    files, lines = jobs._landing(spark, tables)
+    committed = spark.read.parquet(f"{tables}/ingested_files.parquet")
+    waiting = ingest.waiting_files(files, committed, ingest.LOANS_FLOW).select("file_path", "modified_at")
+    landed = landing.parse_lines(lines.join(waiting.select("file_path"), "file_path", "left_semi"), ingest.LOANS_FLOW.fields)
+    candidates = {}
+
+    def offer(loan_id, rank, row):
+        if loan_id is None:
+            return
+        best = candidates.get(loan_id)
+        if best is None or rank > best[0]:
+            candidates[loan_id] = (rank, [row])
+        elif rank == best[0]:
+            best[1].append(row)
+
+    never = dt.datetime.min
+    for r in spark.read.parquet(f"{tables}/loans.parquet").collect():
+        offer(r.loan_id, (0, r.ingestion_timestamp, r.created_at or never), (r.loan_status, r.loan_amount, r.source_file))
+    modified = {r.file_path: r.modified_at for r in waiting.collect()}
+    for r in landed.collect():
+        offer(r.loan_id, (1, modified[r.file_path], r.line_number), (r.loan_status, r.loan_amount, r.file_path))
+    assert set(got) == set(candidates)
+    for loan_id, row in got.items():
+        assert (row.loan_status, row.loan_amount, row.source_file) in candidates[loan_id][1], loan_id
+
+
+def test_ingest_lineage_stamps_every_deposit_line(spark, data_root):
+    tables = f"{data_root}/odd"
+    out = jobs.ingest_lineage(spark, tables)
+    files, lines = jobs._landing(spark, tables)
+    deposit_files = {r.file_path: r.modified_at for r in files.filter("folder = 'deposits'").collect()}
+    expected = {
+        (r.file_path, r.line_number)
+        for r in lines.collect()
+        if r.file_path in deposit_files and r.line_number > 1 and (r.line[:-1] if r.line.endswith("\r") else r.line) != ""
+    }
+    rows = out.collect()
+    assert {(r.source_file, r.line_number) for r in rows} == expected
+    assert len({r.ingestion_timestamp for r in rows}) == 1
+    assert all(r.ingestion_timestamp.replace(tzinfo=None) >= deposit_files[r.source_file].replace(tzinfo=None) for r in rows)
