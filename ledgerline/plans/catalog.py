@@ -4,7 +4,7 @@ A report is stored as an immutable versioned Parquet table, and its public
 name is a view repointed to the newest version in one catalog operation.
 Readers therefore see the previous or the new contents, never a mix, and a
 refresh that fails while writing leaves the previous version in place.
-(With a transactional table format the same contract is one
+(With a transactional table format the same guarantee is one
 ``CREATE OR REPLACE TABLE``; the format is a parameter.)
 """
 

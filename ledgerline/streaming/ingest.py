@@ -192,7 +192,7 @@ def run_load(
     for index in range(last + 1):
         if max_batches is not None and report.batches >= max_batches:
             break
-        # One batch's paths and sizes: at most max_files rows reach the driver.
+        # One batch's paths and sizes: at most max_files rows reach Spark's driver.
         batch = plan.filter(F.col("batch_index") == index).collect()
         paths = [r.file_path for r in batch]
         landing_bytes = sum(r.size_bytes or 0 for r in batch)
