@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from ..functions import classify as C
 from ..functions import money as M
-from .joins import split_hot_keys_join
+from .joins import HOT_KEY_ROWS, split_hot_keys_join
 
 LOAN_SEGMENT_KEYS = ["loan_type", "loan_status", "risk_category", "loan_category"]
 MONTHLY_KEYS = ["sanction_year_month", "loan_type"]
@@ -199,7 +199,10 @@ def portfolio_share(loans: DataFrame) -> DataFrame:
 
 
 def customer_360(
-    customers_silver: DataFrame, loans_silver: DataFrame, deposits_silver: DataFrame
+    customers_silver: DataFrame,
+    loans_silver: DataFrame,
+    deposits_silver: DataFrame,
+    hot_rows: int = HOT_KEY_ROWS,
 ) -> DataFrame:
     """Each valid customer row with totals of its loans and deposits.
 
@@ -221,7 +224,7 @@ def customer_360(
         F.sum("interest_earned").alias("total_interest"),
     )
     totals = loan_totals.join(deposit_totals, "customer_id", "full")
-    joined = split_hot_keys_join(customers_silver, totals, "customer_id", "left")
+    joined = split_hot_keys_join(customers_silver, totals, "customer_id", "left", hot_rows)
     zero_counts = {c: F.coalesce(F.col(c), F.lit(0)).cast("bigint") for c in ("loan_count", "default_count", "deposit_count")}
     zero_amounts = {
         c: F.coalesce(F.col(c), F.lit(0.0))

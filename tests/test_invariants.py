@@ -47,3 +47,27 @@ def test_reports_from_the_shared_rollup_equal_direct_reports(spark, data_root, s
         assert rolled.columns == direct.columns
         assert dict(rolled.dtypes) == dict(direct.dtypes)
         assert multiset_diff([tuple(r) for r in rolled.collect()], [tuple(r) for r in direct.collect()]) == []
+
+
+def test_customer_360_hot_key_path_matches_plain_totals(spark):
+    from compare import multiset_diff
+    from ledgerline.operators import reports, silver
+
+    # Made-up customers: customer 1's row is copied 40 times, so it is hot at a threshold of 10.
+    customers = spark.createDataFrame(
+        [(1, "verified", "a@b")] * 40 + [(2, "pending", "c@d"), (3, "rejected", None), (4, "VERIFIED", "x@y")],
+        "customer_id long, kyc_status string, email string",
+    )
+    loans = spark.createDataFrame(
+        [(i, 1 if i % 2 else 2, 100.0 + i, "active" if i % 3 else "defaulted") for i in range(30)] + [(99, None, 5.0, "active")],
+        "loan_id long, customer_id long, loan_amount double, loan_status string",
+    )
+    deposits = spark.createDataFrame(
+        [(i, 1 if i % 4 else 3, 1000.0, 10.0) for i in range(20)],
+        "deposit_id long, customer_id long, principal_amount double, interest_earned double",
+    )
+    valid = silver.customers_silver(customers)
+    split = reports.customer_360(valid, loans, deposits, hot_rows=10)
+    plain = reports.customer_360(valid, loans, deposits, hot_rows=10**9)
+    assert split.count() == 42
+    assert multiset_diff([tuple(r) for r in split.collect()], [tuple(r) for r in plain.collect()]) == []

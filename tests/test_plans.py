@@ -33,3 +33,18 @@ def test_book_share_window_runs_after_the_aggregate(spark, data_root):
     window = text.index("Window")
     assert window < text.index("HashAggregate")
     assert "ArrowEvalPython" not in text
+
+
+def test_no_query_plans_a_cross_product_or_python(spark, data_root):
+    import inspect
+
+    tables = f"{data_root}/sf0.001"
+    names = [
+        n for n, f in inspect.getmembers(jobs, inspect.isfunction)
+        if f.__module__ == jobs.__name__ and not n.startswith("_") and n not in ("read", "run_date")
+    ]
+    assert len(names) >= 73
+    for name in names:
+        text = plan(getattr(jobs, name)(spark, tables))
+        for bad in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "ArrowEvalPython"):
+            assert bad not in text, (name, bad)
