@@ -349,8 +349,9 @@ def loan_upsert_from_landing(spark: SparkSession, tables_dir: str) -> DataFrame:
     run = new_run_folder(spark, "loan_upsert")
     log = ingest.CommitLog(spark, f"{run}/commit_log").create(read(spark, tables_dir, "ingested_files"))
     waiting = ingest.waiting_files(files, log.read(), ingest.LOANS_FLOW).select("file_path", "modified_at")
-    parsed = landing.parse_lines(landing.lines_of(lines, waiting.select("file_path")), LOAN_FIELDS)
-    landed = landing.lines_of(parsed, waiting, "inner").withColumnRenamed("file_path", "source_file")
+    waiting_lines = landing.lines_of(lines, waiting, "inner")
+    parsed = landing.parse_lines(waiting_lines, LOAN_FIELDS, keep=("modified_at",))
+    landed = parsed.withColumnRenamed("file_path", "source_file")
     state = current_state.upsert_loans(_loans(spark, tables_dir), landed)
     database = "ledgerline_" + run.rsplit("-", 1)[-1]
     catalog.ensure_database(spark, database)
