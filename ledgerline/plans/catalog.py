@@ -14,6 +14,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ..session import storage_root
+
 
 def qualified(database: str | None, name: str, catalog: str | None = None) -> str:
     parts = [p for p in (catalog, database, name) if p]
@@ -21,8 +23,13 @@ def qualified(database: str | None, name: str, catalog: str | None = None) -> st
 
 
 def ensure_database(spark: SparkSession, database: str, location: str | None = None) -> None:
-    where = f" LOCATION '{location}'" if location else ""
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`{where}")
+    """Create ``database`` if missing, by default under the session's storage folder.
+
+    An explicit location keeps managed files out of whatever working
+    directory the session happens to run in.
+    """
+    where = location or f"{storage_root(spark)}/databases/{database}.db"
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION '{where}'")
 
 
 def table_scan(spark: SparkSession, name: str, database: str | None = None, catalog: str | None = None) -> DataFrame:

@@ -31,6 +31,8 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, **conf:
         "spark.ui.showConsoleProgress": "false",
         **conf,
     }
+    if STORAGE_CONF in settings and "spark.sql.warehouse.dir" not in settings:
+        settings["spark.sql.warehouse.dir"] = settings[STORAGE_CONF].rstrip("/") + "/warehouse"
     for key, value in settings.items():
         builder = builder.config(key, value)
     spark = builder.getOrCreate()
