@@ -153,3 +153,46 @@ def run_file_flow(
     running = query.trigger(availableNow=True).start()
     running.awaitTermination()
     return None
+
+
+def landing_rows_stream(
+    spark: SparkSession,
+    folder_path: str,
+    flow: Flow,
+    max_files: int = MAX_FILES_PER_BATCH,
+    source_options: dict[str, str] | None = None,
+) -> DataFrame:
+    """A streaming DataFrame of the flow's typed rows with lineage, parsed inside the stream.
+
+    Every step (splitting files into lines, tokenizing, typing, stamping)
+    is a per-row expression, so the result can feed any append sink; the
+    stream's checkpoint is then the only record of taken files.
+    """
+    files = landing_file_stream(spark, folder_path, flow, max_files, source_options)
+    return with_lineage(parse_lines(file_lines(files), flow.fields), flow)
+
+
+def append_to_table(
+    stream: DataFrame,
+    table: str,
+    checkpoint: str,
+    path: str | None = None,
+    fmt: str = "parquet",
+    processing_time: str | None = None,
+):
+    """Append a stream to catalog table ``table``, creating it first if it does not exist.
+
+    Drains what is waiting and stops (``availableNow``) unless
+    ``processing_time`` is given, in which case the running query is returned.
+    """
+    spark = stream.sparkSession
+    if not spark.catalog.tableExists(table):
+        columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in stream.schema.fields)
+        where = f" LOCATION '{path}'" if path else ""
+        spark.sql(f"CREATE TABLE {table} ({columns}) USING {fmt}{where}")
+    writer = stream.writeStream.outputMode("append").option("checkpointLocation", checkpoint)
+    if processing_time:
+        return writer.trigger(processingTime=processing_time).toTable(table)
+    query = writer.trigger(availableNow=True).toTable(table)
+    query.awaitTermination()
+    return None
