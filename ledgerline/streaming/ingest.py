@@ -145,6 +145,13 @@ class CommitLog:
         rows = [(flow.name, p, clock) for p in paths]
         self.spark.createDataFrame(rows, COMMIT_LOG_SCHEMA).coalesce(1).write.mode("append").parquet(self.path)
 
+    def record_files(self, flow: Flow, files: DataFrame, clock: dt.datetime) -> None:
+        """Record the ``file_path`` values of ``files``, straight from Spark."""
+        rows = files.select(
+            F.lit(flow.name).alias("flow"), "file_path", F.lit(clock).cast("timestamp").alias("committed_at")
+        )
+        rows.coalesce(1).write.mode("append").parquet(self.path)
+
 
 @dataclass
 class LoadReport:
@@ -193,7 +200,8 @@ def run_load(
         if max_batches is not None and report.batches >= max_batches:
             break
         # One batch's paths and sizes: at most max_files rows reach Spark's driver.
-        batch = plan.filter(F.col("batch_index") == index).collect()
+        in_batch = plan.filter(F.col("batch_index") == index)
+        batch = in_batch.collect()
         paths = [r.file_path for r in batch]
         landing_bytes = sum(r.size_bytes or 0 for r in batch)
         clock = dt.datetime.now(dt.timezone.utc)
@@ -207,7 +215,7 @@ def run_load(
             batch_rows = staged.filter((F.col("batch_index") == index) & F.col("file_path").isin(todo))
             rows = with_lineage(batch_rows, flow, clock).coalesce(output_files(landing_bytes))
             rows.write.mode("append").parquet(target_path)
-        log.record(flow, paths, clock)
+        log.record_files(flow, in_batch, clock)
         report.batches += 1
         report.files += len(paths)
     return report
