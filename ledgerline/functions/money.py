@@ -33,14 +33,15 @@ def emi(amount: Column | str, rate: Column | str, tenure: Column | str) -> Colum
 
     ``P * i * g / (g - 1)`` with ``i = rate / 1200`` and ``g = (1 + i) ** n``;
     a zero rate repays ``P / n`` a month, and a tenure of zero or less has
-    no instalment.
+    no instalment.  A rate so small that ``g`` rounds to exactly 1 takes the
+    same ``P / n`` (the formula's limit) instead of dividing by zero.
     """
     p, r, n = _c(amount), _c(rate), _c(tenure)
     i = r / 1200
     g = F.pow(1 + i, n)
     return (
         F.when(n <= 0, F.lit(None).cast("double"))
-        .when(r == 0, r2(p / n))
+        .when((r == 0) | (g == 1), r2(p / n))
         .otherwise(r2(p * i * g / (g - 1)))
     )
 

@@ -83,6 +83,8 @@ def test_loan_pricing_worked_example(spark):
         8884.88, 1000.0, 180.0, 106618.56
     )
     assert out[2].emi_amount == 100.0
+    tiny = spark.createDataFrame([(9, 1200.0, 1e-13, 12)], "loan_id long, loan_amount double, interest_rate double, tenure_months int")
+    assert pricing.price_loan_book(tiny).first().emi_amount == 100.0
     assert out[3].emi_amount is None and out[3].total_payable is None
     assert out[4].emi_amount is None and out[4].processing_fee is None
 
