@@ -97,11 +97,14 @@ def refresh_from_landing_folder(
     targets: RefreshTargets,
     as_of: DateLike,
     checkpoint_root: str,
+    canonical_root: str | None = None,
 ) -> dict[str, int]:
     """Stream each entity folder below ``landing_root`` into its raw table, then replace every report.
 
     Each flow keeps its own checkpoint below ``checkpoint_root``; all three
-    streams drain before the first report is built.
+    streams drain before the first report is built.  With ``canonical_root``
+    files are recorded under that root instead of ``landing_root`` (for a
+    landing area reached through a mount point).
     """
     log = CommitLog(spark, targets.commit_log)
     for flow in targets.flows:
@@ -112,5 +115,7 @@ def refresh_from_landing_folder(
             targets.bronze_paths[flow.name],
             f"{checkpoint_root.rstrip('/')}/{flow.name}",
             log,
+            local_root=landing_root if canonical_root else None,
+            canonical_root=canonical_root,
         )
     return rebuild_reports(spark, targets, as_of)
