@@ -348,7 +348,11 @@ def loan_upsert_from_landing(spark: SparkSession, tables_dir: str) -> DataFrame:
     files, lines = _landing(spark, tables_dir)
     run = new_run_folder(spark, "loan_upsert")
     log = ingest.CommitLog(spark, f"{run}/commit_log").create(read(spark, tables_dir, "ingested_files"))
-    waiting = ingest.waiting_files(files, log.read(), ingest.LOANS_FLOW).select("file_path", "modified_at")
+    # The files taken now are fixed before anything is recorded, so recording cannot change them.
+    ingest.waiting_files(files, log.read(), ingest.LOANS_FLOW).select("file_path", "modified_at").write.parquet(
+        f"{run}/landed_files"
+    )
+    waiting = spark.read.parquet(f"{run}/landed_files")
     waiting_lines = landing.lines_of(lines, waiting, "inner")
     parsed = landing.parse_lines(waiting_lines, LOAN_FIELDS, keep=("modified_at",))
     landed = parsed.withColumnRenamed("file_path", "source_file")
@@ -356,9 +360,7 @@ def loan_upsert_from_landing(spark: SparkSession, tables_dir: str) -> DataFrame:
     database = "ledgerline_" + run.rsplit("-", 1)[-1]
     catalog.ensure_database(spark, database)
     stored = catalog.replace_report(state, "loans_current", database, run)
-    committed = [r.file_path for r in waiting.select("file_path").collect()]
-    if committed:
-        log.record(ingest.LOANS_FLOW, committed, dt.datetime.now(dt.timezone.utc))
+    log.record_files(ingest.LOANS_FLOW, waiting, dt.datetime.now(dt.timezone.utc))
     return stored
 
 
