@@ -141,10 +141,6 @@ class CommitLog:
     def read(self) -> DataFrame:
         return self.spark.read.schema(COMMIT_LOG_SCHEMA).parquet(self.path)
 
-    def record(self, flow: Flow, paths: list[str], clock: dt.datetime) -> None:
-        rows = [(flow.name, p, clock) for p in paths]
-        self.spark.createDataFrame(rows, COMMIT_LOG_SCHEMA).coalesce(1).write.mode("append").parquet(self.path)
-
     def record_files(self, flow: Flow, files: DataFrame, clock: dt.datetime) -> None:
         """Record the ``file_path`` values of ``files``, straight from Spark."""
         rows = files.select(
