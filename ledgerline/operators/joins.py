@@ -48,9 +48,14 @@ def join_small(
     salt_columns: list[str],
     max_rows: int = MAX_BROADCAST_ROWS,
     buckets: int = SALT_BUCKETS,
+    small_rows: int | None = None,
 ) -> DataFrame:
-    """Broadcast ``small`` when its counted size is within ``max_rows``, else salt the join."""
-    if small.count() <= max_rows:
+    """Broadcast ``small`` when its counted size is within ``max_rows``, else salt the join.
+
+    ``small_rows`` passes a count the caller already holds for ``small``.
+    """
+    rows = small.count() if small_rows is None else small_rows
+    if rows <= max_rows:
         return large.join(F.broadcast(small), key, how)
     return salted_join(large, small, key, how, salt_columns, buckets)
 

@@ -117,14 +117,14 @@ def parse_folder(files: DataFrame, lines: DataFrame, folder: str) -> DataFrame:
     return parse_lines(lines_of(lines, paths), FOLDER_FIELDS[folder])
 
 
-def lines_of(lines: DataFrame, files: DataFrame, how: str = "left_semi") -> DataFrame:
+def lines_of(lines: DataFrame, files: DataFrame, how: str = "left_semi", file_count: int | None = None) -> DataFrame:
     """Lines of the given files (``files`` has ``file_path`` and any file columns to attach).
 
     The file list is metadata; it is broadcast when its counted size allows,
     so lines are never shuffled by file and a very large file cannot
     overload one task.
     """
-    return join_small(lines, files, "file_path", how, ["file_path", "line_number"])
+    return join_small(lines, files, "file_path", how, ["file_path", "line_number"], small_rows=file_count)
 
 
 def header_check(files: DataFrame, lines: DataFrame) -> DataFrame:

@@ -184,10 +184,12 @@ def run_load(
     staging = f"{target_path.rstrip('/')}_staging/{uuid.uuid4().hex}"
     plan = plan_batches(waiting_files(files, log.read(), flow), f"{staging}/plan", max_files)
     plan = plan.select("file_path", "size_bytes", "batch_index")
-    last = plan.agg(F.max("batch_index")).first()[0]
-    if last is None:
+    planned_files = plan.count()
+    if planned_files == 0:
         return report
-    parsed = parse_lines(lines_of(lines, plan.select("file_path", "batch_index"), "inner"), flow.fields, keep=("batch_index",))
+    last = (planned_files - 1) // max_files
+    batch_files = plan.select("file_path", "batch_index")
+    parsed = parse_lines(lines_of(lines, batch_files, "inner", planned_files), flow.fields, keep=("batch_index",))
     parsed.write.partitionBy("batch_index").parquet(f"{staging}/rows")
     staged = spark.read.schema(
         struct([("file_path", StringType()), ("line_number", IntegerType())] + flow.fields + [("batch_index", LongType())])
