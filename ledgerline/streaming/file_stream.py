@@ -27,6 +27,7 @@ from urllib.parse import urlparse
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..functions.csvtext import CSV_OPTIONS, typed_field
 from ..sources.landing import parse_lines
 from .ingest import MAX_FILES_PER_BATCH, CommitLog, Flow, create_table, output_files, with_lineage
 
@@ -161,17 +162,54 @@ def landing_rows_stream(
     flow: Flow,
     max_files: int = MAX_FILES_PER_BATCH,
     source_options: dict[str, str] | None = None,
+    splittable: bool = False,
 ) -> DataFrame:
     """A streaming DataFrame of the flow's typed rows with lineage, parsed inside the stream.
 
     Every step (splitting files into lines, tokenizing, typing, stamping)
     is a per-row expression, so the result can feed any append sink; the
     stream's checkpoint is then the only record of taken files.
+
+    By default each file is read whole, which keeps the exact line rules
+    but makes one file one task (and at most 2 GB).  ``splittable=True``
+    reads files with Spark's CSV source instead, which splits a large file
+    across tasks and skips each file's header; it differs only in that a
+    line of nothing but spaces is dropped rather than kept as a row of
+    NULLs, and a file starting with a blank line has its next line taken
+    as the header.
     """
+    if splittable:
+        raw = _csv_reader(spark.readStream, flow, max_files, source_options).load(folder_path)
+        return with_lineage(typed_csv_rows(raw, flow), flow)
     files = landing_file_stream(spark, folder_path, flow, max_files, source_options)
     return with_lineage(parse_lines(file_lines(files), flow.fields), flow)
 
 
+def _csv_reader(reader, flow: Flow, max_files: int | None, source_options: dict[str, str] | None):
+    ddl = ", ".join(f"f{i} STRING" for i in range(len(flow.fields)))
+    reader = reader.format("csv").schema(ddl).option("header", "true").option("recursiveFileLookup", "true")
+    for key, value in {**CSV_OPTIONS, **(source_options or {})}.items():
+        reader = reader.option(key, value)
+    if max_files is not None:
+        reader = reader.option("maxFilesPerTrigger", str(max_files))
+    if flow.name_suffix:
+        reader = reader.option("pathGlobFilter", "*" + flow.name_suffix)
+    return reader
+
+
+def typed_csv_rows(raw: DataFrame, flow: Flow) -> DataFrame:
+    """``file_path`` and the flow's typed fields from text columns ``f0 ..`` of a CSV read."""
+    return raw.select(
+        F.col("_metadata.file_path").alias("file_path"),
+        *[typed_field(F.col(f"f{i}"), dtype).alias(name) for i, (name, dtype) in enumerate(flow.fields)],
+    )
+
+
+def read_landing_rows(spark: SparkSession, folder_path: str, flow: Flow) -> DataFrame:
+    """Batch read of a landing folder's typed rows with Spark's splittable CSV source (see above)."""
+    return typed_csv_rows(_csv_reader(spark.read, flow, None, None).load(folder_path), flow)
+
+
 def append_to_table(
     stream: DataFrame,
     table: str,

@@ -83,3 +83,24 @@ def test_declared_datasets_build_the_reports(spark, data_root, tmp_path):
     direct = reports.loan_portfolio_summary(loans_s)
     assert multiset_diff([tuple(r) for r in declared.collect()], [tuple(r) for r in direct.collect()]) == []
     assert dp.datasets["customer_360"][1]().count() == dp.datasets["customers_silver"][1]().count()
+
+
+def test_splittable_stream_matches_whole_file_parsing(spark, tmp_path):
+    from ledgerline.streaming.file_stream import read_landing_rows
+
+    root = tmp_path / "landing"
+    header = expected_header("deposits")
+    # Made-up deposit lines: byte-order mark, CRLF ends, blank line, quoted comma, short and long rows.
+    write(str(root / "deposits" / "a.csv"), ["\ufeff" + header + "\r", "1,2,fd,100.5,7.0,12\r", "", '3,4,"rd, x",1e3'])
+    write(str(root / "deposits" / "b.txt"), [header, "5,6,fd,1,2,3,4,5,2024-01-02,,True,false,0,n,r,2024-01-02 03:04:05.5,extra"])
+    files, lines = landing.read_landing_folder(spark, str(root))
+    exact = landing.parse_folder(files, lines, "deposits").drop("line_number")
+    batch = read_landing_rows(spark, str(root / "deposits"), ingest.DEPOSITS_FLOW)
+    assert batch.exceptAll(exact).count() == 0 and exact.exceptAll(batch).count() == 0
+    run = new_run_folder(spark, "splittable")
+    table = "split_deposits_" + os.path.basename(run).replace("-", "_")
+    stream = landing_rows_stream(spark, str(root / "deposits"), ingest.DEPOSITS_FLOW, splittable=True)
+    append_to_table(stream, table, f"{run}/ckpt", path=f"{run}/table")
+    streamed = spark.table(table).drop("ingestion_timestamp").withColumnRenamed("source_file", "file_path")
+    streamed = streamed.select(*exact.columns)
+    assert streamed.exceptAll(exact).count() == 0 and exact.exceptAll(streamed).count() == 0
