@@ -33,8 +33,9 @@ def read_landing_folder(spark: SparkSession, root: str) -> tuple[DataFrame, Data
     sources skip zero-length files; such a file holds no line, so it is
     simply never listed or loaded.  Lines come from reading each file whole (``wholetext``)
     and splitting it in the same task, so line numbers are exact without
-    any sort.  Landing files are small CSV drops; a single very large file
-    is still read by one task.
+    any sort.  Landing files are small CSV drops; a very large file is one
+    task here, and loads that need no line numbers can read such files
+    splittably with ``streaming.file_stream.read_landing_rows``.
     """
     root_path = root.rstrip("/").split("://")[-1]
     relative = F.regexp_replace(F.col("file_path"), r"^.*?" + _regex_escape(root_path) + "/", "")
