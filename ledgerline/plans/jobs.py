@@ -410,15 +410,24 @@ def checkpoint_resume(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ingest.all_waiting_files(files, read(spark, tables_dir, "ingested_files"))
 
 
-def _load(spark: SparkSession, tables_dir: str, flow: ingest.Flow, seed: DataFrame | None, runs: int = 1) -> DataFrame:
+def _table_path(tables_dir: str, name: str) -> str:
+    return f"{tables_dir.rstrip('/')}/{name}.parquet"
+
+
+def _load(spark: SparkSession, tables_dir: str, flow: ingest.Flow, base: str | None, runs: int = 1) -> DataFrame:
+    """Run ``flow``'s load ``runs`` times; the raw table is the ``base`` snapshot plus what it appends.
+
+    The snapshot is read in place, never copied: loads only append, to a
+    location of this run.
+    """
     files, lines = _landing(spark, tables_dir)
     run = new_run_folder(spark, flow.name)
     log = ingest.CommitLog(spark, f"{run}/commit_log").create(read(spark, tables_dir, "ingested_files"))
     target = f"{run}/{flow.target}"
-    ingest.create_table(spark, target, flow.schema, seed)
+    ingest.create_table(spark, target, flow.schema)
     for _ in range(runs):
         ingest.run_load(spark, files, lines, log, flow, target)
-    return spark.read.schema(flow.schema).parquet(target)
+    return ingest.read_table(spark, flow.schema, [target] + ([_table_path(tables_dir, base)] if base else []))
 
 
 def ingest_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -438,12 +447,12 @@ def ingest_deposits(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def streaming_table_sink(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The stored raw customer table after the customer stream has drained into it."""
-    return _load(spark, tables_dir, ingest.CUSTOMERS_FLOW, _customers(spark, tables_dir))
+    return _load(spark, tables_dir, ingest.CUSTOMERS_FLOW, "bank_customers")
 
 
 def incremental_append(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows per source file after running the loans load twice over the raw loans table."""
-    table = _load(spark, tables_dir, ingest.LOANS_FLOW, _loans(spark, tables_dir), runs=2)
+    table = _load(spark, tables_dir, ingest.LOANS_FLOW, "loans", runs=2)
     return table.groupBy("source_file").agg(F.count(F.lit(1)).alias("row_count"))
 
 
@@ -451,20 +460,21 @@ def medallion_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Load every waiting file into copies of the raw tables, rebuild the reports, count rows."""
     files, lines = _landing(spark, tables_dir)
     run = new_run_folder(spark, "medallion_refresh")
-    seeds = {
-        ingest.CUSTOMERS_FLOW.name: _customers(spark, tables_dir),
-        ingest.LOANS_FLOW.name: _loans(spark, tables_dir),
-        ingest.DEPOSITS_FLOW.name: _deposits(spark, tables_dir),
+    snapshots = {
+        ingest.CUSTOMERS_FLOW.name: "bank_customers",
+        ingest.LOANS_FLOW.name: "loans",
+        ingest.DEPOSITS_FLOW.name: "deposits",
     }
     paths = {}
     for flow in ingest.FLOWS:
         paths[flow.name] = f"{run}/{flow.target}"
-        ingest.create_table(spark, paths[flow.name], flow.schema, seeds[flow.name])
+        ingest.create_table(spark, paths[flow.name], flow.schema)
     targets = refresh_plan.RefreshTargets(
         bronze_paths=paths,
         commit_log=f"{run}/commit_log",
         report_location=f"{run}/reports",
         database="ledgerline_" + run.rsplit("-", 1)[-1],
+        base_paths={name: [_table_path(tables_dir, table)] for name, table in snapshots.items()},
     )
     ingest.CommitLog(spark, targets.commit_log).create(read(spark, tables_dir, "ingested_files"))
     counts = refresh_plan.medallion_refresh(spark, files, lines, targets, run_date(spark))

@@ -17,19 +17,25 @@ from pyspark.sql import DataFrame, SparkSession
 from ..functions.classify import DateLike
 from ..operators import reports, silver
 from ..streaming.file_stream import run_file_flow
-from ..streaming.ingest import FLOWS, CommitLog, Flow, run_load
+from ..streaming.ingest import FLOWS, CommitLog, Flow, read_table, run_load
 from .catalog import ensure_database, replace_report
 
 @dataclass
 class RefreshTargets:
     """Where one deployment keeps its raw tables, commit log and reports."""
 
-    bronze_paths: dict[str, str]  # flow name -> raw table location
+    bronze_paths: dict[str, str]  # flow name -> location the loads append to
     commit_log: str
     report_location: str
     database: str
     fmt: str = "parquet"
     flows: tuple[Flow, ...] = field(default=FLOWS)
+    # flow name -> further read-only locations of the same raw table (an earlier snapshot)
+    base_paths: dict[str, list[str]] = field(default_factory=dict)
+
+    def bronze(self, spark: SparkSession, flow: Flow) -> DataFrame:
+        """The whole raw table of ``flow``: appended rows plus any base locations."""
+        return read_table(spark, flow.schema, [self.bronze_paths[flow.name], *self.base_paths.get(flow.name, [])])
 
 
 def build_reports(
@@ -61,10 +67,7 @@ def build_reports(
 
 def rebuild_reports(spark: SparkSession, targets: RefreshTargets, as_of: DateLike) -> dict[str, int]:
     """Replace every report from the raw tables; returns row counts per written dataset."""
-    bronze = {
-        flow.target: spark.read.schema(flow.schema).parquet(targets.bronze_paths[flow.name])
-        for flow in targets.flows
-    }
+    bronze = {flow.target: targets.bronze(spark, flow) for flow in targets.flows}
     ensure_database(spark, targets.database)
     rollup_path = f"{targets.report_location.rstrip('/')}/_loan_rollup/{uuid.uuid4().hex}"
     definitions = build_reports(

@@ -156,6 +156,11 @@ class LoadReport:
     files: int = 0
 
 
+def read_table(spark: SparkSession, schema: StructType, paths: list[str]) -> DataFrame:
+    """A raw table stored in several locations (for example a snapshot plus what loads appended)."""
+    return spark.read.schema(schema).parquet(*paths)
+
+
 def create_table(spark: SparkSession, path: str, schema: StructType, initial: DataFrame | None = None) -> None:
     """Create an append-only Parquet table at ``path``, optionally seeded with rows."""
     rows = initial if initial is not None else spark.createDataFrame([], schema)
