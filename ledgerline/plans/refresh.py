@@ -12,7 +12,8 @@ from __future__ import annotations
 import uuid
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from ..functions.classify import DateLike
 from ..operators import reports, silver
@@ -75,8 +76,11 @@ def rebuild_reports(spark: SparkSession, targets: RefreshTargets, as_of: DateLik
     )
     counts = {name: df.count() for name, df in bronze.items()}
     for name, df in definitions.items():
-        stored = replace_report(df, name, targets.database, targets.report_location, targets.fmt)
-        counts[name] = stored.count()
+        # Rows are counted while the report is written, not by reading it back.
+        written = Observation(f"{name}_rows")
+        counted = df.observe(written, F.count(F.lit(1)).alias("rows"))
+        replace_report(counted, name, targets.database, targets.report_location, targets.fmt)
+        counts[name] = written.get["rows"]
     return counts
 
 
