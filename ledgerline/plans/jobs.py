@@ -197,14 +197,22 @@ def deposit_pricing_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
 # Measures and reports.
 
 
+def _stored_report(spark: SparkSession, name: str, report: DataFrame) -> DataFrame:
+    """Store ``report`` under ``name`` (replacing any earlier version whole) and read it back."""
+    run = new_run_folder(spark, name)
+    database = "ledgerline_" + run.rsplit("-", 1)[-1]
+    catalog.ensure_database(spark, database)
+    return catalog.replace_report(report, name, database, run)
+
+
 def loan_segment_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Loan measures per product, status, risk and size segment."""
     return reports.loan_segment_stats(_loans_silver(spark, tables_dir))
 
 
 def loan_portfolio_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The loan book split by product, status, risk and size, with default rate and book share."""
-    return reports.loan_portfolio_summary(_loans_silver(spark, tables_dir))
+    """The loan book split by product, status, risk and size, with default rate and book share, stored."""
+    return _stored_report(spark, "loan_portfolio_summary", reports.loan_portfolio_summary(_loans_silver(spark, tables_dir)))
 
 
 def monthly_sanctions(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -213,8 +221,8 @@ def monthly_sanctions(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def loan_monthly_trends(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Monthly sanctions per loan type with the previous month's amount and growth."""
-    return reports.loan_monthly_trends(_loans_silver(spark, tables_dir))
+    """Monthly sanctions per loan type with the previous month's amount and growth, stored."""
+    return _stored_report(spark, "loan_monthly_trends", reports.loan_monthly_trends(_loans_silver(spark, tables_dir)))
 
 
 def previous_month_amount(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -233,8 +241,10 @@ def deposit_segment_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def deposit_portfolio_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The deposit maturity ladder with interest cost per type and status."""
-    return reports.deposit_portfolio_summary(_deposits_silver(spark, tables_dir))
+    """The deposit maturity ladder with interest cost per type and status, stored."""
+    return _stored_report(
+        spark, "deposit_portfolio_summary", reports.deposit_portfolio_summary(_deposits_silver(spark, tables_dir))
+    )
 
 
 def conditional_amounts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -263,7 +273,11 @@ def portfolio_share(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def customer_360(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Each valid customer row with totals of its loans and deposits."""
+    """Each valid customer row with totals of its loans and deposits, stored."""
+    return _stored_report(spark, "customer_360", _customer_view(spark, tables_dir))
+
+
+def _customer_view(spark: SparkSession, tables_dir: str) -> DataFrame:
     as_of = run_date(spark)
     return reports.customer_360(
         silver.customers_silver(_customers(spark, tables_dir)),
@@ -586,7 +600,7 @@ def deposit_maturity_calendar(spark: SparkSession, tables_dir: str) -> DataFrame
 
 def customer_product_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct valid customers by the products they hold."""
-    return reports.customer_product_mix(customer_360(spark, tables_dir))
+    return reports.customer_product_mix(_customer_view(spark, tables_dir))
 
 
 def kyc_status_variants(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -9,11 +9,19 @@ def plan(df) -> str:
 
 
 def test_no_python_evaluation_in_any_report(spark, data_root):
+    from ledgerline.operators import reports
+
     tables = f"{data_root}/sf0.001"
-    for name in ("loan_portfolio_summary", "loan_monthly_trends", "deposit_portfolio_summary", "customer_360",
-                 "price_loan_book", "loan_pricing_audit", "typed_csv_scan", "malformed_landing_lines"):
-        text = plan(getattr(jobs, name)(spark, tables))
-        assert "BatchEvalPython" not in text and "ArrowEvalPython" not in text, name
+    loans_s, deposits_s = jobs.loans_silver(spark, tables), jobs.deposits_silver(spark, tables)
+    definitions = [
+        reports.loan_portfolio_summary(loans_s),
+        reports.loan_monthly_trends(loans_s),
+        reports.deposit_portfolio_summary(deposits_s),
+        reports.customer_360(jobs.customers_silver(spark, tables), loans_s, deposits_s),
+    ] + [getattr(jobs, name)(spark, tables) for name in ("price_loan_book", "loan_pricing_audit", "typed_csv_scan", "malformed_landing_lines")]
+    for df in definitions:
+        text = plan(df)
+        assert "BatchEvalPython" not in text and "ArrowEvalPython" not in text
 
 
 def test_customer_filter_is_pushed_to_the_scan(spark, data_root):
@@ -29,7 +37,9 @@ def test_report_scans_read_only_needed_columns(spark, data_root):
 
 
 def test_book_share_window_runs_after_the_aggregate(spark, data_root):
-    text = plan(jobs.loan_portfolio_summary(spark, f"{data_root}/sf0.001"))
+    from ledgerline.operators import reports
+
+    text = plan(reports.loan_portfolio_summary(jobs.loans_silver(spark, f"{data_root}/sf0.001")))
     window = text.index("Window")
     assert window < text.index("HashAggregate")
     assert "ArrowEvalPython" not in text
