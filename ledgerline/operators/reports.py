@@ -447,3 +447,37 @@ def loan_monthly_trends_from_rollup(rollup: DataFrame) -> DataFrame:
         F.sum("high_risk").alias("high_risk_count"),
     )
     return with_month_over_month(monthly)
+
+
+# Interest-rate band edges in percent per year: [0, 4), [4, 6), ... [20, inf).
+RATE_BAND_EDGES = [0, 4, 6, 8, 10, 12, 15, 20]
+
+
+def rate_band(rate: str = "interest_rate") -> Column:
+    """Band label such as '8-10' or '20+'; 'below_0' for negative rates and 'unknown' for NULL."""
+    r = F.col(rate)
+    band = F.when(r.isNull(), "unknown").when(r < RATE_BAND_EDGES[0], "below_0")
+    for low, high in zip(RATE_BAND_EDGES, RATE_BAND_EDGES[1:]):
+        band = band.when(r < high, f"{low}-{high}")
+    return band.otherwise(f"{RATE_BAND_EDGES[-1]}+")
+
+
+def rate_band_mix(loans: DataFrame, deposits: DataFrame) -> DataFrame:
+    """Loans and deposits per interest-rate band: what the book lends and funds at which rates.
+
+    Both books are projected to a few columns and unioned, so one shuffle
+    groups them together.
+    """
+    lending = loans.select(
+        F.lit("loan").alias("product"), rate_band().alias("rate_band"),
+        F.col("loan_id").alias("product_id"), F.col("loan_amount").alias("amount"), "interest_rate",
+    )
+    funding = deposits.select(
+        F.lit("deposit").alias("product"), rate_band().alias("rate_band"),
+        F.col("deposit_id").alias("product_id"), F.col("principal_amount").alias("amount"), "interest_rate",
+    )
+    return lending.unionByName(funding).groupBy("product", "rate_band").agg(
+        F.count("product_id").alias("product_count"),
+        F.sum("amount").alias("total_amount"),
+        F.avg("interest_rate").alias("avg_rate"),
+    )

@@ -616,3 +616,8 @@ def loan_exposure_by_collateral(spark: SparkSession, tables_dir: str) -> DataFra
 def largest_borrowers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 20 customers with the most sanctioned and their share of the book."""
     return reports.largest_borrowers(_loans(spark, tables_dir))
+
+
+def rate_band_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Loans and deposits per interest-rate band, comparing lending with funding rates."""
+    return reports.rate_band_mix(_loans(spark, tables_dir), _deposits(spark, tables_dir))

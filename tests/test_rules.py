@@ -210,3 +210,10 @@ def test_silver_columns_keep_raw_columns(spark, data_root):
     assert out.columns == loans.columns + ["loan_category", "risk_category", "days_since_sanction"]
     assert out.count() == loans.count()
     assert out.filter(F.col("loan_category").isNull() | F.col("risk_category").isNull()).count() == 0
+
+
+def test_rate_bands_at_their_edges(spark):
+    rates = [-0.5, 0.0, 3.99, 4.0, 11.99, 12.0, 19.99, 20.0, None]
+    df = spark.createDataFrame([(r,) for r in rates], "interest_rate double")
+    got = col_values(df.select(reports.rate_band().alias("b")), "b")
+    assert got == ["below_0", "0-4", "0-4", "4-6", "10-12", "12-15", "15-20", "20+", "unknown"]
