@@ -17,7 +17,9 @@ from pyspark.sql import functions as F
 _PARTITION_SHIFT = 2**33
 
 
-def consecutive_positions(df: DataFrame, order: list[Column | str], path: str, name: str = "position") -> DataFrame:
+def consecutive_positions(
+    df: DataFrame, order: list[Column | str], path: str, name: str = "position"
+) -> DataFrame:
     """``df`` plus a ``name`` column numbering its rows 0..n-1 in ``order``.
 
     ``order`` must be a total order (ties broken), so positions do not

@@ -225,7 +225,9 @@ def customer_360(
     )
     totals = loan_totals.join(deposit_totals, "customer_id", "full")
     joined = split_hot_keys_join(customers_silver, totals, "customer_id", "left", hot_rows)
-    zero_counts = {c: F.coalesce(F.col(c), F.lit(0)).cast("bigint") for c in ("loan_count", "default_count", "deposit_count")}
+    zero_counts = {
+        c: F.coalesce(F.col(c), F.lit(0)).cast("bigint") for c in ("loan_count", "default_count", "deposit_count")
+    }
     zero_amounts = {
         c: F.coalesce(F.col(c), F.lit(0.0))
         for c in ("total_sanctioned", "active_portfolio_value", "total_principal", "total_interest")
@@ -435,7 +437,9 @@ def loan_portfolio_summary_from_rollup(rollup: DataFrame) -> DataFrame:
         F.sum("defaults").alias("default_count"),
         F.sum("default_sum").alias("default_amount"),
     )
-    return stats.withColumns({"default_rate_pct": default_rate_pct(), "portfolio_share_pct": portfolio_share_pct()})
+    return stats.withColumns(
+        {"default_rate_pct": default_rate_pct(), "portfolio_share_pct": portfolio_share_pct()}
+    )
 
 
 def loan_monthly_trends_from_rollup(rollup: DataFrame) -> DataFrame:

@@ -32,7 +32,9 @@ def ensure_database(spark: SparkSession, database: str, location: str | None = N
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION '{where}'")
 
 
-def table_scan(spark: SparkSession, name: str, database: str | None = None, catalog: str | None = None) -> DataFrame:
+def table_scan(
+    spark: SparkSession, name: str, database: str | None = None, catalog: str | None = None
+) -> DataFrame:
     """Every row of a stored table or view, resolved in the given catalog and database."""
     return spark.table(qualified(database, name, catalog))
 

@@ -212,7 +212,8 @@ def loan_segment_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def loan_portfolio_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The loan book split by product, status, risk and size, with default rate and book share, stored."""
-    return _stored_report(spark, "loan_portfolio_summary", reports.loan_portfolio_summary(_loans_silver(spark, tables_dir)))
+    report = reports.loan_portfolio_summary(_loans_silver(spark, tables_dir))
+    return _stored_report(spark, "loan_portfolio_summary", report)
 
 
 def monthly_sanctions(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -222,7 +223,8 @@ def monthly_sanctions(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def loan_monthly_trends(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Monthly sanctions per loan type with the previous month's amount and growth, stored."""
-    return _stored_report(spark, "loan_monthly_trends", reports.loan_monthly_trends(_loans_silver(spark, tables_dir)))
+    report = reports.loan_monthly_trends(_loans_silver(spark, tables_dir))
+    return _stored_report(spark, "loan_monthly_trends", report)
 
 
 def previous_month_amount(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -339,7 +341,8 @@ def _upsert_current_state(spark: SparkSession, label: str, rows: DataFrame, merg
 
 def customer_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Upsert every raw customer row into a new current-state table and read it back."""
-    return _upsert_current_state(spark, "customers_current", _customers(spark, tables_dir), current_state.customer_merge)
+    rows = _customers(spark, tables_dir)
+    return _upsert_current_state(spark, "customers_current", rows, current_state.customer_merge)
 
 
 def loan_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -349,7 +352,8 @@ def loan_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def deposit_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Upsert every raw deposit row into a new current-state table and read it back."""
-    return _upsert_current_state(spark, "deposits_current", _deposits(spark, tables_dir), current_state.deposit_merge)
+    rows = _deposits(spark, tables_dir)
+    return _upsert_current_state(spark, "deposits_current", rows, current_state.deposit_merge)
 
 
 def loan_upsert_from_landing(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -566,7 +570,8 @@ def generate_sample_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     rows = _customers(spark, tables_dir).count()
     scale = max(1.0, rows / synthetic.DEFAULT_CUSTOMERS)
-    sizes = [round(n * scale) for n in (synthetic.DEFAULT_CUSTOMERS, synthetic.DEFAULT_LOANS, synthetic.DEFAULT_DEPOSITS)]
+    defaults = (synthetic.DEFAULT_CUSTOMERS, synthetic.DEFAULT_LOANS, synthetic.DEFAULT_DEPOSITS)
+    sizes = [round(n * scale) for n in defaults]
     root = new_run_folder(spark, "sample_files")
     synthetic.generate_sample_files(spark, root, synthetic.DEFAULT_SEED, GENERATOR_NOW, *sizes)
     files, lines = landing.read_landing_folder(spark, root)

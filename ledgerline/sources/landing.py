@@ -108,7 +108,10 @@ def parse_lines(lines: DataFrame, fields: list[tuple[str, DataType]], keep: tupl
         "file_path",
         "line_number",
         *keep,
-        *[T.typed_field(F.col("_f").getField(f"f{i}"), dtype).alias(name) for i, (name, dtype) in enumerate(fields)],
+        *[
+            T.typed_field(F.col("_f").getField(f"f{i}"), dtype).alias(name)
+            for i, (name, dtype) in enumerate(fields)
+        ],
     )
 
 
@@ -118,7 +121,9 @@ def parse_folder(files: DataFrame, lines: DataFrame, folder: str) -> DataFrame:
     return parse_lines(lines_of(lines, paths), FOLDER_FIELDS[folder])
 
 
-def lines_of(lines: DataFrame, files: DataFrame, how: str = "left_semi", file_count: int | None = None) -> DataFrame:
+def lines_of(
+    lines: DataFrame, files: DataFrame, how: str = "left_semi", file_count: int | None = None
+) -> DataFrame:
     """Lines of the given files (``files`` has ``file_path`` and any file columns to attach).
 
     The file list is metadata; it is broadcast when its counted size allows,

@@ -138,7 +138,8 @@ def run_file_flow(
             if todo:
                 lines = file_lines(fresh.filter(F.col("file_path").isin(todo)))
                 rows = with_lineage(parse_lines(lines, flow.fields), flow, clock)
-                rows.coalesce(output_files(sum(r.size_bytes for r in taken))).write.mode("append").parquet(target_path)
+                files_out = output_files(sum(r.size_bytes for r in taken))
+                rows.coalesce(files_out).write.mode("append").parquet(target_path)
             log.record_files(flow, fresh, clock)
         finally:
             files.unpersist()

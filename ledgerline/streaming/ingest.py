@@ -196,9 +196,9 @@ def run_load(
     batch_files = plan.select("file_path", "batch_index")
     parsed = parse_lines(lines_of(lines, batch_files, "inner", planned_files), flow.fields, keep=("batch_index",))
     parsed.write.partitionBy("batch_index").parquet(f"{staging}/rows")
-    staged = spark.read.schema(
-        struct([("file_path", StringType()), ("line_number", IntegerType())] + flow.fields + [("batch_index", LongType())])
-    ).parquet(f"{staging}/rows")
+    staged_fields = [("file_path", StringType()), ("line_number", IntegerType())]
+    staged_fields += flow.fields + [("batch_index", LongType())]
+    staged = spark.read.schema(struct(staged_fields)).parquet(f"{staging}/rows")
     for index in range(last + 1):
         if max_batches is not None and report.batches >= max_batches:
             break
