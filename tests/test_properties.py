@@ -84,3 +84,39 @@ def test_numeric_fields_type_like_python(spark, values):
         elif v.strip() == v:
             with pytest.raises(ValueError):
                 float(v)
+
+
+versions = st.tuples(
+    st.one_of(st.none(), st.integers(min_value=1, max_value=6)),  # id, hot id 1 drawn often
+    st.integers(min_value=0, max_value=3),  # load order
+    st.one_of(st.none(), st.integers(min_value=0, max_value=3)),  # tie-breaker, NULL oldest
+    st.sampled_from(["active", "closed", "defaulted", None]),
+)
+
+
+@settings(max_examples=8, deadline=None)
+@given(st.lists(st.one_of(versions, st.just((1, 3, 2, "active"))), min_size=1, max_size=60))
+def test_latest_version_matches_brute_force(spark, rows):
+    import datetime as dt
+
+    from ledgerline.operators.current_state import latest_version
+
+    base = dt.datetime(2026, 1, 1)
+    data = [
+        (i, k, base + dt.timedelta(days=t), None if c is None else base + dt.timedelta(hours=c), s)
+        for i, (k, t, c, s) in enumerate(rows)
+    ]
+    df = spark.createDataFrame(data, "row_no long, loan_id long, ingestion_timestamp timestamp, created_at timestamp, loan_status string")
+    got = {r.loan_id: r for r in latest_version(df.drop("row_no"), "loan_id", ["ingestion_timestamp", "created_at"]).collect()}
+    best = {}
+    for _, k, t, c, s in data:
+        if k is None:
+            continue
+        rank = (t, c is not None, c or base)
+        if k not in best or rank > best[k][0]:
+            best[k] = (rank, {(t, c, s)})
+        elif rank == best[k][0]:
+            best[k][1].add((t, c, s))
+    assert set(got) == set(best)
+    for k, row in got.items():
+        assert (row.ingestion_timestamp, row.created_at, row.loan_status) in best[k][1]
