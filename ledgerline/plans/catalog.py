@@ -111,8 +111,9 @@ def read_csv(spark: SparkSession, path: str, schema) -> DataFrame:
     """Read CSV files written by ``write_csv`` back with ``schema``.
 
     An unquoted empty field is NULL and a quoted one (``""``) the empty
-    text: the reader's own NULL marker is set to a control character that
-    the writer never emits, so only the unquoted empty field maps to it.
+    text: the reader's own NULL marker is set to a string of control
+    characters that the writer never emits, so only the unquoted empty
+    field maps to it.
     """
     return (
         spark.read.schema(schema)
@@ -130,7 +131,8 @@ def read_csv(spark: SparkSession, path: str, schema) -> DataFrame:
 
 
 CSV_TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSSXXX"
-CSV_READ_NULL_MARKER = "\u0000"
+# The reader maps only unquoted empty fields to this marker, then to NULL; the writer never emits it.
+CSV_READ_NULL_MARKER = "\u0000\u0001ledgerline-null\u0001\u0000"
 
 
 def upsert_current_state(

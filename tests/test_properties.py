@@ -1,5 +1,6 @@
 """Property tests: pricing against NumPy, field typing against Python, on random inputs."""
 
+import datetime as dt
 import math
 import re
 
@@ -143,3 +144,30 @@ def test_skew_safe_joins_equal_plain_joins(spark, large_keys, small_keys, how):
     ):
         got = got.select(*plain.columns)
         assert got.exceptAll(plain).count() == 0 and plain.exceptAll(got).count() == 0
+
+
+texts_for_csv = st.one_of(
+    st.none(),
+    st.text(alphabet=st.characters(blacklist_categories=("Cs",)), max_size=12),
+    st.sampled_from(["\x00", "\r", "a,b", '"q"', "", " ", "\n"]),
+)
+doubles_for_csv = st.one_of(st.none(), st.floats(allow_nan=False, allow_infinity=False, width=64))
+moments = st.one_of(st.none(), st.datetimes(min_value=dt.datetime(1970, 1, 2), max_value=dt.datetime(2100, 1, 1)))
+
+
+@settings(max_examples=5, deadline=None)
+@given(st.lists(st.tuples(texts_for_csv, doubles_for_csv, moments), min_size=1, max_size=30))
+def test_csv_export_round_trips_exactly(spark, rows):
+    from pyspark.sql.types import DoubleType, StringType, StructField, StructType, TimestampType
+
+    from ledgerline.plans import catalog
+    from ledgerline.session import new_run_folder
+
+    schema = StructType(
+        [StructField("note", StringType()), StructField("amount", DoubleType()), StructField("at", TimestampType())]
+    )
+    df = spark.createDataFrame(rows, schema)
+    path = new_run_folder(spark, "csv-prop")
+    catalog.write_csv(df, path)
+    back = catalog.read_csv(spark, path, schema)
+    assert back.exceptAll(df).count() == 0 and df.exceptAll(back).count() == 0
