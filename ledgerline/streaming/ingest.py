@@ -187,8 +187,10 @@ def run_load(
     """
     report = LoadReport(flow.name)
     staging = f"{target_path.rstrip('/')}_staging/{uuid.uuid4().hex}"
-    plan = plan_batches(waiting_files(files, log.read(), flow), f"{staging}/plan", max_files)
-    plan = plan.select("file_path", "size_bytes", "batch_index")
+    plan = plan_batches(waiting_files(files, log.read(), flow), f"{staging}/positions", max_files)
+    # Stored once, so each later use reads the plan instead of deriving the positions again.
+    plan.select("file_path", "size_bytes", "batch_index").write.parquet(f"{staging}/plan")
+    plan = spark.read.parquet(f"{staging}/plan")
     planned_files = plan.count()
     if planned_files == 0:
         return report
