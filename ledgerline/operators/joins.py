@@ -82,11 +82,18 @@ def split_hot_keys_join(
     apart as the join type requires.  ``key_counts`` (``key, _n``) may be
     given when the row counts per key are already known.  Supports inner,
     left, left_semi and left_anti joins.
+
+    Whether any key is hot is checked first (one small job over the key
+    counts): without hot keys the result is the plain join, so the common
+    case carries no extra branches.
     """
     counts = key_counts
     if counts is None:
         counts = large.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
-    hot = F.broadcast(counts.filter((F.col("_n") > hot_rows) & F.col(key).isNotNull()).select(key))
+    hot_keys = counts.filter((F.col("_n") > hot_rows) & F.col(key).isNotNull()).select(key)
+    if hot_keys.isEmpty():
+        return large.join(per_key, key, how)
+    hot = F.broadcast(hot_keys)
     keyed = large.filter(F.col(key).isNotNull())
     hot_part = keyed.join(hot, key, "left_semi").join(F.broadcast(per_key.join(hot, key, "left_semi")), key, how)
     cold_part = keyed.join(hot, key, "left_anti").join(per_key, key, how)
