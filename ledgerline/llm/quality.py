@@ -23,7 +23,7 @@ from pyspark.sql.functions import arrow_udf
 
 SHAPES = 1024
 REMEMBERED_WORDS = 300_000
-KEPT_FROM = 0.5
+KEPT_FROM = 0.4
 
 _LOWER, _UPPER, _DIGIT = re.compile(r"[^\W\d_A-ZÀ-ÖØ-Þ]+"), re.compile(r"[A-ZÀ-ÖØ-Þ]+"), re.compile(r"\d+")
 

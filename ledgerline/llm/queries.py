@@ -7,8 +7,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.llm import language, nearest_neighbours, packing, quality, tokens, toxicity
+from ledgerline.llm import language, nearest_neighbours, packing, personal_data, quality, tokens, toxicity
 from ledgerline.llm.sampling import in_held_out_fold
+from ledgerline.session import new_run_folder
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -64,3 +65,22 @@ def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = _table(spark, tables_dir, "documents")
     scored = docs.select("doc_id", quality.quality(F.col("text"), quality.fit_quality(docs)).alias("score"))
     return scored.withColumn("keep", F.col("score") >= quality.KEPT_FROM)
+
+
+def document_personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Counts, places and a digest of the personal data in every document."""
+    folder = new_run_folder(spark, "spans")
+    docs = _table(spark, tables_dir, "documents").select("doc_id", "text")
+    personal_data.with_candidates(docs).select("doc_id", "_spans").write.parquet(folder)
+    found = spark.read.parquet(folder)
+    spans = personal_data.decided(F.col("_spans"), personal_data.fit_spans(found))
+    exact = F.filter("_spans", lambda x: x["votes"].isNull())
+    counts = {
+        f"n_{kind}": F.size(F.filter("_spans", lambda x, n=n: x["kind"] == n)).cast("long") for n, kind in enumerate(personal_data.EXACT)
+    }
+    return found.select(
+        "doc_id",
+        *(count.alias(name) for name, count in counts.items()),
+        F.sha2(personal_data.described(exact), 256).alias("base_sha256"),
+        personal_data.described(spans).alias("spans"),
+    )
