@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.llm import language, nearest_neighbours, packing, personal_data, quality, tokens, toxicity
+from ledgerline.llm import decontamination, language, nearest_neighbours, packing, personal_data, quality, tokens, toxicity
+from ledgerline.llm import similar_documents as similarity
 from ledgerline.llm.sampling import in_held_out_fold
 from ledgerline.session import new_run_folder
 
@@ -84,3 +85,13 @@ def document_personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.sha2(personal_data.described(exact), 256).alias("base_sha256"),
         personal_data.described(spans).alias("spans"),
     )
+
+
+def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Documents that hold a passage of a benchmark item, and how much of it."""
+    return decontamination.benchmark_overlaps(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "benchmark"))
+
+
+def similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of documents linked by a similarity of at least 0.9 between their three-word shingles."""
+    return similarity.similar_documents(_table(spark, tables_dir, "documents"), shingle_words=3, percent=90)
