@@ -33,6 +33,8 @@ from ledgerline.llm.stored import broadcast_if_small, stored
 SKETCH_WORDS = 8  # of 64 bits
 TEXT_CHUNK = 4_000_000
 STAR_ROUNDS = 2
+FEW_MEMBERS = 40  # of a block whose pairs are joined; larger blocks are compared in tiles
+TILE_MEMBERS = 2048
 
 _rng = np.random.default_rng(20)
 _BYTE = _rng.integers(1, 2**63, 256, np.uint64)
@@ -161,6 +163,37 @@ def _similar(size: int, percent: int) -> Column:
     return similar("text_a", "text_b")
 
 
+def _near_in_tiles(members: DataFrame, percent: int) -> DataFrame:
+    """Pairs of members of a block, from different components, that sizes and short sketches allow to be similar.
+
+    The members (key, count, id, component, n, sketch) are dealt into chunks of
+    bounded size.  Each task compares the sketches of two chunks as matrices
+    and returns only what passes.
+    """
+    chunks = F.ceil(F.col("count") / TILE_MEMBERS).cast("int")
+    dealt = members.withColumn("chunk", F.pmod(F.xxhash64("id"), chunks).cast("int")).withColumn("with", F.explode(F.sequence(F.lit(0), chunks - 1)))
+    dealt = dealt.withColumns({"low": F.least("chunk", "with"), "high": F.greatest("chunk", "with")})
+
+    def compare(table: pa.Table) -> pa.Table:
+        low, high = table.column("low")[0].as_py(), table.column("high")[0].as_py()
+        ids, component, n, chunk = (table.column(c).to_numpy() for c in ("id", "component", "n", "chunk"))
+        sketch = table.column("sketch").combine_chunks().flatten().to_numpy().view(np.uint64).reshape(-1, SKETCH_WORDS)
+        left, right, found = np.flatnonzero(chunk == low), np.flatnonzero(chunk == high), [np.zeros((2, 0), np.int64)]
+        for at in range(0, len(left), 64):
+            rows = left[at : at + 64]
+            bits = np.zeros((len(rows), len(right)), np.int64)
+            for word in range(SKETCH_WORDS):
+                bits += np.bitwise_count(sketch[rows, word][:, None] ^ sketch[right, word])
+            less, more = np.minimum(n[rows][:, None], n[right]), np.maximum(n[rows][:, None], n[right])
+            near = (bits <= less * (100 - percent) // percent) & (less * 100 >= more * percent) & (component[rows][:, None] != component[right])
+            a, b = np.nonzero(near)
+            found.append(np.sort(np.stack([ids[rows[a]], ids[right[b]]]), axis=0))
+        pairs = np.unique(np.concatenate(found, axis=1), axis=1)
+        return pa.table({"a": pairs[0], "b": pairs[1]})
+
+    return dealt.groupBy("key", "low", "high").applyInArrow(compare, "a long, b long")
+
+
 def similar_documents(docs: DataFrame, shingle_words: int = 5, percent: int = 80, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """(id, n_shingles, component_id) of every row.
 
@@ -213,8 +246,12 @@ def similar_documents(docs: DataFrame, shingle_words: int = 5, percent: int = 80
             pairs = near(pairs).groupBy("b").agg(F.min(F.struct("bits", "a")).alias("x")).select("x.a", "b")
         else:
             rest = stored(placed.join(apart.select("key"), "key").select("key", "id", "component"), "members-apart")
-            other = rest.select("key", F.col("id").alias("b"), F.col("component").alias("other"))
-            pairs = near(rest.withColumnRenamed("id", "a").join(other, "key").filter("component < other").select("a", "b").distinct())
+            sizes = stored(rest.groupBy("key").count(), "block-sizes")
+            few = rest.join(sizes.filter(F.col("count") <= FEW_MEMBERS), "key")
+            other = few.select("key", F.col("id").alias("b"), F.col("component").alias("other"))
+            pairs = near(few.withColumnRenamed("id", "a").join(other, "key").filter("component < other").select("a", "b").distinct())
+            many = rest.join(sizes.filter(F.col("count") > FEW_MEMBERS), "key").join(chosen.select("id", "n", "sketch"), "id")
+            pairs = pairs.select("a", "b").union(_near_in_tiles(many, percent)).distinct()
         new = verified(pairs, f"pairs-{turn}")
         links = new if links is None else links.union(new)
         found = components(links)
