@@ -34,7 +34,7 @@ SKETCH_WORDS = 8  # of 64 bits
 TEXT_CHUNK = 4_000_000
 STAR_ROUNDS = 2
 FEW_MEMBERS = 40  # of a block whose pairs are joined; larger blocks are compared in tiles
-TILE_MEMBERS = 2048
+TILE_MEMBERS = 512
 
 _rng = np.random.default_rng(20)
 _BYTE = _rng.integers(1, 2**63, 256, np.uint64)
@@ -163,12 +163,14 @@ def _similar(size: int, percent: int) -> Column:
     return similar("text_a", "text_b")
 
 
-def _near_in_tiles(members: DataFrame, percent: int) -> DataFrame:
-    """Pairs of members of a block, from different components, that sizes and short sketches allow to be similar.
+def _links_in_tiles(members: DataFrame, size: int, percent: int) -> DataFrame:
+    """Links that join components, among the members of large blocks.
 
-    The members (key, count, id, component, n, sketch) are dealt into chunks of
-    bounded size.  Each task compares the sketches of two chunks as matrices
-    and returns only what passes.
+    The members (key, count, id, component, n, sketch, text) are dealt into
+    chunks of bounded size, and each task compares two chunks.  Pairs whose
+    sketches allow it are compared exactly, the most alike first, unless links
+    found before already join them.  So a task returns fewer links than it has
+    members, however many pairs are similar.
     """
     chunks = F.ceil(F.col("count") / TILE_MEMBERS).cast("int")
     dealt = members.withColumn("chunk", F.pmod(F.xxhash64("id"), chunks).cast("int")).withColumn("with", F.explode(F.sequence(F.lit(0), chunks - 1)))
@@ -178,18 +180,37 @@ def _near_in_tiles(members: DataFrame, percent: int) -> DataFrame:
         low, high = table.column("low")[0].as_py(), table.column("high")[0].as_py()
         ids, component, n, chunk = (table.column(c).to_numpy() for c in ("id", "component", "n", "chunk"))
         sketch = table.column("sketch").combine_chunks().flatten().to_numpy().view(np.uint64).reshape(-1, SKETCH_WORDS)
-        left, right, found = np.flatnonzero(chunk == low), np.flatnonzero(chunk == high), [np.zeros((2, 0), np.int64)]
+        joined: dict[int, int] = {}
+        sets: dict[int, np.ndarray] = {}
+
+        def root(x: int) -> int:
+            while x in joined:
+                x = joined[x]
+            return x
+
+        def shingles_of(k: int) -> np.ndarray:
+            if k not in sets:
+                sets[k] = shingles(table.column("text")[k].as_py(), size)
+            return sets[k]
+
+        left, right, links = np.flatnonzero(chunk == low), np.flatnonzero(chunk == high), []
         for at in range(0, len(left), 64):
             rows = left[at : at + 64]
             bits = np.zeros((len(rows), len(right)), np.int64)
             for word in range(SKETCH_WORDS):
                 bits += np.bitwise_count(sketch[rows, word][:, None] ^ sketch[right, word])
             less, more = np.minimum(n[rows][:, None], n[right]), np.maximum(n[rows][:, None], n[right])
-            near = (bits <= less * (100 - percent) // percent) & (less * 100 >= more * percent) & (component[rows][:, None] != component[right])
-            a, b = np.nonzero(near)
-            found.append(np.sort(np.stack([ids[rows[a]], ids[right[b]]]), axis=0))
-        pairs = np.unique(np.concatenate(found, axis=1), axis=1)
-        return pa.table({"a": pairs[0], "b": pairs[1]})
+            a, b = np.nonzero((bits <= less * (100 - percent) // percent) & (less * 100 >= more * percent) & (component[rows][:, None] != component[right]))
+            order = np.argsort(bits[a, b], kind="stable")
+            for i, j in zip(rows[a[order]].tolist(), right[b[order]].tolist()):
+                one, other = root(int(component[i])), root(int(component[j]))
+                if one == other:
+                    continue
+                common = len(np.intersect1d(shingles_of(i), shingles_of(j), assume_unique=True))
+                if 100 * common >= percent * (n[i] + n[j] - common):
+                    joined[max(one, other)] = min(one, other)
+                    links.append((int(ids[i]), int(ids[j])))
+        return pa.table({"a": pa.array([x for x, _ in links], pa.int64()), "b": pa.array([x for _, x in links], pa.int64())})
 
     return dealt.groupBy("key", "low", "high").applyInArrow(compare, "a long, b long")
 
@@ -250,8 +271,11 @@ def similar_documents(docs: DataFrame, shingle_words: int = 5, percent: int = 80
             few = rest.join(sizes.filter(F.col("count") <= FEW_MEMBERS), "key")
             other = few.select("key", F.col("id").alias("b"), F.col("component").alias("other"))
             pairs = near(few.withColumnRenamed("id", "a").join(other, "key").filter("component < other").select("a", "b").distinct())
-            many = rest.join(sizes.filter(F.col("count") > FEW_MEMBERS), "key").join(chosen.select("id", "n", "sketch"), "id")
-            pairs = pairs.select("a", "b").union(_near_in_tiles(many, percent)).distinct()
+            many = stored(rest.join(sizes.filter(F.col("count") > FEW_MEMBERS), "key"), "members-of-large-blocks")
+            ids = stored(many.select("id").distinct(), "ids-of-large-blocks")
+            texts = source.join(broadcast_if_small(ids), "id").dropDuplicates(["id"])
+            many = many.join(chosen.select("id", "n", "sketch").dropDuplicates(["id"]), "id").join(texts, "id")
+            links = links.union(stored(_links_in_tiles(many, shingle_words, percent), "links-of-large-blocks"))
         new = verified(pairs, f"pairs-{turn}")
         links = new if links is None else links.union(new)
         found = components(links)
