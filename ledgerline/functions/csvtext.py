@@ -30,10 +30,10 @@ from pyspark.sql.types import (
 )
 
 # Field patterns a value must match before it is converted.
-INTEGER_PATTERN = r"^[+-]?[0-9]+$"
-DECIMAL_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
-DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
-TIMESTAMP_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?$"
+INTEGER_PATTERN = r"^[+-]?[0-9]+\z"
+DECIMAL_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
+DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
+TIMESTAMP_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?\z"
 BOOLEAN_VALUES = ("true", "false")
 
 # Tokenizer options: comma separated, double quotes, a doubled quote inside
@@ -47,14 +47,14 @@ CSV_OPTIONS = {
     "mode": "PERMISSIVE",
 }
 
-# A quoted field, with doubled quotes inside it.
-_QUOTED_FIELD = r'"([^"]|"")*"'
+# A quoted part; a field with doubled quotes is several of them in a row.
+_QUOTED_PART = r'"[^"]*+"'
 _BYTE_ORDER_MARK = "\ufeff"
 
 
 def strip_line_end(line: Column) -> Column:
     """Drop one trailing carriage return (files with CRLF line ends)."""
-    return F.regexp_replace(line, "\r$", "")
+    return F.regexp_replace(line, r"\r\z", "")
 
 
 def strip_byte_order_mark(line: Column) -> Column:
@@ -63,7 +63,7 @@ def strip_byte_order_mark(line: Column) -> Column:
 
 def field_count(line: Column) -> Column:
     """Number of comma-separated fields, commas inside quotes not counted."""
-    unquoted = F.regexp_replace(line, _QUOTED_FIELD, "")
+    unquoted = F.regexp_replace(line, _QUOTED_PART, "")
     return (F.length(unquoted) - F.length(F.regexp_replace(unquoted, ",", "")) + 1).cast("int")
 
 

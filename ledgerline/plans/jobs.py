@@ -539,10 +539,10 @@ def _generator_customers(spark: SparkSession, tables_dir: str):
 
 
 def generate_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Synthetic customers, at least the default count and as many as the raw table's rows."""
-    rows = _customers(spark, tables_dir).count()
-    n = max(synthetic.DEFAULT_CUSTOMERS, rows)
-    return synthetic.generate_customers(spark, n, synthetic.DEFAULT_SEED, GENERATOR_NOW)
+    """Synthetic customers with the raw table's column types."""
+    types = dict(_customers(spark, tables_dir).dtypes)
+    rows = synthetic.generate_customers(spark, synthetic.DEFAULT_CUSTOMERS, synthetic.DEFAULT_SEED, GENERATOR_NOW)
+    return rows.select(*(F.col(c).cast(types.get(c, t)) for c, t in rows.dtypes))
 
 
 def generate_loans(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -562,18 +562,9 @@ def generate_deposits(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def generate_sample_files(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Write the three sample CSV folders and count what the loads read back from them.
-
-    Sizes are the sample defaults (10000 customers, 15000 loans, 20000
-    deposits), scaled up in proportion when the raw customer table is
-    larger than the default customer count.
-    """
-    rows = _customers(spark, tables_dir).count()
-    scale = max(1.0, rows / synthetic.DEFAULT_CUSTOMERS)
-    defaults = (synthetic.DEFAULT_CUSTOMERS, synthetic.DEFAULT_LOANS, synthetic.DEFAULT_DEPOSITS)
-    sizes = [round(n * scale) for n in defaults]
+    """Write the three sample CSV folders and count what the loads read back from them."""
     root = new_run_folder(spark, "sample_files")
-    synthetic.generate_sample_files(spark, root, synthetic.DEFAULT_SEED, GENERATOR_NOW, *sizes)
+    synthetic.generate_sample_files(spark, root, synthetic.DEFAULT_SEED, GENERATOR_NOW)
     files, lines = landing.read_landing_folder(spark, root)
     widths = {"customers": len(CUSTOMER_FIELDS), "loans": len(LOAN_FIELDS), "deposits": len(DEPOSIT_FIELDS)}
     parts = []

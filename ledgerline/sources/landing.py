@@ -16,7 +16,7 @@ carriage return is dropped carry no data.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
@@ -25,6 +25,11 @@ from ..operators.joins import join_small
 from ..schemas import FOLDER_FIELDS, expected_header
 
 
+def plain_path(path: Column) -> Column:
+    """A path from file metadata, where blanks and signs are URL-encoded, as the file is named."""
+    return F.url_decode(F.regexp_replace(path, r"\+", "%2B"))
+
+
 def read_landing_folder(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
     """Files and lines of every file below ``root``, whose first-level folders are the entities.
 
@@ -61,7 +66,7 @@ def read_landing_folder(spark: SparkSession, root: str) -> tuple[DataFrame, Data
         .option("wholetext", "true")
         .option("recursiveFileLookup", "true")
         .load(root)
-        .select(F.col("_metadata.file_path").alias("file_path"), "value")
+        .select(plain_path(F.col("_metadata.file_path")).alias("file_path"), "value")
     )
     # A final line feed ends the last line rather than starting an empty one.
     text = F.regexp_replace(F.col("value"), "\n$", "")

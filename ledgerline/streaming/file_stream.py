@@ -24,14 +24,19 @@ from __future__ import annotations
 import datetime as dt
 from urllib.parse import urlparse
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.csvtext import CSV_OPTIONS, typed_field
-from ..sources.landing import parse_lines
+from ..sources.landing import parse_lines, plain_path
 from .ingest import MAX_FILES_PER_BATCH, CommitLog, Flow, create_table, output_files, with_lineage
 
 
+# Spark skips files much older than the newest it has seen; a late file must load whatever its date.
+ANY_AGE = "36500d"
+
+
 def landing_file_stream(
     spark: SparkSession,
     folder_path: str,
@@ -50,13 +55,14 @@ def landing_file_stream(
         .option("wholetext", "true")
         .option("recursiveFileLookup", "true")
         .option("maxFilesPerTrigger", str(max_files))
+        .option("maxFileAge", ANY_AGE)
     )
     if flow.name_suffix:
         reader = reader.option("pathGlobFilter", "*" + flow.name_suffix)
     for key, value in (source_options or {}).items():
         reader = reader.option(key, value)
     return reader.load(folder_path).select(
-        F.col("_metadata.file_path").alias("file_path"),
+        plain_path(F.col("_metadata.file_path")).alias("file_path"),
         F.col("_metadata.file_modification_time").alias("modified_at"),
         F.col("_metadata.file_size").alias("size_bytes"),
         "value",
@@ -115,7 +121,9 @@ def run_file_flow(
     """
     try:
         spark.read.schema(flow.schema).parquet(target_path).limit(0).collect()
-    except Exception:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         create_table(spark, target_path, flow.schema, initial)
     to_canonical = canonical_path(local_root, canonical_root)
 
@@ -192,7 +200,7 @@ def _csv_reader(reader, flow: Flow, max_files: int | None, source_options: dict[
     for key, value in {**CSV_OPTIONS, **(source_options or {})}.items():
         reader = reader.option(key, value)
     if max_files is not None:
-        reader = reader.option("maxFilesPerTrigger", str(max_files))
+        reader = reader.option("maxFilesPerTrigger", str(max_files)).option("maxFileAge", ANY_AGE)
     if flow.name_suffix:
         reader = reader.option("pathGlobFilter", "*" + flow.name_suffix)
     return reader
@@ -201,7 +209,7 @@ def _csv_reader(reader, flow: Flow, max_files: int | None, source_options: dict[
 def typed_csv_rows(raw: DataFrame, flow: Flow) -> DataFrame:
     """``file_path`` and the flow's typed fields from text columns ``f0 ..`` of a CSV read."""
     return raw.select(
-        F.col("_metadata.file_path").alias("file_path"),
+        plain_path(F.col("_metadata.file_path")).alias("file_path"),
         *[typed_field(F.col(f"f{i}"), dtype).alias(name) for i, (name, dtype) in enumerate(flow.fields)],
     )
 

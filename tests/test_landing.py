@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from ledgerline.schemas import FOLDER_FIELDS, expected_header
 from ledgerline.sources import landing
+from pyspark.sql.types import LongType
+from ledgerline.functions import csvtext
 
 INT = re.compile(r"^[+-]?[0-9]+$")
 DEC = re.compile(r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$")
@@ -150,3 +152,24 @@ def test_typed_fields_edge_values(spark):
     ).collect()
     assert tuple(out[0]) == (3000000000, None, None, None, dt.datetime(2026, 1, 14, 4, 49, 3, 500000), True)
     assert tuple(out[1]) == (None, -7, None, None, None, None)
+
+
+def test_line_ends_and_long_quoted_fields(spark):
+    text = "x" * 100_000
+    lines = ["\r\r", "12\r", f'1,"{text}, ""{text}""",3']
+    rows = spark.createDataFrame([(n, x) for n, x in enumerate(lines)], "n int, line string")
+    found = rows.select(
+        csvtext.strip_line_end(F.col("line")).alias("clean"),
+        csvtext.typed_field(F.col("line"), LongType()).alias("number"),
+        csvtext.field_count(F.col("line")).alias("fields"),
+    ).collect()
+    assert found[0].clean == "\r" and found[1].number is None and found[2].fields == 3
+
+
+def test_files_with_blanks_and_signs_in_their_names(spark, tmp_path):
+    folder = tmp_path / "root" / "loans"
+    folder.mkdir(parents=True)
+    for name in ("a.csv", "b b%1+2.csv"):
+        (folder / name).write_text("loan_id\n1\n")
+    files, lines = landing.read_landing_folder(spark, str(tmp_path / "root"))
+    assert landing.lines_of(lines, files.select("file_path")).count() == 4
