@@ -10,6 +10,7 @@ counts, whose number is fixed; Spark deals the pieces out to it.
 
 from __future__ import annotations
 
+import re
 import zlib
 from collections.abc import Iterator
 
@@ -28,6 +29,21 @@ BINS = 256
 ROWS_PER_SALT = 1_000_000
 
 
+_STOP_AFTER_LETTER = re.compile(r"(?<=[a-z])([.,])(?=\s|$)")
+
+
+def words_apart(text: str) -> list[str]:
+    """The text's words, with the full stop or comma after a word apart, so that few words differ.
+
+    The tokenizer drops blanks, lower-cases and ends a word before such a
+    sign, so the ids stay the same.  Texts are not lower-cased here if that
+    could make a special token or treat a letter by its place.
+    """
+    if "<|" not in text and "\u03a3" not in text:
+        text = text.lower()
+    return _STOP_AFTER_LETTER.sub(r" \1", text).replace("\n", " ").split(" ")
+
+
 def token_pieces(text: Column, tokenizer_file: str, window: int, end_id: int) -> Column:
     """The windows of a text's token ids and their checksums, for tokenizers that drop white space."""
 
@@ -41,7 +57,7 @@ def token_pieces(text: Column, tokenizer_file: str, window: int, end_id: int) ->
         for batch in batches:
             rows = []
             for texts in text_slices(x.as_py() for x in batch):
-                parts = [t.split(" ") for t in texts]
+                parts = [words_apart(t) for t in texts]
                 ids_of = memory.learn(parts).__getitem__
                 for words in parts:
                     ids = b"".join(map(ids_of, words)) + end
