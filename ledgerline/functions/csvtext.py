@@ -1,8 +1,7 @@
 """Parsing raw CSV text lines into typed fields with Spark expressions.
 
-A landing line is split on commas outside double quotes with Spark's own
-CSV tokenizer (``from_csv`` over an all-text schema, so nothing is lost to
-type coercion), then each field is typed by its position.  A field is
+A landing line is split on commas outside double quotes, then each field is
+typed by its position.  A field is
 typed only when its whole text is a valid value of the column's type;
 anything else becomes NULL, the way a permissive CSV read treats it, and
 the row is kept.
@@ -36,7 +35,7 @@ DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 TIMESTAMP_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?\z"
 BOOLEAN_VALUES = ("true", "false")
 
-# Tokenizer options: comma separated, double quotes, a doubled quote inside
+# Options of Spark's own CSV source: comma separated, double quotes, a doubled quote inside
 # a quoted field stands for one quote, surrounding spaces are kept.
 CSV_OPTIONS = {
     "sep": ",",
@@ -47,8 +46,8 @@ CSV_OPTIONS = {
     "mode": "PERMISSIVE",
 }
 
-# A quoted part; a field with doubled quotes is several of them in a row.
-_QUOTED_PART = r'"[^"]*+"'
+# Stands for a comma inside quotes while a line is split, and for itself with another letter after it.
+_MARK = "\u0001"
 _BYTE_ORDER_MARK = "\ufeff"
 
 
@@ -61,26 +60,34 @@ def strip_byte_order_mark(line: Column) -> Column:
     return F.regexp_replace(line, "^" + _BYTE_ORDER_MARK, "")
 
 
-def field_count(line: Column) -> Column:
-    """Number of comma-separated fields, commas inside quotes not counted."""
-    unquoted = F.regexp_replace(line, _QUOTED_PART, "")
-    return (F.length(unquoted) - F.length(F.regexp_replace(unquoted, ",", "")) + 1).cast("int")
+def split_fields(line: Column) -> Column:
+    """All fields of a line as an array of text, split on commas outside double quotes.
 
-
-def split_fields(line: Column, width: int) -> Column:
-    """The first ``width`` fields of a line as a struct of text ``f0 .. f{width-1}``.
-
-    Missing fields of a short line are NULL, extra fields are dropped, an
-    empty field is NULL.
+    Quotes are removed; a doubled quote inside a quoted part stands for one
+    quote, and a last quote without a partner is text.
     """
-    ddl = ", ".join(f"f{i} STRING" for i in range(width))
-    return F.from_csv(line, ddl, CSV_OPTIONS)
+    parts = F.split(line, '"', -1)
+    last = F.size(parts) - 1
+
+    def outside_or_quoted(part: Column, place: Column) -> Column:
+        text = F.replace(part, F.lit(_MARK), F.lit(_MARK + "m"))
+        quoted = F.replace(text, F.lit(","), F.lit(_MARK + "c"))
+        return (
+            F.when((place % 2 == 1) & (place == last), F.concat(F.lit('"'), text))
+            .when(place % 2 == 1, quoted)
+            .when((part == "") & (place > 0) & (place < last), F.lit('"'))
+            .otherwise(text)
+        )
+
+    marked = F.split(F.array_join(F.transform(parts, outside_or_quoted), ""), ",", -1)
+    plain = lambda x: F.replace(F.replace(x, F.lit(_MARK + "c"), F.lit(",")), F.lit(_MARK + "m"), F.lit(_MARK))
+    return F.when(line.contains('"'), F.transform(marked, plain)).otherwise(F.split(line, ",", -1))
 
 
 def typed_field(text: Column, dtype: DataType) -> Column:
-    """Convert one text field to ``dtype``; NULL when the text is not a valid value."""
+    """Convert one text field to ``dtype``; NULL when the text is empty or not a valid value."""
     if isinstance(dtype, StringType):
-        return text
+        return F.nullif(text, F.lit(""))
     if isinstance(dtype, (LongType, IntegerType)):
         return F.when(text.rlike(INTEGER_PATTERN), text.try_cast(dtype))
     if isinstance(dtype, DoubleType):

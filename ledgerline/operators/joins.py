@@ -1,6 +1,6 @@
 """Joins of a large row set with a smaller keyed set, safe against a hot key.
 
-A landing file or a house account may hold a large share of all rows, so a
+A landing file may hold a large share of all rows, so a
 plain shuffle join would send that share to one task.  ``join_small``
 first counts the small side: under ``max_rows`` it is broadcast (the count
 is the proof of its size) and the large side is never shuffled; above it
@@ -58,50 +58,3 @@ def join_small(
     if rows <= max_rows:
         return large.join(F.broadcast(small), key, how)
     return salted_join(large, small, key, how, salt_columns, buckets)
-
-
-# A key with more rows than this on the large side is joined apart, by broadcast.
-HOT_KEY_ROWS = 1_000_000
-
-
-def split_hot_keys_join(
-    large: DataFrame,
-    per_key: DataFrame,
-    key: str,
-    how: str,
-    hot_rows: int = HOT_KEY_ROWS,
-    key_counts: DataFrame | None = None,
-) -> DataFrame:
-    """Join ``large`` with ``per_key`` (at most one row per key), splitting off hot keys.
-
-    Keys with more than ``hot_rows`` rows in ``large`` are at most
-    ``rows(large) / hot_rows`` many, so their ``per_key`` rows are few: that
-    part is a broadcast join and the hot rows are never shuffled.  The
-    remaining rows take an ordinary shuffle join in which no key exceeds
-    ``hot_rows`` rows.  Rows with a NULL key never match and are handled
-    apart as the join type requires.  ``key_counts`` (``key, _n``) may be
-    given when the row counts per key are already known.  Supports inner,
-    left, left_semi and left_anti joins.
-
-    Whether any key is hot is checked first (one small job over the key
-    counts): without hot keys the result is the plain join, so the common
-    case carries no extra branches.
-    """
-    counts = key_counts
-    if counts is None:
-        counts = large.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
-    hot_keys = counts.filter((F.col("_n") > hot_rows) & F.col(key).isNotNull()).select(key)
-    if hot_keys.isEmpty():
-        return large.join(per_key, key, how)
-    hot = F.broadcast(hot_keys)
-    keyed = large.filter(F.col(key).isNotNull())
-    hot_part = keyed.join(hot, key, "left_semi").join(F.broadcast(per_key.join(hot, key, "left_semi")), key, how)
-    cold_part = keyed.join(hot, key, "left_anti").join(per_key, key, how)
-    out = hot_part.unionByName(cold_part)
-    if how in ("left", "left_anti"):
-        unmatched = large.filter(F.col(key).isNull())
-        if how == "left":
-            extra = [F.lit(None).cast(f.dataType).alias(f.name) for f in per_key.schema.fields if f.name != key]
-            unmatched = unmatched.select("*", *extra)
-        out = out.unionByName(unmatched.select(*out.columns))
-    return out

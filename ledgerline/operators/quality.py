@@ -6,28 +6,29 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions import classify as C
-from .joins import MAX_BROADCAST_ROWS, join_small, split_hot_keys_join
 from ..schemas import LINEAGE_COLUMNS
+from ..session import new_run_folder
+
+
+def _stored(ids: DataFrame, label: str) -> DataFrame:
+    """A set of ids computed once; Spark then knows its size in bytes and picks the join by it."""
+    path = new_run_folder(ids.sparkSession, label)
+    ids.write.parquet(path)
+    return ids.sparkSession.read.parquet(path)
 
 
 def repeated_ids(table: DataFrame, key: str, entity: str) -> DataFrame:
     """Ids held by two or more rows, with their row and distinct-version counts.
 
-    Only the id column is shuffled to find repeated ids.  The repeated-id
-    set is counted: within the broadcast bound it is broadcast, so full rows
-    are never shuffled just to be dropped; beyond it the semi join splits
-    hot ids off.  Full rows are then grouped only for repeated ids, to count
+    Only the id column is shuffled to find repeated ids.  Full rows are then
+    grouped only for repeated ids, to count
     distinct versions (every column but the lineage, NULLs equal).
     """
     keyed = table.filter(F.col(key).isNotNull())
     counts = keyed.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
-    repeated = counts.filter("_n >= 2").select(key)
+    repeated = _stored(counts.filter("_n >= 2").select(key), f"repeated-{entity}-ids")
     version_cols = [c for c in table.columns if c not in LINEAGE_COLUMNS]
-    if repeated.count() <= MAX_BROADCAST_ROWS:
-        candidates = keyed.join(F.broadcast(repeated), key, "left_semi")
-    else:
-        candidates = split_hot_keys_join(keyed, repeated, key, "left_semi", key_counts=counts)
-    versions = candidates.groupBy(*version_cols).agg(F.count(F.lit(1)).alias("n"))
+    versions = keyed.join(repeated, key, "left_semi").groupBy(*version_cols).agg(F.count(F.lit(1)).alias("n"))
     per_id = versions.groupBy(key).agg(
         F.sum("n").alias("row_count"), F.count(F.lit(1)).alias("version_count")
     )
@@ -83,7 +84,7 @@ def orphan_products(loans: DataFrame, deposits: DataFrame, customers: DataFrame)
             .alias("reason"),
         )
     )
-    with_id = join_small(products, failing, "customer_id", "inner", ["product", "product_id"])
+    with_id = products.join(_stored(failing, "failing-customers"), "customer_id")
     without_id = products.filter(F.col("customer_id").isNull()).withColumn("reason", F.lit("no_customer"))
     return with_id.select("product", "product_id", "customer_id", "reason").unionByName(without_id)
 

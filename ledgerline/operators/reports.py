@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 
 from ..functions import classify as C
 from ..functions import money as M
-from .joins import HOT_KEY_ROWS, split_hot_keys_join
 
 LOAN_SEGMENT_KEYS = ["loan_type", "loan_status", "risk_category", "loan_category"]
 MONTHLY_KEYS = ["sanction_year_month", "loan_type"]
@@ -198,19 +197,16 @@ def portfolio_share(loans: DataFrame) -> DataFrame:
     return totals.withColumn("portfolio_share_pct", portfolio_share_pct())
 
 
-def customer_360(
-    customers_silver: DataFrame,
-    loans_silver: DataFrame,
-    deposits_silver: DataFrame,
-    hot_rows: int = HOT_KEY_ROWS,
-) -> DataFrame:
+def customer_360(customers_silver: DataFrame, loans_silver: DataFrame, deposits_silver: DataFrame) -> DataFrame:
     """Each valid customer row with totals of its loans and deposits.
 
     Products are aggregated per customer before any join, so a loan is never
     repeated once per deposit and a house account with a large share of the
     products is a single row; the two aggregates (one row per customer each)
-    are combined first, then attached to the customer rows with hot-key
-    splitting, in case one customer row is copied many times.
+    are combined first, then attached to the customer rows.  Should one
+    customer row be copied many times, adaptive execution splits its
+    partition.  The function neither reads a schema nor runs a job, so a
+    declared pipeline can register it.
     """
     loan_totals = loans_silver.groupBy("customer_id").agg(
         F.count("loan_id").alias("loan_count"),
@@ -224,7 +220,7 @@ def customer_360(
         F.sum("interest_earned").alias("total_interest"),
     )
     totals = loan_totals.join(deposit_totals, "customer_id", "full")
-    joined = split_hot_keys_join(customers_silver, totals, "customer_id", "left", hot_rows)
+    joined = customers_silver.join(totals, "customer_id", "left")
     zero_counts = {
         c: F.coalesce(F.col(c), F.lit(0)).cast("bigint") for c in ("loan_count", "default_count", "deposit_count")
     }
@@ -232,17 +228,7 @@ def customer_360(
         c: F.coalesce(F.col(c), F.lit(0.0))
         for c in ("total_sanctioned", "active_portfolio_value", "total_principal", "total_interest")
     }
-    out = joined.withColumns({**zero_counts, **zero_amounts})
-    return out.select(
-        *customers_silver.columns,
-        "loan_count",
-        "total_sanctioned",
-        "active_portfolio_value",
-        "default_count",
-        "deposit_count",
-        "total_principal",
-        "total_interest",
-    )
+    return joined.withColumns({**zero_counts, **zero_amounts})
 
 
 def loan_report_reconciliation(summary: DataFrame, trends: DataFrame) -> DataFrame:

@@ -4,7 +4,10 @@ Each job takes ``(spark, tables_dir)`` and returns a DataFrame.  Jobs that
 store something (loads, stored reports, quarantine and current-state
 tables, exports) write below the session's storage folder
 (``ledgerline.storage``, else ``spark.checkpoint.dir``), in a new folder
-per run, and return what they stored read back.
+per run, and return what they stored read back.  Stored tables get their
+names in the database ``ledgerline.database`` of the current catalog, where
+the next run replaces or updates them; without that setting every run has a
+database of its own.
 
 The run date of every date-dependent job is the ``ledgerline.as_of``
 setting, else ``SNAPSHOT_RUN_DATE``: the day after the raw-table snapshot
@@ -21,7 +24,7 @@ from pyspark.sql import functions as F
 
 from ..operators import current_state, pricing, quality, reports, silver, sketches
 from ..schemas import CUSTOMER_FIELDS, DEPOSIT_FIELDS, LOAN_FIELDS, LOAN_SCHEMA
-from ..session import AS_OF_CONF, new_run_folder
+from ..session import AS_OF_CONF, DATABASE_CONF, new_run_folder
 from ..sources import landing, synthetic
 from ..streaming import ingest
 from . import catalog
@@ -42,6 +45,13 @@ def run_date(spark: SparkSession) -> str:
     return spark.conf.get(AS_OF_CONF, None) or SNAPSHOT_RUN_DATE
 
 
+def _database(spark: SparkSession, run: str) -> str:
+    """The database for the tables of this run, created if missing."""
+    database = spark.conf.get(DATABASE_CONF, None) or "ledgerline_" + run.rsplit("-", 1)[-1]
+    catalog.ensure_database(spark, database)
+    return database
+
+
 def _customers(spark, d):
     return read(spark, d, "bank_customers")
 
@@ -131,9 +141,7 @@ def sanction_month(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def customer_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rejected customer rows, written to a quarantine table and read back."""
-    path = new_run_folder(spark, "customer_quarantine")
-    silver.customer_quarantine(_customers(spark, tables_dir)).write.parquet(path)
-    return spark.read.parquet(path)
+    return _stored_report(spark, "customer_quarantine", silver.customer_quarantine(_customers(spark, tables_dir)))
 
 
 # Pricing.
@@ -200,9 +208,7 @@ def deposit_pricing_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
 def _stored_report(spark: SparkSession, name: str, report: DataFrame) -> DataFrame:
     """Store ``report`` under ``name`` (replacing any earlier version whole) and read it back."""
     run = new_run_folder(spark, name)
-    database = "ledgerline_" + run.rsplit("-", 1)[-1]
-    catalog.ensure_database(spark, database)
-    return catalog.replace_report(report, name, database, run)
+    return catalog.replace_report(report, name, _database(spark, run), run)
 
 
 def loan_segment_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -334,24 +340,22 @@ def orphan_products(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _upsert_current_state(spark: SparkSession, label: str, rows: DataFrame, merge) -> DataFrame:
     run = new_run_folder(spark, label)
-    database = "ledgerline_" + run.rsplit("-", 1)[-1]
-    catalog.ensure_database(spark, database)
-    return catalog.upsert_current_state(rows, merge, label, database, run)
+    return catalog.upsert_current_state(rows, merge, label, _database(spark, run), run)
 
 
 def customer_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Upsert every raw customer row into a new current-state table and read it back."""
+    """Upsert every raw customer row into the current-state table and read it back."""
     rows = _customers(spark, tables_dir)
     return _upsert_current_state(spark, "customers_current", rows, current_state.customer_merge)
 
 
 def loan_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Upsert every raw loan row into a new current-state table and read it back."""
+    """Upsert every raw loan row into the current-state table and read it back."""
     return _upsert_current_state(spark, "loans_current", _loans(spark, tables_dir), current_state.loan_merge)
 
 
 def deposit_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Upsert every raw deposit row into a new current-state table and read it back."""
+    """Upsert every raw deposit row into the current-state table and read it back."""
     rows = _deposits(spark, tables_dir)
     return _upsert_current_state(spark, "deposits_current", rows, current_state.deposit_merge)
 
@@ -375,9 +379,7 @@ def loan_upsert_from_landing(spark: SparkSession, tables_dir: str) -> DataFrame:
     parsed = landing.parse_lines(waiting_lines, LOAN_FIELDS, keep=("modified_at",))
     landed = parsed.withColumnRenamed("file_path", "source_file")
     state = current_state.upsert_loans(_loans(spark, tables_dir), landed)
-    database = "ledgerline_" + run.rsplit("-", 1)[-1]
-    catalog.ensure_database(spark, database)
-    stored = catalog.replace_report(state, "loans_current", database, run)
+    stored = catalog.replace_report(state, "loans_current", _database(spark, run), run)
     log.record_files(ingest.LOANS_FLOW, waiting, dt.datetime.now(dt.timezone.utc))
     return stored
 
@@ -442,10 +444,9 @@ def _load(spark: SparkSession, tables_dir: str, flow: ingest.Flow, base: str | N
     run = new_run_folder(spark, flow.name)
     log = ingest.CommitLog(spark, f"{run}/commit_log").create(read(spark, tables_dir, "ingested_files"))
     target = f"{run}/{flow.target}"
-    ingest.create_table(spark, target, flow.schema)
     for _ in range(runs):
         ingest.run_load(spark, files, lines, log, flow, target)
-    return ingest.read_table(spark, flow.schema, [target] + ([_table_path(tables_dir, base)] if base else []))
+    return log.rows(flow, *([_table_path(tables_dir, base)] if base else []))
 
 
 def ingest_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -483,12 +484,8 @@ def medallion_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
         ingest.LOANS_FLOW.name: "loans",
         ingest.DEPOSITS_FLOW.name: "deposits",
     }
-    paths = {}
-    for flow in ingest.FLOWS:
-        paths[flow.name] = f"{run}/{flow.target}"
-        ingest.create_table(spark, paths[flow.name], flow.schema)
     targets = refresh_plan.RefreshTargets(
-        bronze_paths=paths,
+        bronze_paths={flow.name: f"{run}/{flow.target}" for flow in ingest.FLOWS},
         commit_log=f"{run}/commit_log",
         report_location=f"{run}/reports",
         database="ledgerline_" + run.rsplit("-", 1)[-1],
@@ -504,7 +501,7 @@ def medallion_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def table_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The deposits table read by name from a catalog database over ``tables_dir``."""
-    database = "ledgerline_" + new_run_folder(spark, "scan").rsplit("-", 1)[-1]
+    database = _database(spark, new_run_folder(spark, "scan"))
     catalog.register_parquet_tables(spark, tables_dir, ["deposits"], database)
     return catalog.table_scan(spark, "deposits", database)
 
@@ -516,11 +513,7 @@ def temporary_view(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def materialized_view(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The deposit ladder stored under its name and read back after a refresh."""
-    run = new_run_folder(spark, "materialized_view")
-    database = "ledgerline_" + run.rsplit("-", 1)[-1]
-    catalog.ensure_database(spark, database)
-    report = reports.deposit_portfolio_summary(_deposits_silver(spark, tables_dir))
-    return catalog.replace_report(report, "deposit_portfolio_summary", database, run)
+    return deposit_portfolio_summary(spark, tables_dir)
 
 
 def csv_export(spark: SparkSession, tables_dir: str) -> DataFrame:

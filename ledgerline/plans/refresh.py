@@ -3,8 +3,8 @@
 Order matters: all three loads drain before any report is built, the
 silver layer stays a set of lazy views, and each report replaces its
 stored version whole (see ``catalog.replace_report``), with one run date
-for every report of the run.  A second run with no new file appends
-nothing and rebuilds the same report contents.
+for every report of the run.  A run that finds no file committed since the
+last refresh, and has the same run date, changes no table.
 """
 
 from __future__ import annotations
@@ -12,13 +12,14 @@ from __future__ import annotations
 import uuid
 from dataclasses import dataclass, field
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.classify import DateLike
 from ..operators import reports, silver
 from ..streaming.file_stream import run_file_flow
-from ..streaming.ingest import FLOWS, CommitLog, Flow, read_table, run_load
+from ..streaming.ingest import FLOWS, CommitLog, Flow, run_load
 from .catalog import ensure_database, replace_report
 
 @dataclass
@@ -35,8 +36,8 @@ class RefreshTargets:
     base_paths: dict[str, list[str]] = field(default_factory=dict)
 
     def bronze(self, spark: SparkSession, flow: Flow) -> DataFrame:
-        """The whole raw table of ``flow``: appended rows plus any base locations."""
-        return read_table(spark, flow.schema, [self.bronze_paths[flow.name], *self.base_paths.get(flow.name, [])])
+        """The whole raw table of ``flow``: loaded rows plus any base locations."""
+        return CommitLog(spark, self.commit_log).rows(flow, *self.base_paths.get(flow.name, []))
 
 
 def build_reports(
@@ -66,6 +67,28 @@ def build_reports(
     }
 
 
+def refresh_reports(spark: SparkSession, targets: RefreshTargets, as_of: DateLike) -> dict[str, int]:
+    """Rebuild every report unless nothing changed since the last time; returns row counts per dataset.
+
+    The commit log only grows, so its length says whether a file came since.
+    A refresh is noted after its last report, so a failed one is done again.
+    """
+    notes = f"{targets.report_location.rstrip('/')}/_refreshes"
+    state = f"{CommitLog(spark, targets.commit_log).read().count()} files, as of {as_of}"
+    try:
+        last = spark.read.parquet(notes).orderBy(F.desc("finished_at")).first()
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        last = None
+    if last and last["state"] == state:
+        return dict(last["row_counts"])
+    counts = rebuild_reports(spark, targets, as_of)
+    note = spark.createDataFrame([(state, counts)], "state string, row_counts map<string,bigint>")
+    note.withColumn("finished_at", F.current_timestamp()).write.mode("append").parquet(notes)
+    return counts
+
+
 def rebuild_reports(spark: SparkSession, targets: RefreshTargets, as_of: DateLike) -> dict[str, int]:
     """Replace every report from the raw tables; returns row counts per written dataset."""
     bronze = {flow.target: targets.bronze(spark, flow) for flow in targets.flows}
@@ -91,11 +114,11 @@ def medallion_refresh(
     targets: RefreshTargets,
     as_of: DateLike,
 ) -> dict[str, int]:
-    """Run the table-driven loads, then replace every report."""
+    """Run the table-driven loads, then replace every report if anything changed."""
     log = CommitLog(spark, targets.commit_log)
     for flow in targets.flows:
         run_load(spark, landing_files, landing_lines, log, flow, targets.bronze_paths[flow.name])
-    return rebuild_reports(spark, targets, as_of)
+    return refresh_reports(spark, targets, as_of)
 
 
 def refresh_from_landing_folder(
@@ -125,4 +148,4 @@ def refresh_from_landing_folder(
             local_root=landing_root if canonical_root else None,
             canonical_root=canonical_root,
         )
-    return rebuild_reports(spark, targets, as_of)
+    return refresh_reports(spark, targets, as_of)

@@ -19,6 +19,7 @@ RECOMMENDED_CONF = {
 
 STORAGE_CONF = "ledgerline.storage"
 AS_OF_CONF = "ledgerline.as_of"
+DATABASE_CONF = "ledgerline.database"
 
 
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8, **conf: str) -> SparkSession:

@@ -90,14 +90,14 @@ def data_lines(lines: DataFrame) -> DataFrame:
     return lines.filter((F.col("line_number") > 1) & (clean != "")).withColumn("line", clean)
 
 
-def tokenize(lines: DataFrame, width: int, keep: list[str]) -> DataFrame:
-    """``keep`` columns plus ``_f``, the first ``width`` fields of each line.
+def tokenize(lines: DataFrame, keep: list[str]) -> DataFrame:
+    """``keep`` columns plus ``_f``, the fields of each line.
 
-    The tokenizer output passes through a one-row ``inline``: filters that
-    a later step pushes down stop at that Generate node, so the tokenizer
-    runs once per line instead of once per predicate that reads a field.
+    The fields pass through a one-row ``inline``: filters that
+    a later step pushes down stop at that Generate node, so a line is split
+    once instead of once per predicate that reads a field.
     """
-    fields = F.struct(T.split_fields(F.col("line"), width).alias("_f"))
+    fields = F.struct(T.split_fields(F.col("line")).alias("_f"))
     return lines.select(*keep, F.inline(F.array(fields)))
 
 
@@ -108,13 +108,13 @@ def parse_lines(lines: DataFrame, fields: list[tuple[str, DataType]], keep: tupl
     and one column per field.  Bad or missing values are NULL; every data
     line gives exactly one row.
     """
-    tokens = tokenize(data_lines(lines), len(fields), ["file_path", "line_number", *keep])
+    tokens = tokenize(data_lines(lines), ["file_path", "line_number", *keep])
     return tokens.select(
         "file_path",
         "line_number",
         *keep,
         *[
-            T.typed_field(F.col("_f").getField(f"f{i}"), dtype).alias(name)
+            T.typed_field(F.get("_f", F.lit(i)), dtype).alias(name)
             for i, (name, dtype) in enumerate(fields)
         ],
     )
@@ -161,19 +161,16 @@ def header_check(files: DataFrame, lines: DataFrame) -> DataFrame:
 def malformed_lines(files: DataFrame, lines: DataFrame) -> DataFrame:
     """Data lines with the wrong number of fields or a value unreadable as its column's type.
 
-    One pass over the lines: each line is tokenized once to the widest
-    schema, and the folder picks which positions and types are checked.
+    One pass over the lines: each line is split once, and the folder picks which positions and types are checked.
     """
-    width = max(len(fields) for fields in FOLDER_FIELDS.values())
     with_folder = lines_of(data_lines(lines), files.select("file_path", "folder"), "inner")
-    counted = with_folder.withColumn("field_count", T.field_count(F.col("line")))
-    tokens = tokenize(counted, width, ["file_path", "line_number", "folder", "field_count"])
+    tokens = tokenize(with_folder, ["file_path", "line_number", "folder"]).withColumn("field_count", F.size("_f"))
     expected_width = F.lit(None).cast("int")
     any_bad = F.lit(None).cast("boolean")
     for folder, fields in FOLDER_FIELDS.items():
         bad = F.lit(False)
         for i, (_, dtype) in enumerate(fields):
-            bad = bad | F.coalesce(T.bad_value(F.col("_f").getField(f"f{i}"), dtype), F.lit(False))
+            bad = bad | F.coalesce(T.bad_value(F.get("_f", F.lit(i)), dtype), F.lit(False))
         is_folder = F.col("folder") == folder
         expected_width = F.when(is_folder, F.lit(len(fields))).otherwise(expected_width)
         any_bad = F.when(is_folder, bad).otherwise(any_bad)

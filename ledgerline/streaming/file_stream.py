@@ -11,26 +11,26 @@ loads in ``ingest``.  Each micro-batch, in ``foreachBatch``:
    an earlier deployment, or a batch replayed after a failure);
 2. splits the files into numbered lines and parses them with the same
    expressions as every other load;
-3. appends the rows, stamped with the file path and the batch's clock
-   time, to the raw table;
-4. records the batch's files in the commit log.
+3. writes the rows, stamped with the file path and the batch's clock
+   time, to a folder of their own;
+4. records the folder and the batch's files together in the commit log.
 
-A batch replayed after a stop between steps 3 and 4 finds its rows by
-``source_file`` and only records the files.
+Only recorded folders belong to the raw table, so a batch replayed after a
+stop before step 4 is written anew and counts once.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 from urllib.parse import urlparse
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.csvtext import CSV_OPTIONS, typed_field
 from ..sources.landing import parse_lines, plain_path
-from .ingest import MAX_FILES_PER_BATCH, CommitLog, Flow, create_table, output_files, with_lineage
+from .ingest import MAX_FILES_PER_BATCH, CommitLog, Flow, output_files, with_lineage
 
 
 # Spark skips files much older than the newest it has seen; a late file must load whatever its date.
@@ -106,25 +106,18 @@ def run_file_flow(
     max_files: int = MAX_FILES_PER_BATCH,
     local_root: str | None = None,
     canonical_root: str | None = None,
-    initial: DataFrame | None = None,
     processing_time: str | None = None,
     source_options: dict[str, str] | None = None,
 ):
-    """Drain the folder's new files into the raw table at ``target_path``, then stop.
+    """Drain the folder's new files into folders below ``target_path``, then stop.
 
-    The table is created (seeded with ``initial``) if it does not exist.
+    ``log.rows(flow)`` reads the raw table that they make up.
     Paths below ``local_root`` are recorded as the same paths below
     ``canonical_root``, for folders reached through a mount point.  With
     ``processing_time`` (for example ``"5 minutes"``) the stream instead
     keeps running, checking the folder at that interval, and the running
     query is returned.
     """
-    try:
-        spark.read.schema(flow.schema).parquet(target_path).limit(0).collect()
-    except AnalysisException as error:
-        if error.getCondition() != "PATH_NOT_FOUND":
-            raise
-        create_table(spark, target_path, flow.schema, initial)
     to_canonical = canonical_path(local_root, canonical_root)
 
     def process(batch: DataFrame, batch_id: int) -> None:
@@ -133,22 +126,13 @@ def run_file_flow(
         try:
             committed = log.read().filter(F.col("flow") == flow.name).select("file_path")
             fresh = files.join(committed, "file_path", "left_anti")
-            taken = fresh.select("file_path", "size_bytes").collect()
-            paths = [r.file_path for r in taken]
-            if not paths:
+            taken = fresh.select("size_bytes").collect()
+            if not taken:
                 return
-            target = spark.read.schema(flow.schema).parquet(target_path)
-            done = {
-                r.source_file
-                for r in target.filter(F.col("source_file").isin(paths)).select("source_file").distinct().collect()
-            }
-            todo = [p for p in paths if p not in done]
-            if todo:
-                lines = file_lines(fresh.filter(F.col("file_path").isin(todo)))
-                rows = with_lineage(parse_lines(lines, flow.fields), flow, clock)
-                files_out = output_files(sum(r.size_bytes for r in taken))
-                rows.coalesce(files_out).write.mode("append").parquet(target_path)
-            log.record_files(flow, fresh, clock)
+            rows = with_lineage(parse_lines(file_lines(fresh), flow.fields), flow, clock)
+            rows_path = f"{target_path.rstrip('/')}/batch-{uuid.uuid4().hex}"
+            rows.coalesce(output_files(sum(r.size_bytes for r in taken))).write.parquet(rows_path)
+            log.record_files(flow, fresh, clock, rows_path)
         finally:
             files.unpersist()
 

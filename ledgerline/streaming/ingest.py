@@ -2,13 +2,12 @@
 
 Each load (a *flow*) owns a folder of landing files and a commit log of
 the files it has taken.  A run lists the files the log does not hold,
-takes them oldest first in micro-batches of at most ``max_files``, and
-for each batch parses the lines, stamps lineage (the file's path and the
-batch's clock time), appends the rows to the raw table and then records
-the batch's files in the log.  A restarted run starts from the log, so a
-file is never taken twice or skipped; a batch whose rows were appended
-but whose files were not yet recorded is recognised by its
-``source_file`` values and only recorded, not appended again.
+takes them oldest first in micro-batches of at most ``max_files``.  The rows
+of a batch, stamped with lineage (the file's path and the load's clock time),
+go to a folder of their own, and one write to the log then records the folder
+together with the batch's files.  The raw table is what the recorded folders
+hold, so a batch counts whole or not at all: rows of a load that stopped
+halfway are never read, and the next run takes their files again.
 
 Nothing is deduplicated, validated or normalised: loads keep every line.
 """
@@ -21,7 +20,8 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType, TimestampType
+from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
+from pyspark.sql.window import Window
 
 from ..operators.ranking import consecutive_positions
 from ..schemas import FOLDER_FIELDS, LINEAGE, names, struct
@@ -30,7 +30,7 @@ from ..sources.landing import lines_of, parse_lines
 # Files admitted to one micro-batch.
 MAX_FILES_PER_BATCH = 50
 # Landing bytes per written raw-table file: a batch is written as
-# ceil(bytes / this) files, so small batches do not leave many tiny files.
+# ceil(bytes / this) files at most, so small batches do not leave many tiny files.
 TARGET_FILE_BYTES = 128 * 1024 * 1024
 
 
@@ -69,6 +69,8 @@ COMMIT_LOG_SCHEMA = StructType(
         StructField("committed_at", TimestampType(), False),
     ]
 )
+# The folder with the rows of the file's batch; NULL if they are kept elsewhere or there are none.
+ROWS_PATH = StructField("rows_path", StringType())
 
 
 def eligible_files(files: DataFrame, flow: Flow) -> DataFrame:
@@ -110,13 +112,14 @@ def plan_batches(waiting: DataFrame, path: str, max_files: int = MAX_FILES_PER_B
     )
 
 
-def with_lineage(parsed: DataFrame, flow: Flow, clock=None) -> DataFrame:
-    """The flow's columns in table order plus the source file and load time."""
+def with_lineage(parsed: DataFrame, flow: Flow, clock=None, keep: tuple[str, ...] = ()) -> DataFrame:
+    """The flow's columns in table order plus the source file, load time and any ``keep`` columns."""
     stamp = F.current_timestamp() if clock is None else F.lit(clock).cast("timestamp")
     return parsed.select(
         *names(flow.fields),
         F.col("file_path").alias("source_file"),
         stamp.alias("ingestion_timestamp"),
+        *keep,
     )
 
 
@@ -127,7 +130,7 @@ def pending_rows(files: DataFrame, lines: DataFrame, committed: DataFrame, flow:
 
 
 class CommitLog:
-    """Append-only record of the files each flow has committed, stored at ``path``."""
+    """Append-only record, stored at ``path``, of the files each flow has committed and where their rows are."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
@@ -139,15 +142,26 @@ class CommitLog:
         return self
 
     def read(self) -> DataFrame:
-        return self.spark.read.schema(COMMIT_LOG_SCHEMA).parquet(self.path)
+        return self.spark.read.schema(StructType([*COMMIT_LOG_SCHEMA, ROWS_PATH])).parquet(self.path)
 
-    def record_files(self, flow: Flow, files: DataFrame, clock: dt.datetime) -> None:
-        """Record the ``file_path`` values of ``files``, straight from Spark."""
+    def record_files(self, flow: Flow, files: DataFrame, clock: dt.datetime, rows_path: str | None = None) -> None:
+        """Record the ``file_path`` values of ``files``, straight from Spark, in one file: all or none."""
         rows = files.select(
-            F.lit(flow.name).alias("flow"), "file_path", F.lit(clock).cast("timestamp").alias("committed_at")
+            F.lit(flow.name).alias("flow"),
+            "file_path",
+            F.lit(clock).cast("timestamp").alias("committed_at"),
+            F.lit(rows_path).cast("string").alias("rows_path"),
         )
         rows.coalesce(1).write.mode("append").parquet(self.path)
 
+    def rows(self, flow: Flow, *others: str) -> DataFrame:
+        """The flow's raw table: the rows of all recorded batches, and those at ``others`` (an earlier snapshot)."""
+        recorded = self.read().filter((F.col("flow") == flow.name) & F.col("rows_path").isNotNull())
+        folders = [r.rows_path for r in recorded.select("rows_path").distinct().collect()]  # one a batch
+        if not folders and not others:
+            return self.spark.createDataFrame([], flow.schema)
+        return self.spark.read.schema(flow.schema).parquet(*sorted(folders), *others)
+
 
 @dataclass
 class LoadReport:
@@ -156,17 +170,6 @@ class LoadReport:
     files: int = 0
 
 
-def read_table(spark: SparkSession, schema: StructType, paths: list[str]) -> DataFrame:
-    """A raw table stored in several locations (for example a snapshot plus what loads appended)."""
-    return spark.read.schema(schema).parquet(*paths)
-
-
-def create_table(spark: SparkSession, path: str, schema: StructType, initial: DataFrame | None = None) -> None:
-    """Create an append-only Parquet table at ``path``, optionally seeded with rows."""
-    rows = initial if initial is not None else spark.createDataFrame([], schema)
-    rows.select(*schema.fieldNames()).write.mode("append").parquet(path)
-
-
 def run_load(
     spark: SparkSession,
     files: DataFrame,
@@ -177,50 +180,38 @@ def run_load(
     max_files: int = MAX_FILES_PER_BATCH,
     max_batches: int | None = None,
 ) -> LoadReport:
-    """Drain the flow's waiting files into the table at ``target_path``, then stop.
+    """Drain the flow's waiting files into folders below ``target_path``, then stop.
 
-    The waiting files are planned into batches once; their lines are parsed
-    in one pass and staged next to the table, partitioned by batch, so each
-    micro-batch reads only its own partition rather than the whole line
-    table.  ``max_batches`` stops early after that many batches, as a
-    stopped stream would; the next run plans again from the commit log.
+    The waiting files are planned into batches once.  Their lines are parsed
+    and written in one pass, each batch to its own folder, in files of about
+    ``TARGET_FILE_BYTES``; then the batches are recorded, oldest first.
+    ``max_batches`` stops after that many batches; the next run plans again
+    from the commit log.  ``log.rows(flow)`` reads the table.
     """
     report = LoadReport(flow.name)
-    staging = f"{target_path.rstrip('/')}_staging/{uuid.uuid4().hex}"
-    plan = plan_batches(waiting_files(files, log.read(), flow), f"{staging}/positions", max_files)
+    folder = f"{target_path.rstrip('/')}/load-{uuid.uuid4().hex}"
+    plan = plan_batches(waiting_files(files, log.read(), flow), f"{folder}/positions", max_files)
+    if max_batches is not None:
+        plan = plan.filter(F.col("batch_index") < max_batches)
+    size = F.coalesce(F.sum("size_bytes").over(Window.partitionBy("batch_index")), F.lit(0))
+    parts = F.greatest(F.lit(1), F.ceil(size / TARGET_FILE_BYTES)).cast("int")
     # Stored once, so each later use reads the plan instead of deriving the positions again.
-    plan.select("file_path", "size_bytes", "batch_index").write.parquet(f"{staging}/plan")
-    plan = spark.read.parquet(f"{staging}/plan")
-    planned_files = plan.count()
-    if planned_files == 0:
+    plan.select("file_path", "batch_index", parts.alias("parts")).write.parquet(f"{folder}/plan")
+    plan = spark.read.parquet(f"{folder}/plan")
+    report.files = plan.count()
+    if report.files == 0:
         return report
-    last = (planned_files - 1) // max_files
-    batch_files = plan.select("file_path", "batch_index")
-    parsed = parse_lines(lines_of(lines, batch_files, "inner", planned_files), flow.fields, keep=("batch_index",))
-    parsed.write.partitionBy("batch_index").parquet(f"{staging}/rows")
-    staged_fields = [("file_path", StringType()), ("line_number", IntegerType())]
-    staged_fields += flow.fields + [("batch_index", LongType())]
-    staged = spark.read.schema(struct(staged_fields)).parquet(f"{staging}/rows")
-    for index in range(last + 1):
-        if max_batches is not None and report.batches >= max_batches:
-            break
-        # One batch's paths and sizes: at most max_files rows reach Spark's driver.
-        in_batch = plan.filter(F.col("batch_index") == index)
-        batch = in_batch.collect()
-        paths = [r.file_path for r in batch]
-        landing_bytes = sum(r.size_bytes or 0 for r in batch)
-        clock = dt.datetime.now(dt.timezone.utc)
-        target = spark.read.schema(flow.schema).parquet(target_path)
-        already = {
-            r.source_file
-            for r in target.filter(F.col("source_file").isin(paths)).select("source_file").distinct().collect()
-        }
-        todo = [p for p in paths if p not in already]
-        if todo:
-            batch_rows = staged.filter((F.col("batch_index") == index) & F.col("file_path").isin(todo))
-            rows = with_lineage(batch_rows, flow, clock).coalesce(output_files(landing_bytes))
-            rows.write.mode("append").parquet(target_path)
-        log.record_files(flow, in_batch, clock)
-        report.batches += 1
-        report.files += len(paths)
+    clock = dt.datetime.now(dt.timezone.utc)
+    taken = lines_of(lines, plan, "inner", report.files)
+    parsed = parse_lines(taken, flow.fields, keep=("batch_index", "parts"))
+    # A batch goes to as many tasks as it gives files, not to a file in every task.
+    part = F.pmod(F.xxhash64("file_path", "line_number"), F.col("parts"))
+    rows = with_lineage(parsed.repartition("batch_index", part), flow, clock, keep=("batch_index",))
+    rows.write.partitionBy("batch_index").parquet(f"{folder}/rows")
+    written = spark.read.schema(StructType([*flow.schema, StructField("batch_index", LongType())])).parquet(f"{folder}/rows")
+    with_rows = {r.batch_index for r in written.select("batch_index").distinct().collect()}
+    report.batches = -(-report.files // max_files)
+    for index in range(report.batches):
+        rows_path = f"{folder}/rows/batch_index={index}" if index in with_rows else None
+        log.record_files(flow, plan.filter(F.col("batch_index") == index), clock, rows_path)
     return report

@@ -66,7 +66,7 @@ class RecordingPipelines:
         return self._register("materialized_view", lambda fn: name or fn.__name__)
 
 
-def test_declared_datasets_build_the_reports(spark, data_root, tmp_path):
+def test_declared_datasets_build_the_reports(spark, data_root, tmp_path, monkeypatch):
     dp = RecordingPipelines()
     names = define_pipeline(dp, spark, str(tmp_path / "landing"), as_of="2026-06-01")
     assert names[:6] == ["customers_bronze", "customers_incr_flow", "loans_bronze", "loans_incr_flow",
@@ -84,6 +84,19 @@ def test_declared_datasets_build_the_reports(spark, data_root, tmp_path):
     assert multiset_diff([tuple(r) for r in declared.collect()], [tuple(r) for r in direct.collect()]) == []
     assert dp.datasets["customer_360"][1]().count() == dp.datasets["customers_silver"][1]().count()
 
+    # While datasets register, a pipeline allows neither schemas nor actions.
+    def forbidden(*_):
+        raise AssertionError("not allowed while a pipeline registers its datasets")
+
+    with monkeypatch.context() as patch:
+        for name in ("columns", "schema", "dtypes"):
+            patch.setattr(type(declared), name, property(forbidden))
+        for name in ("isEmpty", "count", "collect", "first"):
+            patch.setattr(type(declared), name, forbidden)
+        for kind, define in dp.datasets.values():
+            if kind in ("temporary_view", "materialized_view"):
+                define()
+
 
 def test_splittable_stream_matches_whole_file_parsing(spark, tmp_path):
     from ledgerline.streaming.file_stream import read_landing_rows

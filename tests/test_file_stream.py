@@ -41,10 +41,9 @@ def test_stream_drains_skips_recorded_and_reruns_as_noop(spark):
     )
     log = ingest.CommitLog(spark, f"{run}/log").create(recorded)
     target, checkpoint = f"{run}/customers_bronze", f"{run}/checkpoints/customers_incr_flow"
-    seed = spark.createDataFrame([], ingest.CUSTOMERS_FLOW.schema)
-    kwargs = dict(max_files=2, local_root=local_root, canonical_root="lake://landing", initial=seed)
+    kwargs = dict(max_files=2, local_root=local_root, canonical_root="lake://landing")
     run_file_flow(spark, os.path.join(local_root, "customers"), ingest.CUSTOMERS_FLOW, target, checkpoint, log, **kwargs)
-    table = spark.read.parquet(target)
+    table = log.rows(ingest.CUSTOMERS_FLOW)
     assert table.count() == 8
     sources = {r.source_file for r in table.select("source_file").distinct().collect()}
     assert sources == {f"lake://landing/customers/2026/c{i}.csv" for i in range(4)}
@@ -52,11 +51,11 @@ def test_stream_drains_skips_recorded_and_reruns_as_noop(spark):
     assert table.filter(F.col("ingestion_timestamp").isNull()).count() == 0
 
     run_file_flow(spark, os.path.join(local_root, "customers"), ingest.CUSTOMERS_FLOW, target, checkpoint, log, **kwargs)
-    assert spark.read.parquet(target).count() == 8
+    assert log.rows(ingest.CUSTOMERS_FLOW).count() == 8
 
     write_file(folder, "late.csv", [header, customer_line(500)], 60)
     run_file_flow(spark, os.path.join(local_root, "customers"), ingest.CUSTOMERS_FLOW, target, checkpoint, log, **kwargs)
-    table = spark.read.parquet(target)
+    table = log.rows(ingest.CUSTOMERS_FLOW)
     assert table.count() == 9
     assert log.read().filter("flow = 'customers_incr_flow'").count() == 6
 
@@ -79,7 +78,7 @@ def test_stream_rows_equal_parsed_lines(spark, tmp_path):
     log = ingest.CommitLog(spark, f"{run}/log").create()
     target = f"{run}/loans_bronze"
     run_file_flow(spark, str(folder), ingest.LOANS_FLOW, target, f"{run}/ckpt", log)
-    streamed = spark.read.parquet(target).drop("source_file", "ingestion_timestamp")
+    streamed = log.rows(ingest.LOANS_FLOW).drop("source_file", "ingestion_timestamp")
     files, read_lines = landing.read_landing_folder(spark, str(root))
     parsed = landing.parse_folder(files, read_lines, "loans").drop("file_path", "line_number")
     assert streamed.count() == 3
@@ -96,7 +95,7 @@ def test_stream_admits_at_most_max_files_per_batch(spark):
     log = ingest.CommitLog(spark, f"{run}/log").create()
     target = f"{run}/loans_bronze"
     run_file_flow(spark, folder, ingest.LOANS_FLOW, target, f"{run}/ckpt", log)
-    table = spark.read.parquet(target)
+    table = log.rows(ingest.LOANS_FLOW)
     assert table.count() == 120
     per_batch = sorted(r["count"] for r in table.groupBy("ingestion_timestamp").count().collect())
     assert per_batch == [20, 50, 50]
@@ -117,7 +116,7 @@ def test_generated_sample_files_run_through_the_refresh(spark):
     counts = refresh_from_landing_folder(spark, f"{run}/landing", targets, "2026-06-01", f"{run}/checkpoints")
     assert (counts["customers_bronze"], counts["loans_bronze"], counts["deposits_bronze"]) == (300, 500, 700)
     generated = synthetic.generate_loans(spark, 500, 42, now, 300)
-    loaded = spark.read.parquet(paths["loans_incr_flow"]).drop("source_file", "ingestion_timestamp")
+    loaded = targets.bronze(spark, ingest.LOANS_FLOW).drop("source_file", "ingestion_timestamp")
     assert loaded.exceptAll(generated).count() == 0 and generated.exceptAll(loaded).count() == 0
     share = spark.table(f"{targets.database}.loan_portfolio_summary").agg(F.sum("portfolio_share_pct")).first()[0]
     assert abs(share - 100.0) < 1e-9
@@ -141,7 +140,7 @@ def test_continuous_trigger_picks_up_files_as_they_land(spark):
         query.processAllAvailable()
     finally:
         query.stop()
-    assert spark.read.parquet(target).count() == 3
+    assert log.rows(ingest.LOANS_FLOW).count() == 3
 
 
 def test_edited_seen_file_is_not_loaded_again(spark):
@@ -155,7 +154,7 @@ def test_edited_seen_file_is_not_loaded_again(spark):
     run_file_flow(spark, folder, ingest.DEPOSITS_FLOW, target, checkpoint, log)
     write_file(folder, "d.csv", [header, "1,1,fd,1000.0", "2,1,rd,5.0"], 30)
     run_file_flow(spark, folder, ingest.DEPOSITS_FLOW, target, checkpoint, log)
-    assert spark.read.parquet(target).count() == 1
+    assert log.rows(ingest.DEPOSITS_FLOW).count() == 1
     fresh_checkpoint = f"{run}/ckpt-new"
     run_file_flow(spark, folder, ingest.DEPOSITS_FLOW, target, fresh_checkpoint, log)
-    assert spark.read.parquet(target).count() == 1
+    assert log.rows(ingest.DEPOSITS_FLOW).count() == 1

@@ -49,11 +49,10 @@ def test_reports_from_the_shared_rollup_equal_direct_reports(spark, data_root, s
         assert multiset_diff([tuple(r) for r in rolled.collect()], [tuple(r) for r in direct.collect()]) == []
 
 
-def test_customer_360_hot_key_path_matches_plain_totals(spark):
-    from compare import multiset_diff
+def test_customer_360_totals_of_a_repeated_customer(spark):
     from ledgerline.operators import reports, silver
 
-    # Made-up customers: customer 1's row is copied 40 times, so it is hot at a threshold of 10.
+    # Made-up customers: customer 1's row is copied 40 times.
     customers = spark.createDataFrame(
         [(1, "verified", "a@b")] * 40 + [(2, "pending", "c@d"), (3, "rejected", None), (4, "VERIFIED", "x@y")],
         "customer_id long, kyc_status string, email string",
@@ -67,7 +66,6 @@ def test_customer_360_hot_key_path_matches_plain_totals(spark):
         "deposit_id long, customer_id long, principal_amount double, interest_earned double",
     )
     valid = silver.customers_silver(customers)
-    split = reports.customer_360(valid, loans, deposits, hot_rows=10)
-    plain = reports.customer_360(valid, loans, deposits, hot_rows=10**9)
-    assert split.count() == 42
-    assert multiset_diff([tuple(r) for r in split.collect()], [tuple(r) for r in plain.collect()]) == []
+    rows = reports.customer_360(valid, loans, deposits).collect()
+    totals = [(r.customer_id, r.loan_count, r.total_sanctioned, r.default_count, r.deposit_count, r.total_principal) for r in rows]
+    assert sorted(totals) == [(1, 15, 1725.0, 5, 15, 15000.0)] * 40 + [(2, 15, 1710.0, 5, 0, 0.0), (3, 0, 0.0, 0, 5, 5000.0)]

@@ -29,18 +29,3 @@ def test_consecutive_positions_match_a_sort(spark):
     got = consecutive_positions(df.repartition(5), ["g", "k"], new_run_folder(spark, "positions"))
     rows = sorted(((r.g, r.k), r.position) for r in got.collect())
     assert [p for _, p in rows] == list(range(5000))
-
-
-@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
-def test_hot_key_split_equals_plain_join(spark, how):
-    from ledgerline.operators.joins import split_hot_keys_join
-
-    # Key 1 holds most rows (hot at a threshold of 50); NULL keys and unmatched keys included.
-    large = spark.createDataFrame(
-        [(i, 1 if i % 5 else (i % 11) + 2, f"r{i}") for i in range(500)] + [(900, None, "n"), (901, None, "m")],
-        "row_id long, customer_id long, payload string",
-    )
-    per_key = spark.createDataFrame([(1, 10.0), (3, 30.0), (4, None), (77, 7.0)], "customer_id long, total double")
-    plain = large.join(per_key, "customer_id", how)
-    got = split_hot_keys_join(large, per_key, "customer_id", how, hot_rows=50).select(*plain.columns)
-    assert got.exceptAll(plain).count() == 0 and plain.exceptAll(got).count() == 0

@@ -161,11 +161,28 @@ def test_line_ends_and_long_quoted_fields(spark):
     found = rows.select(
         csvtext.strip_line_end(F.col("line")).alias("clean"),
         csvtext.typed_field(F.col("line"), LongType()).alias("number"),
-        csvtext.field_count(F.col("line")).alias("fields"),
+        F.size(csvtext.split_fields(F.col("line"))).alias("fields"),
     ).collect()
     assert found[0].clean == "\r" and found[1].number is None and found[2].fields == 3
 
 
+def test_fields_split_outside_quotes(spark):
+    # Made-up lines for the test.
+    expected = {
+        "": [""],
+        "a,,b": ["a", "", "b"],
+        '"a, b",c': ["a, b", "c"],
+        '1,a "b, c" d,3': ["1", "a b, c d", "3"],
+        '"say ""a, b"", twice",""': ['say "a, b", twice', ""],
+        '5" pipe,2': ['5" pipe', "2"],
+        '"\u0001c,\u0001",\u0001m': ["\u0001c,\u0001", "\u0001m"],
+        '"' + 'x""' * 20_000 + '",1': ['x"' * 20_000, "1"],
+    }
+    rows = spark.createDataFrame([(line,) for line in expected], "line string")
+    found = {r.line: r.fields for r in rows.select("line", csvtext.split_fields(F.col("line")).alias("fields")).collect()}
+    assert found == expected
+
+
 def test_files_with_blanks_and_signs_in_their_names(spark, tmp_path):
     folder = tmp_path / "root" / "loans"
     folder.mkdir(parents=True)

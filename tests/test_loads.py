@@ -52,14 +52,13 @@ def test_restart_neither_repeats_nor_loses(spark):
     run = new_run_folder(spark, "restart")
     log = new_log(spark, run)
     target = f"{run}/loans_bronze"
-    ingest.create_table(spark, target, ingest.LOANS_FLOW.schema)
     first = ingest.run_load(spark, files, lines, log, ingest.LOANS_FLOW, target, max_batches=1)
     assert (first.batches, first.files) == (1, 50)
     rest = ingest.run_load(spark, files, lines, log, ingest.LOANS_FLOW, target)
     assert (rest.batches, rest.files) == (2, 70)
     again = ingest.run_load(spark, files, lines, log, ingest.LOANS_FLOW, target)
     assert again.files == 0
-    table = spark.read.parquet(target)
+    table = log.rows(ingest.LOANS_FLOW)
     assert table.count() == 240
     assert table.select("source_file").distinct().count() == 120
     stamps = table.groupBy("source_file").agg(F.countDistinct("ingestion_timestamp").alias("n"))
@@ -67,20 +66,32 @@ def test_restart_neither_repeats_nor_loses(spark):
     assert log.read().count() == 120
 
 
-def test_replayed_batch_is_recorded_not_appended(spark):
+def test_half_written_batches_count_once(spark):
     files, lines = make_landing(spark, 3)
     run = new_run_folder(spark, "replay")
     log = new_log(spark, run)
     target = f"{run}/loans_bronze"
-    ingest.create_table(spark, target, ingest.LOANS_FLOW.schema)
-    # Simulate a stop after the rows were appended but before the files were recorded.
+    # As after a stop while the rows were written: some are there, and no file is recorded.
     pending = ingest.pending_rows(files, lines, log.read(), ingest.LOANS_FLOW)
-    pending.write.mode("append").parquet(target)
+    pending.limit(2).write.parquet(f"{target}/load-stopped/rows/batch_index=0")
+    assert log.rows(ingest.LOANS_FLOW).count() == 0
     ingest.run_load(spark, files, lines, log, ingest.LOANS_FLOW, target)
-    assert spark.read.parquet(target).count() == 6
+    assert sorted(r.loan_id for r in log.rows(ingest.LOANS_FLOW).collect()) == [0, 1, 100, 101, 200, 201]
     assert log.read().count() == 3
 
 
+def test_small_batches_are_single_files_and_empty_ones_are_recorded(spark):
+    files, lines = make_landing(spark, 8)
+    lines = lines.filter("line_number = 1 OR file_path NOT LIKE '%f0000.csv'").repartition(20)
+    run = new_run_folder(spark, "small-batches")
+    log = new_log(spark, run)
+    report = ingest.run_load(spark, files, lines, log, ingest.LOANS_FLOW, f"{run}/loans_bronze", max_files=1)
+    assert (report.batches, report.files) == (8, 8)
+    table = log.rows(ingest.LOANS_FLOW)
+    assert table.count() == 14 and len(table.inputFiles()) == 7
+    assert log.read().count() == 8
+
+
 def test_recorded_files_are_skipped(spark):
     files, lines = make_landing(spark, 4)
     run = new_run_folder(spark, "recorded")
@@ -91,9 +102,8 @@ def test_recorded_files_are_skipped(spark):
     )
     log = new_log(spark, run, done)
     target = f"{run}/loans_bronze"
-    ingest.create_table(spark, target, ingest.LOANS_FLOW.schema)
     ingest.run_load(spark, files, lines, log, ingest.LOANS_FLOW, target)
-    loaded = {r.source_file for r in spark.read.parquet(target).select("source_file").distinct().collect()}
+    loaded = {r.source_file for r in log.rows(ingest.LOANS_FLOW).select("source_file").distinct().collect()}
     assert loaded == {"lake://landing/loans/f0000.csv", "lake://landing/loans/f0002.csv", "lake://landing/loans/f0003.csv"}
 
 
@@ -155,14 +165,15 @@ def test_refresh_rerun_changes_nothing(spark, data_root):
     run = new_run_folder(spark, "rerun")
     paths = {f.name: f"{run}/{f.target}" for f in ingest.FLOWS}
     seeds = {"customers_incr_flow": "bank_customers", "loans_incr_flow": "loans", "deposit_incr_flow": "deposits"}
-    for flow in ingest.FLOWS:
-        ingest.create_table(spark, paths[flow.name], flow.schema, spark.read.parquet(f"{tables}/{seeds[flow.name]}.parquet"))
-    targets = RefreshTargets(paths, f"{run}/log", f"{run}/reports", "rerun_" + uuid.uuid4().hex[:8])
+    snapshots = {name: [f"{tables}/{table}.parquet"] for name, table in seeds.items()}
+    targets = RefreshTargets(paths, f"{run}/log", f"{run}/reports", "rerun_" + uuid.uuid4().hex[:8], base_paths=snapshots)
     ingest.CommitLog(spark, targets.commit_log).create(spark.read.parquet(f"{tables}/ingested_files.parquet"))
     first = medallion_refresh(spark, files, lines, targets, "2026-06-01")
     report_before = spark.table(f"{targets.database}.loan_portfolio_summary").collect()
+    tables_before = {r.tableName for r in spark.sql(f"SHOW TABLES IN {targets.database}").collect()}
     second = medallion_refresh(spark, files, lines, targets, "2026-06-01")
     assert first == second
+    assert {r.tableName for r in spark.sql(f"SHOW TABLES IN {targets.database}").collect()} == tables_before
     report_after = spark.table(f"{targets.database}.loan_portfolio_summary").collect()
     assert multiset_diff([tuple(r) for r in report_before], [tuple(r) for r in report_after]) == []
 

@@ -133,17 +133,13 @@ keys = st.one_of(st.none(), st.integers(min_value=1, max_value=8), st.just(1))
     st.sampled_from(["inner", "left", "left_semi", "left_anti"]),
 )
 def test_skew_safe_joins_equal_plain_joins(spark, large_keys, small_keys, how):
-    from ledgerline.operators.joins import join_small, split_hot_keys_join
+    from ledgerline.operators.joins import join_small
 
     large = spark.createDataFrame([(i, k) for i, k in enumerate(large_keys)], "row_id long, k long")
     small = spark.createDataFrame([(k, float(k)) for k in small_keys], "k long, v double")
     plain = large.join(small, "k", how)
-    for got in (
-        join_small(large, small, "k", how, ["row_id"], max_rows=-1, buckets=4),
-        split_hot_keys_join(large, small, "k", how, hot_rows=3),
-    ):
-        got = got.select(*plain.columns)
-        assert got.exceptAll(plain).count() == 0 and plain.exceptAll(got).count() == 0
+    got = join_small(large, small, "k", how, ["row_id"], max_rows=-1, buckets=4).select(*plain.columns)
+    assert got.exceptAll(plain).count() == 0 and plain.exceptAll(got).count() == 0
 
 
 texts_for_csv = st.one_of(

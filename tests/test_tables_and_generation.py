@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from ledgerline.operators import current_state, quality, sketches
 from ledgerline.plans import catalog, jobs
 from ledgerline.schemas import LOAN_SCHEMA
-from ledgerline.session import new_run_folder
+from ledgerline.session import DATABASE_CONF, new_run_folder
 from ledgerline.sources import synthetic
 
 NOW = dt.datetime(2026, 6, 1, tzinfo=dt.timezone.utc)
@@ -174,3 +174,20 @@ def test_current_state_upsert_rerun_and_steps(spark, data_root):
     once = current_state.customer_merge(customers)
     assert rerun.exceptAll(once).count() == 0 and once.exceptAll(rerun).count() == 0
     assert sorted(map(tuple, before), key=repr) == sorted(map(tuple, rerun.collect()), key=repr)
+
+
+def test_named_database_keeps_one_table_per_job(spark, data_root):
+    tables, database = f"{data_root}/odd", "lasting_" + uuid.uuid4().hex[:8]
+    stored = {
+        "deposit_portfolio_summary": jobs.deposit_portfolio_summary,
+        "customer_quarantine": jobs.customer_quarantine,
+        "loans_current": jobs.loan_merge,
+    }
+    spark.conf.set(DATABASE_CONF, database)
+    try:
+        for name, job in stored.items():
+            first = sorted(map(tuple, job(spark, tables).collect()), key=repr)
+            job(spark, tables)
+            assert sorted(map(tuple, spark.table(f"{database}.{name}").collect()), key=repr) == first and first
+    finally:
+        spark.conf.unset(DATABASE_CONF)
