@@ -1,32 +1,25 @@
 """Current-state tables: one row per id, the most recently loaded version wins.
 
-The winner of each id is ``max(struct(ordering..., row...))``: an ordinary
-aggregate with a partial step before the shuffle, so repeated versions of
-an id collapse map-side and only one row per id and task is shuffled
-(Spark runs it sort-based, as struct buffers are not hashable in place,
-and its sorts spill).  A window ranking would shuffle every version
-instead.  NULLs order first in
-a struct, so a NULL tie-breaker counts as the oldest.  Because ``max`` is
-idempotent and associative, merging the same rows again, or in several
-steps in load order, gives the same table.
+The versions of an id are ranked by the order given, then by all other
+columns, so that reruns agree.  Spark keeps only the first version of each id
+in every task before it shuffles them, so an id with very many versions does
+not burden one task.  NULLs rank last.  Merging the same rows again, or in
+several steps in load order, gives the same table.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 
 def latest_version(rows: DataFrame, key: str, order: list[Column | str]) -> DataFrame:
     """One row per non-NULL ``key``: the row that is greatest by ``order``, then by its values."""
-    cols = rows.columns
-    order_cols = [F.col(c) if isinstance(c, str) else c for c in order]
-    ranked = F.struct(
-        *[c.alias(f"_o{i}") for i, c in enumerate(order_cols)],
-        F.struct(*cols).alias("_row"),
-    )
-    winners = rows.filter(F.col(key).isNotNull()).groupBy(key).agg(F.max(ranked).alias("_w"))
-    return winners.select(*[F.col("_w._row").getField(c).alias(c) for c in cols])
+    first_by = [F.col(c) if isinstance(c, str) else c for c in order] + [F.col(c) for c in rows.columns]
+    newest_first = Window.partitionBy(key).orderBy(*(c.desc() for c in first_by))
+    ranked = rows.filter(F.col(key).isNotNull()).withColumn("_rank", F.row_number().over(newest_first))
+    return ranked.filter("_rank = 1").drop("_rank")
 
 
 def customer_merge(customers: DataFrame) -> DataFrame:
