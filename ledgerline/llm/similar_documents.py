@@ -279,6 +279,7 @@ def similar_documents(docs: DataFrame, shingle_words: int = 5, percent: int = 80
         new = verified(pairs, f"pairs-{turn}")
         links = new if links is None else links.union(new)
         found = components(links)
+        links = found.select(F.col("node").alias("a"), F.col("component").alias("b"))  # joins the same nodes in one step
 
     of_class = classes.join(found, "node", "left").select("digest", F.coalesce("component", "node").alias("component"))
     placed = outlines.select("id", "n", F.when(F.col("id").isNotNull() & (F.col("n") > 0), F.col("digest")).alias("digest"))
