@@ -1,11 +1,12 @@
 """Documents that contain passages of a benchmark, also with single words replaced.
 
-Seeds are hashes of some of the words in a window of ten; fixed masks say which
-words are left out.  Any one replaced word is left out by at least one mask.
-Benchmark items have a seed at every word, documents at every third, so that a
-common run of twelve words always holds a window that both have hashed.  Around each
-common seed the two texts are compared word by word.  All of it is DataFrame
-functions.
+Seeds are hashes of five words in one of three patterns, at every word of both
+texts.  Take a run of words that scores 1 for each match and -2 for each replaced
+word, and that has no common seed.  Then five matches never stand together, a
+replaced word after four is followed by another, and one after three by at most one
+match.  So no stretch of the run gains anything before its last few words, and the
+run scores less than five: every better one has a seed.  Around each common
+seed the two texts are compared word by word.  All of it is DataFrame functions.
 """
 
 from __future__ import annotations
@@ -15,10 +16,9 @@ from pyspark.sql import functions as F
 
 from ledgerline.llm.stored import broadcast_if_small, stored
 
-SPAN = 10
-#: The places of a window that each seed hashes.
-MASKS = ((0, 1, 2, 5, 6, 8), (0, 1, 3, 4, 5, 9), (1, 2, 3, 4, 6, 7), (4, 5, 6, 7, 8, 9))
-STEP = 3
+#: The words that each seed hashes, counted from its start.
+MASKS = ((0, 1, 2, 3, 4), (0, 1, 2, 3, 5), (0, 1, 2, 4, 5))
+SHORTEST = 5
 
 
 def words(text: Column) -> Column:
@@ -26,17 +26,18 @@ def words(text: Column) -> Column:
     return F.array_remove(F.split(F.lower(F.coalesce(text, F.lit(""))), r"[^\p{L}\p{N}]+"), "")
 
 
-def seeds(words_: Column, step: int) -> Column:
-    """The hashes of all masks at every ``step``-th word, one window after the other."""
-    starts = F.when(F.size(words_) >= SPAN, F.sequence(F.lit(0), F.size(words_) - SPAN, F.lit(step))).otherwise(F.array().cast("array<int>"))
-    at = lambda start: F.array(*(F.xxhash64(F.lit(n), *(F.get(words_, start + k) for k in mask)) for n, mask in enumerate(MASKS)))
-    return F.flatten(F.transform(starts, at))
+def seeds(words_: Column) -> Column:
+    """The hashes of all masks at every word, one start after the other; null where a mask goes past the end."""
+    size = F.size(words_)
+    starts = F.when(size >= SHORTEST, F.sequence(F.lit(0), size - SHORTEST)).otherwise(F.array().cast("array<int>"))
+    seed = lambda n, mask, start: F.when(start + mask[-1] < size, F.xxhash64(F.lit(n), *(F.get(words_, start + k) for k in mask)))
+    return F.flatten(F.transform(starts, lambda start: F.array(*(seed(n, mask, start) for n, mask in enumerate(MASKS)))))
 
 
-def _placed(rows: DataFrame, id_col: str, text_col: str, step: int) -> DataFrame:
-    """id, first word of the window, and seed."""
-    found = rows.select(F.col(id_col).alias("id"), words(F.col(text_col)).alias("words")).select("id", F.posexplode(seeds(F.col("words"), step)))
-    return found.select("id", (F.floor(F.col("pos") / len(MASKS)) * step).cast("int").alias("start"), F.col("col").alias("seed"))
+def _placed(rows: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    """id, first word, and seed."""
+    found = rows.select(F.col(id_col).alias("id"), words(F.col(text_col)).alias("words")).select("id", F.posexplode(seeds(F.col("words"))))
+    return found.select("id", F.floor(F.col("pos") / len(MASKS)).cast("int").alias("start"), F.col("col").alias("seed")).filter("seed IS NOT NULL")
 
 
 def common_run(matches: Column, penalty: int) -> Column:
@@ -56,14 +57,14 @@ def benchmark_overlaps(
     """(doc_id, item_id, overlap) for every document and benchmark item with a common passage.
 
     ``overlap`` is the number of equal words in the best common run minus
-    ``penalty`` for each replaced one, and at least ``least``.  Null texts,
-    rows without an id and benchmark items of fewer than ten words match
-    nothing; repeated rows count once.
+    ``penalty`` for each replaced one, and at least ``least``.  None is missed
+    with a ``least`` of five or more and a ``penalty`` of two or more.  Null texts
+    and rows without an id match nothing; repeated rows count once.
     """
     items = benchmark.filter(F.col(item_col).isNotNull())
-    tests = stored(_placed(items, item_col, text_col, 1), "benchmark-seeds")
+    tests = stored(_placed(items, item_col, text_col), "benchmark-seeds")
     hashes = stored(tests.select("seed").distinct(), "benchmark-hashes")
-    hits = _placed(docs.filter(F.col(id_col).isNotNull()), id_col, text_col, STEP).join(broadcast_if_small(hashes), "seed")
+    hits = _placed(docs.filter(F.col(id_col).isNotNull()), id_col, text_col).join(broadcast_if_small(hashes), "seed")
     hits = stored(hits, "benchmark-hits")
 
     # A common passage has the same shift at all its seeds.

@@ -142,6 +142,26 @@ def test_benchmark_passages_with_a_replaced_word(spark):
     assert decontamination.without_leaks(documents(spark, texts), benchmark).count() == 4
 
 
+def test_benchmark_passages_at_any_place_and_much_edited(spark):
+    rng = random.Random(8)
+    item = [f"item{k}" for k in range(40)]
+    texts, expected = [], set()
+    for at in range(3):  # only the first or last eight words, at either end of a text or inside it
+        for part in (item[:8], item[-8:]):
+            for before, after in ((30 + at, 0), (0, 30), (30 + at, 30)):
+                expected.add((len(texts), 8))
+                texts.append(f"{prose(rng, before)} {' '.join(part)} {prose(rng, after)}")
+    for runs, overlap in (((4, 1) * 4 + (4,), 8), ((4, 2, 5, 2, 5, 2, 4), 12), ((3, 3, 3, 3, 4), 8)):
+        changed, at = list(item), 0
+        for run in runs:
+            at += run + 1
+            changed[at - 1] = "other"
+        expected.add((len(texts), overlap))
+        texts.append(f"{prose(rng, 20)} {' '.join(changed[: at - 1])} {prose(rng, 20)}")
+    found = decontamination.benchmark_overlaps(documents(spark, texts), spark.createDataFrame([(7, " ".join(item))], "item_id long, text string"))
+    assert {(r.doc_id, r.overlap) for r in found.collect()} == expected
+
+
 def test_arc_versions_become_warc_and_back(spark, tmp_path):
     def record(number, payload, second):
         block = f"HTTP/1.1 200 OK\r\nX-Number: {number}\r\nContent-Length: {len(payload)}\r\n\r\n".encode() + payload
