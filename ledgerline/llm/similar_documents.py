@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
 from ledgerline.llm.components import components
-from ledgerline.llm.stored import broadcast_if_small, stored
+from ledgerline.llm.stored import ROW, broadcast_if_small, numbered, stored
 
 SKETCH_WORDS = 8  # of 64 bits
 TEXT_CHUNK = 4_000_000
@@ -288,15 +288,14 @@ def similar_documents(docs: DataFrame, shingle_words: int = 5, percent: int = 80
 
 
 def without_similar(docs: DataFrame, shingle_words: int = 5, percent: int = 80, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``docs`` with one document of each linked group, the one with the smallest id.
+    """``docs`` with one row of each linked group, the one with the smallest id.
 
-    Of rows that repeat an id one stays; rows without an id all stay.
+    Rows are told apart by their place in the table, so rows that share an id,
+    or have none, are dropped only if their own text is a copy.
     """
-    groups = stored(similar_documents(docs, shingle_words, percent, id_col, text_col), "similar-groups")
-    linked = stored(groups.filter(F.col(id_col) != F.col("component_id")).select(id_col).distinct(), "similar-dropped")
-    repeated = stored(groups.groupBy(id_col).count().filter(F.col("count") > 1).select(id_col).dropna(), "repeated-ids")
-    kept = docs.join(broadcast_if_small(linked), id_col, "left_anti").select(docs.columns)
-    once = kept.join(broadcast_if_small(repeated), id_col, "left_anti").select(docs.columns)
-    if repeated.isEmpty():
-        return once
-    return once.union(kept.join(broadcast_if_small(repeated), id_col, "left_semi").select(docs.columns).dropDuplicates([id_col]))
+    rows = numbered(docs, "rows-to-compare")
+    groups = stored(similar_documents(rows, shingle_words, percent, ROW, text_col).select(ROW, "component_id"), "similar-groups")
+    placed = groups.join(rows.select(ROW, F.col(id_col).alias("id")), ROW)
+    first = placed.groupBy("component_id").agg(F.min(F.struct(F.col("id").isNull(), "id", ROW)).alias("first")).select(f"first.{ROW}")
+    dropped = stored(groups.select(ROW).join(first, ROW, "left_anti"), "similar-dropped")
+    return rows.join(broadcast_if_small(dropped), ROW, "left_anti").select(docs.columns)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from ledgerline.session import new_run_folder
 
 BROADCAST_ROWS = 400_000  # of a few numbers each
+ROW = "_row"
 
 
 def stored(rows: DataFrame, label: str) -> DataFrame:
@@ -17,6 +18,11 @@ def stored(rows: DataFrame, label: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
+def numbered(rows: DataFrame, label: str) -> DataFrame:
+    """The same rows, stored with a number of their own in the column ``ROW``, whatever ids they have."""
+    return stored(rows.withColumn(ROW, F.monotonically_increasing_id()), label)
+
+
 def broadcast_if_small(table: DataFrame, most_rows: int = BROADCAST_ROWS) -> DataFrame:
     """A stored table of narrow rows, marked for broadcast if it has few; a larger one is joined by shuffle."""
     return F.broadcast(table) if table.count() <= most_rows else table

@@ -53,6 +53,14 @@ def test_similar_documents_match_all_pairs(spark, monkeypatch, few):
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in found} == {n: (len(sets[n]), group[n]) for n in range(len(texts))}
 
 
+def test_different_rows_with_one_id_stay(spark):
+    rng = random.Random(9)
+    a, b, c = (prose(rng, 60) for _ in range(3))
+    docs = spark.createDataFrame([(1, a), (1, b), (1, c), (2, a), (0, b), (3, None), (3, None)], "doc_id long, text string")
+    kept = similar_documents.without_similar(docs).collect()
+    assert sorted((r.doc_id, r.text or "") for r in kept) == sorted([(1, a), (1, c), (0, b), (3, ""), (3, "")])
+
+
 def test_components_of_a_long_chain(spark):
     links = spark.range(1, 70).select(F.col("id").alias("a"), (F.col("id") - 1).alias("b"))
     assert {(r.node, r.component) for r in components(links).collect()} == {(n, 0) for n in range(70)}
