@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerline.llm.stored import broadcast_if_small, stored
+from ledgerline.llm.stored import ROW, broadcast_if_small, numbered, stored
 
 #: The words that each seed hashes, counted from its start.
 MASKS = ((0, 1, 2, 3, 4), (0, 1, 2, 3, 5), (0, 1, 2, 4, 5))
@@ -89,7 +89,8 @@ def benchmark_overlaps(
     return scored.groupBy(F.col("id").alias(id_col), F.col("item").alias(item_col)).agg(F.max("overlap").alias("overlap"))
 
 
-def without_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id") -> DataFrame:
-    """``docs`` without those that share a passage with the benchmark."""
-    leaks = stored(benchmark_overlaps(docs, benchmark, id_col=id_col).select(id_col).distinct(), "leaks")
-    return docs.join(broadcast_if_small(leaks), id_col, "left_anti").select(docs.columns)
+def without_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
+    """``docs`` without the rows that share a passage with the benchmark; other rows with the same id, or none, stay."""
+    rows = numbered(docs, "rows-to-decontaminate")
+    leaks = stored(benchmark_overlaps(rows, benchmark, id_col=ROW).select(ROW).distinct(), "leaks")
+    return rows.join(broadcast_if_small(leaks), ROW, "left_anti").select(docs.columns)

@@ -59,6 +59,17 @@ def test_different_rows_with_one_id_stay(spark):
     docs = spark.createDataFrame([(1, a), (1, b), (1, c), (2, a), (0, b), (3, None), (3, None)], "doc_id long, text string")
     kept = similar_documents.without_similar(docs).collect()
     assert sorted((r.doc_id, r.text or "") for r in kept) == sorted([(1, a), (1, c), (0, b), (3, ""), (3, "")])
+    assert decontamination.without_leaks(docs, spark.createDataFrame([(7, c)], "item_id long, text string")).count() == 6
+
+
+def test_rows_without_an_id_are_compared(spark):
+    rng = random.Random(10)
+    a, b, leaked = (prose(rng, 60) for _ in range(3))
+    docs = spark.createDataFrame([(None, a), (None, a), (None, b), (4, b), (None, leaked)], "doc_id long, text string")
+    kept = similar_documents.without_similar(docs)
+    assert {(r.doc_id, r.text) for r in kept.collect()} == {(None, a), (4, b), (None, leaked)} and kept.count() == 3
+    left = decontamination.without_leaks(docs, spark.createDataFrame([(7, leaked)], "item_id long, text string"))
+    assert left.count() == 4 and left.filter(F.col("text") == leaked).isEmpty()
 
 
 def test_components_of_a_long_chain(spark):
