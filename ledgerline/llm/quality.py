@@ -27,17 +27,28 @@ KEPT_FROM = 0.4
 
 _LOWER, _UPPER, _DIGIT = re.compile(r"[^\W\d_A-ZÀ-ÖØ-Þ]+"), re.compile(r"[A-ZÀ-ÖØ-Þ]+"), re.compile(r"\d+")
 
+#: Long runs without a blank are taken in parts that a shape of six signs describes whole.
+LONGEST_WORD = 100
+_PART = re.compile(r"(?:[^\W\d_A-ZÀ-ÖØ-Þ]{1,16}|[A-ZÀ-ÖØ-Þ]{1,16}|\d{1,16}|.){1,6}")
+
 #: Parts of the words that rules look at: signs inside or after a word, all capitals, no letter or digit, end of a sentence.
 TRAITS = ("signs", "capitals", "wordless", "ends")
 
 
+def words_of(text: str) -> list[str]:
+    """The text's words; of a run of over ``LONGEST_WORD`` characters, as in texts without blanks, every part is one."""
+    words = text.split()
+    if max(map(len, words), default=0) <= LONGEST_WORD:
+        return words
+    return [part for word in words for part in (_PART.findall(word) if len(word) > LONGEST_WORD else [word])]
+
+
 def word_traits(word: str) -> tuple[int, int]:
     """A hashed shape of the word (runs of letters and digits shortened to one), and its traits as bits."""
-    word = word[:100]
     shape = _DIGIT.sub("9", _UPPER.sub("A", _LOWER.sub("a", word)))
     letters = sum(c.isalpha() for c in word)
     signs = bool(re.search(r"[^\w\s.,;:'’()\-]{2}", word))
-    traits = signs | (letters > 1 and word.isupper()) << 1 | (not any(c.isalnum() for c in word)) << 2 | (word[-1] in ".!?") << 3
+    traits = signs | (letters > 1 and word.isupper()) << 1 | (not any(c.isalnum() for c in word)) << 2 | (word[-1] in ".!?。！？") << 3
     return crc32(shape[:6].encode("utf-8", "replace")) % SHAPES, int(traits)
 
 
@@ -46,7 +57,7 @@ _words: dict[str, int] = {}
 
 def measures(text: str) -> tuple[np.ndarray, np.ndarray]:
     """Shares of the text's word shapes, and what the rules look at: words, share of each trait, repeats, variety."""
-    words = text.split()
+    words = words_of(text)
     if not words:
         return np.zeros(SHAPES), np.zeros(7)
     if len(_words) > REMEMBERED_WORDS:

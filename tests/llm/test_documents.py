@@ -220,6 +220,13 @@ def test_language_and_quality_on_texts_not_learned_from(spark, data_root):
     assert judged.filter("keep = (quality = 1)").count() >= 0.97 * judged.count()
 
 
+def test_quality_looks_at_whole_texts_without_blanks():
+    clean, junk = "文字很好。" * 400, "文字很好。" * 40 + "#%&$" * 450  # made-up text and junk
+    assert quality.measures(clean)[1][1] == 0 and quality.measures(junk)[1][1] > 0.5
+    assert abs(quality.measures(clean)[0] - quality.measures(junk)[0]).sum() > 1
+    assert "".join(quality.words_of(junk)) == junk and quality.measures(clean)[1][0] > 60
+
+
 def test_toxicity_ranks_made_up_insults_first(spark):
     rng = random.Random(6)
     insults = ["blockheadish", "nincompoopery", "dunderheaded", "clodpated"]
