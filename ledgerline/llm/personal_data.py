@@ -2,8 +2,8 @@
 
 Four kinds have exact rules: e-mail and IP addresses, payment cards and phone
 numbers.  For secrets, national numbers and names no rule is right alone.
-There, three labellers vote on every candidate: one on its form, one on listed
-words, one on what stands right before it.  Expectation-maximisation over the
+There, three labellers vote on every candidate: one on its form (for names, a list
+of first names), one on words nearby, one on what stands right before it.  Expectation-maximisation over the
 counts of vote patterns estimates how reliable each labeller is; the
 probabilities it gives train a linear classifier, which decides about each
 candidate.
@@ -39,10 +39,15 @@ Nathalie Nicolas Patricia Patrick Paul Peter Philippe Pierre Richard Robert Sabi
 Susan Thomas Ursula William Wolfgang
 """.split()
 
+TITLES = r"mr|mrs|ms|dr|prof|herr|frau|monsieur|madame|se[nñ]or|se[nñ]ora|dear"
+_LISTED = rf"(?:{'|'.join(FIRST_NAMES)})"
+_CAPITALISED = r"\p{Lu}\p{Ll}++"
+
 CANDIDATES = {
     "secret": r"(?<![A-Za-z0-9_+/-])[A-Za-z0-9_+/-]{16,}+",
     "national_id": r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])",
-    "name": rf"(?<!\p{{L}})(?:{'|'.join(FIRST_NAMES)})(?:\x20\p{{Lu}}\p{{Ll}}+){{1,2}}+",
+    # Two or three capitalised words: from a listed first name on if there is one, and without a title before them.
+    "name": rf"(?<!\p{{L}})(?:{_LISTED}(?:\x20{_CAPITALISED}){{1,2}}+|(?!(?i:{TITLES})\b){_CAPITALISED}(?:\x20(?!{_LISTED}\x20){_CAPITALISED}){{1,2}}+)",
 }
 KINDS = [*EXACT, *CANDIDATES]
 
@@ -54,7 +59,7 @@ SIGNS = {
         r"[=:]\s*[\"']?$",
     ),
     "national_id": (r"^(?!000|666|9)[0-9]{3}-(?!00)[0-9]{2}-(?!0000)", r"(?i)ssn|social|security|tax|insurance", r"(?i)(?:[:#]|\bno\.?|number|is)\s*$"),
-    "name": (r"^\p{L}+\x20\p{L}{3,}", r"(?i)\b(?:mr|mrs|ms|dr|prof|herr|frau|monsieur|madame|se[nñ]or|se[nñ]ora|dear)\b", r"(?i)(?:name|contact|from|by|sincerely|regards|[:,])\s*$"),
+    "name": (rf"^{_LISTED}\x20", rf"(?i)\b(?:{TITLES}|name|nom|nombre|sincerely|regards)\b", rf"(?i)(?:name|contact|from|by|sincerely|regards|[:,]|\b(?:{TITLES})\.?)\s*$"),
 }
 CONTEXT = 24
 FOUND = "array<struct<start:int,end:int,value:string,before:string>>"
@@ -103,7 +108,7 @@ def _votes(kind: str, x: Column) -> Column:
     share = F.length(_digits(x["value"])) / F.length(x["value"])
     vote = lambda yes, no: F.when(yes, "+").when(no, "-").otherwise("0")
     return F.concat(
-        vote(x["value"].rlike(form), (share == 0) & F.lit(kind == "secret")),
+        vote(x["value"].rlike(form), F.lit(kind == "name") | (share == 0) & F.lit(kind == "secret")),
         vote(x["before"].rlike(words), F.lit(kind != "name") & ~x["before"].rlike(r"\p{L}")),
         vote(x["before"].rlike(before), x["before"].rlike(r"\p{L}\x20$")),
         F.least(F.lit(3), F.floor(F.length(x["value"]) / 12)).cast("string"),
@@ -133,17 +138,24 @@ def with_candidates(docs: DataFrame, text_col: str = "text") -> DataFrame:
 
 @dataclass
 class SpanModel:
-    reliability: dict[str, float]  # of each labeller: how often a call it makes is right
+    reliability: dict[str, float]  # of each labeller, for names and for the other kinds: how often a call it makes is right
     accepted: list[str]  # vote strings whose span is personal data
 
 
 def fit_spans(candidates: DataFrame, rounds: int = 50) -> SpanModel:
-    """Estimates reliabilities and trains the classifier from the vote counts of all candidates.
+    """Estimates reliabilities and trains the classifiers from the vote counts of all candidates.
 
     The counts are a small table of fixed size, whatever the number of texts.
+    Names have a classifier of their own, as most capitalised words are none.
     """
     votes = candidates.select(F.explode("_spans.votes").alias("votes")).filter(F.col("votes").isNotNull())
     table = sorted((r["votes"], r["count"]) for r in votes.groupBy("votes").count().collect())
+    name = str(KINDS.index("name"))
+    models = [_fit_votes([row for row in table if (row[0][-1] == name) == names], "name " * names, rounds) for names in (False, True)]
+    return SpanModel(models[0].reliability | models[1].reliability, models[0].accepted + models[1].accepted)
+
+
+def _fit_votes(table: list[tuple[str, int]], label: str, rounds: int) -> SpanModel:
     if not table:
         return SpanModel({}, [])
     count = np.array([n for _, n in table], float)
@@ -167,7 +179,7 @@ def fit_spans(candidates: DataFrame, rounds: int = 50) -> SpanModel:
         slope, curve = x.T @ (weight * (p - yes)) + 1e-3 * w, (x * (weight * p * (1 - p))[:, None]).T @ x + 1e-3 * np.eye(len(w))
         w -= np.linalg.solve(curve, slope)
     accepted = [v for (v, _), score in zip(table, x @ w) if score > 0]
-    return SpanModel(dict(zip(("form", "words", "before"), map(float, right))), accepted)
+    return SpanModel(dict(zip((f"{label}form", f"{label}words", f"{label}before"), map(float, right))), accepted)
 
 
 def decided(spans: Column, model: SpanModel) -> Column:

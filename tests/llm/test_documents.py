@@ -149,6 +149,15 @@ def test_personal_data_places_and_redaction(spark):
     assert clean[0] is None and clean[2] == "é𝄞 write <email> or <email>." and clean[9] == 'token = "<secret>" end'
 
 
+def test_names_that_no_list_has(spark):
+    # made-up people and letters
+    people = ["Okonkwo Adeyemi", "Thandiwe Nkosi", "Bjarne Solheim", "Maria Lopez", "Peter Brown"]
+    texts = [f"Dear Mr {p}, we met at the Central Station. Number {n}" for n in range(4) for p in people]
+    texts += [f"Customer name: {p}\nshe took the Northern Line to Grand Hotel {n}" for n in range(4) for p in people]
+    redacted = [r.text for r in personal_data.redact_documents(documents(spark, texts)).orderBy("doc_id").collect()]
+    assert redacted == [t.replace(p, "<name>") for t, p in zip(texts, people * 8)]
+
+
 def test_benchmark_passages_with_a_replaced_word(spark):
     rng = random.Random(5)
     item = prose(rng, 14)
