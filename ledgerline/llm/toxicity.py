@@ -23,9 +23,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
 from ledgerline.llm.sampling import bounded_sample
+from ledgerline.llm.stored import stored
 
 WINDOW_WORDS = 14
 ORDINARY_BYTES = 60_000
+WINDOWS_PER_TEXT = 40  # that an ordinary text may add to the dictionary
 LONGEST_WORD = 200  # a longer one is compressed in parts
 SHORTER = (2, 4)  # bytes saved from which a window counts
 
@@ -52,18 +54,28 @@ def word_starts(text: str) -> set[str]:
     return found
 
 
-def telling_words(toxic: list[str], ordinary: list[str], least: int = 8, rarer: float = 0.01) -> list[str]:
+def telling_words(texts: DataFrame, toxic: int, ordinary: int, least: int = 8, rarer: float = 0.01) -> list[str]:
     """Word starts in at least ``least`` toxic texts and, per text, at most ``rarer`` times as often in ordinary ones."""
-    least = max(2, min(least, len(toxic) // 20))
-    there = Counter(w for t in toxic for w in word_starts(t))
-    elsewhere = Counter(w for t in ordinary for w in word_starts(t))
-    most = rarer * len(ordinary) / max(len(toxic), 1)
-    kept = [w for w, n in there.items() if n >= least and elsewhere[w] <= most * n]
+
+    @arrow_udf("array<string>")
+    def starts(batch: pa.Array) -> pa.Array:
+        return pa.array([[w.encode("utf-8", "replace").decode() for w in word_starts(t.as_py())] for t in batch], pa.list_(pa.string()))
+
+    least = max(2, min(least, toxic // 20))
+    most = rarer * ordinary / max(toxic, 1)
+    counted = texts.select("toxic", F.explode(starts("text")).alias("start")).groupBy("start").agg(F.sum("toxic").alias("there"), F.sum(1 - F.col("toxic")).alias("elsewhere"))
+    there = {r["start"]: r["there"] for r in counted.filter((F.col("there") >= least) & (F.col("elsewhere") <= most * F.col("there"))).collect()}
     longer = Counter()  # a start whose every use is one longer start says nothing more
-    for w in kept:
+    for w in there:
         for n in range(5, len(w)):
             longer[w[:n]] = max(longer[w[:n]], there[w])
-    return sorted((w for w in kept if longer[w] < 0.9 * there[w]), key=lambda w: (there[w], w))
+    return sorted((w for w in there if longer[w] < 0.9 * there[w]), key=lambda w: (there[w], w))
+
+
+def some_windows(text: str, most: int = WINDOWS_PER_TEXT) -> list[bytes]:
+    """Up to ``most`` windows from all over a text."""
+    found = list(windows(text))
+    return random.Random(len(text)).sample(found, min(most, len(found)))
 
 
 @dataclass
@@ -101,28 +113,39 @@ def _logistic(x: np.ndarray, y: np.ndarray, weight: np.ndarray) -> np.ndarray:
     return w
 
 
-def fit_toxicity(labelled: DataFrame, text_col: str = "text", toxic_col: str = "toxic", per_class: int = 1200, longest: int = 50_000, seed: int = 3) -> ToxicityModel:
-    """Learns from about ``per_class`` rows of either label; each training text counts up to ``longest`` characters.
+def fit_toxicity(labelled: DataFrame, text_col: str = "text", toxic_col: str = "toxic", per_class: int = 1200, seed: int = 3) -> ToxicityModel:
+    """Learns from about ``per_class`` whole texts of either label, which Spark tasks measure.
 
     Two thirds build the dictionaries, a third fits the score.  Without rows
     of both labels, every text gets the score 0.
     """
-    rows = labelled.select(F.substring(text_col, 1, longest).alias("text"), F.col(toxic_col).cast("int").alias("toxic")).dropna()
+    rows = labelled.select(F.col(text_col).alias("text"), F.col(toxic_col).cast("int").alias("toxic")).dropna()
     share = {r["toxic"]: r["count"] for r in rows.groupBy("toxic").count().collect()}
-    sample = [(r["text"], r["toxic"]) for r in bounded_sample(rows, "toxic", per_class).distinct().collect()]
-    sample.sort()
-    random.Random(seed).shuffle(sample)
-    if {t for _, t in sample} != {0, 1}:
+    held = F.pmod(F.xxhash64("text", F.lit(seed)), F.lit(3)) == 0
+    sample = stored(bounded_sample(rows, "toxic", per_class).distinct().withColumn("held", held), "toxicity-sample")
+    counts = {(r["held"], r["toxic"]): r["count"] for r in sample.groupBy("held", "toxic").count().collect()}
+    if {label for _, label in counts} != {0, 1}:
         return ToxicityModel(b"", b"", np.array([-30.0, 0, 0, 0, 0, 0]))
-    cut = 2 * len(sample) // 3
-    toxic, ordinary = ([t for t, label in sample[:cut] if label == k] for k in (1, 0))
-    runs = [w for t in ordinary for w in list(windows(t))[:40]]
+    learned = sample.filter(~F.col("held"))
+
+    @arrow_udf("array<binary>")
+    def drawn(batch: pa.Array) -> pa.Array:
+        return pa.array([some_windows(t.as_py()) for t in batch], pa.list_(pa.binary()))
+
+    runs = sorted(bytes(r["run"]) for r in learned.filter("toxic = 0").select(F.explode(drawn("text")).alias("run")).collect())
     random.Random(seed).shuffle(runs)
     base = b"".join(runs)[:ORDINARY_BYTES]
-    model = ToxicityModel(base, "".join(telling_words(toxic, ordinary)).encode() + base, np.zeros(6))
-    held = sample[cut:] if {t for _, t in sample[cut:]} == {0, 1} else sample
-    both = model.compressors()
-    x, y = np.array([_measures(t, *both) for t, _ in held]), np.array([label for _, label in held])
+    telling = telling_words(learned, counts.get((False, 1), 0), counts.get((False, 0), 0))
+    model = ToxicityModel(base, "".join(telling).encode() + base, np.zeros(6))
+
+    @arrow_udf("array<double>")
+    def measured(batch: pa.Array) -> pa.Array:
+        both = model.compressors()
+        return pa.array([list(map(float, _measures(t.as_py(), *both))) for t in batch], pa.list_(pa.float64()))
+
+    fitted = sample.filter("held") if {(True, 0), (True, 1)} <= counts.keys() else sample
+    found = fitted.select("toxic", measured("text").alias("x")).collect()
+    x, y = np.array([r["x"] for r in found]), np.array([r["toxic"] for r in found])
     seen = Counter(y.tolist())
     model.weights = _logistic(x, y, np.array([share[k] / seen[k] for k in y.tolist()]) * len(y) / sum(share.values()))
     return model

@@ -252,6 +252,14 @@ def test_toxicity_ranks_made_up_insults_first(spark):
     assert right >= 0.95 * len(scored)
 
 
+def test_toxic_words_late_in_long_texts_are_learned(spark):
+    rng = random.Random(11)
+    # made-up texts and insult; it stands after more than 50,000 characters
+    rows = [(f"{prose(rng, 12_000)} {'you clodpated fool' if k % 2 else 'goodbye'}", k % 2) for k in range(60)]
+    model = toxicity.fit_toxicity(spark.createDataFrame(rows, "text string, toxic int"))
+    assert min(len(t) for t, _ in rows) > 50_000 and b" clodpate" in model.toxic and b"clodpate" not in model.ordinary
+
+
 def test_empty_tables(spark, tmp_path):
     none = documents(spark, ["x"]).filter("doc_id < 0")
     file = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
