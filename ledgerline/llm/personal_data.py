@@ -62,6 +62,7 @@ SIGNS = {
     "name": (rf"^{_LISTED}\x20", rf"(?i)\b(?:{TITLES}|name|nom|nombre|sincerely|regards)\b", rf"(?i)(?:name|contact|from|by|sincerely|regards|[:,]|\b(?:{TITLES})\.?)\s*$"),
 }
 CONTEXT = 24
+BLOCK = 256  # matches of one text gone through at once
 FOUND = "array<struct<start:int,end:int,value:string,before:string>>"
 
 
@@ -69,8 +70,22 @@ def _matches(text: Column, pattern: str) -> Column:
     return F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
 
 
-def _located(text: Column, pattern: str, matches: Column) -> Column:
-    """Start, end, text and preceding characters of every match, from what lies between the matches."""
+def _gaps(text: Column, pattern: str, matches: Column) -> Column:
+    """Every match with the length and the end of what lies between it and the one before."""
+    between = F.slice(F.split(text, pattern, -1), F.lit(1), F.size(matches))
+    return F.zip_with(
+        between, matches, lambda gap, value: F.struct(F.length(gap).alias("skipped"), F.right(gap, F.lit(CONTEXT)).alias("before"), value.alias("value"))
+    )
+
+
+def _in_blocks(items: Column, of_block: Callable[[Column], Column]) -> Column:
+    """``of_block`` of every ``BLOCK`` items; folds over blocks keep the time in proportion to a long text's matches."""
+    numbers = F.sequence(F.lit(0), ((F.size(items) - 1) / BLOCK).cast("int"))
+    return F.when(F.size(items) > 0, F.transform(numbers, lambda n: of_block(F.slice(items, n * BLOCK + 1, F.lit(BLOCK)))))
+
+
+def _placed(gaps: Column) -> Column:
+    """Start, end, text and preceding characters of every match, by blocks that count from their own beginning."""
 
     def add(state: Column, pair: Column) -> Column:
         start = state["at"] + pair["skipped"]
@@ -78,13 +93,19 @@ def _located(text: Column, pattern: str, matches: Column) -> Column:
         item = F.struct(start.alias("start"), end.alias("end"), pair["value"].alias("value"), pair["before"].alias("before"))
         return F.struct(end.alias("at"), F.concat(state["found"], F.array(item)).alias("found"))
 
-    between = F.slice(F.split(text, pattern, -1), F.lit(1), F.size(matches))
-    pairs = F.zip_with(
-        between, matches, lambda gap, value: F.struct(F.length(gap).alias("skipped"), F.right(gap, F.lit(CONTEXT)).alias("before"), value.alias("value"))
-    )
-    none = F.array().cast(FOUND)
-    folded = F.aggregate(pairs, F.struct(F.lit(0).alias("at"), none.alias("found")), add)["found"]
-    return F.when(F.size(matches) > 0, folded).otherwise(none)
+    nothing = F.struct(F.lit(0).alias("at"), F.array().cast(FOUND).alias("found"))
+    return _in_blocks(gaps, lambda block: F.aggregate(block, nothing, add))
+
+
+def _joined(blocks: Column) -> Column:
+    """The matches of all blocks, with places in the whole text."""
+
+    def add(state: Column, block: Column) -> Column:
+        return F.struct((state["at"] + block["at"]).alias("at"), F.concat(state["starts"], F.array(state["at"])).alias("starts"))
+
+    starts = F.aggregate(blocks, F.struct(F.lit(0).alias("at"), F.array().cast("array<int>").alias("starts")), add)["starts"]
+    moved = lambda x, by: F.struct((x["start"] + by).alias("start"), (x["end"] + by).alias("end"), x["value"].alias("value"), x["before"].alias("before"))
+    return F.coalesce(F.flatten(F.zip_with(blocks, starts, lambda block, by: F.transform(block["found"], lambda x: moved(x, by)))), F.array().cast(FOUND))
 
 
 def _digits(value: Column) -> Column:
@@ -125,7 +146,9 @@ def with_candidates(docs: DataFrame, text_col: str = "text") -> DataFrame:
     patterns = EXACT | CANDIDATES
     text = F.coalesce(F.col(text_col), F.lit(""))
     docs = docs.withColumns({f"_m_{kind}": _matches(text, pattern) for kind, pattern in patterns.items()})
-    docs = docs.withColumns({f"_m_{kind}": _located(text, pattern, F.col(f"_m_{kind}")) for kind, pattern in patterns.items()})
+    docs = docs.withColumns({f"_m_{kind}": _gaps(text, pattern, F.col(f"_m_{kind}")) for kind, pattern in patterns.items()})
+    for step in (_placed, _joined):
+        docs = docs.withColumns({f"_m_{kind}": step(F.col(f"_m_{kind}")) for kind in patterns})
 
     def spans(kind: str) -> Column:
         kept = F.filter(f"_m_{kind}", _holds(kind) if kind in EXACT else lambda x: x["value"].rlike("[0-9]") if kind == "secret" else F.lit(True))
@@ -148,7 +171,8 @@ def fit_spans(candidates: DataFrame, rounds: int = 50) -> SpanModel:
     The counts are a small table of fixed size, whatever the number of texts.
     Names have a classifier of their own, as most capitalised words are none.
     """
-    votes = candidates.select(F.explode("_spans.votes").alias("votes")).filter(F.col("votes").isNotNull())
+    # Outer, as Spark would else test the list for elements first and so derive it several times.
+    votes = candidates.select(F.explode_outer("_spans.votes").alias("votes")).filter(F.col("votes").isNotNull())
     table = sorted((r["votes"], r["count"]) for r in votes.groupBy("votes").count().collect())
     name = str(KINDS.index("name"))
     models = [_fit_votes([row for row in table if (row[0][-1] == name) == names], "name " * names, rounds) for names in (False, True)]
@@ -187,28 +211,48 @@ def decided(spans: Column, model: SpanModel) -> Column:
     return F.filter(spans, lambda x: x["votes"].isNull() | (x["votes"].isin(model.accepted) if model.accepted else F.lit(False)))
 
 
+def span_count(spans: Column, kind: str) -> Column:
+    return F.size(F.filter(spans, lambda x: x["kind"] == KINDS.index(kind))).cast("long")
+
+
 def described(spans: Column) -> Column:
     """Spans as ``kind:start:end``, joined with commas."""
     name = lambda x: F.element_at(F.array(*map(F.lit, KINDS)), x["kind"] + 1)
     return F.array_join(F.transform(spans, lambda x: F.concat_ws(":", name(x), x["start"], x["end"])), ",")
 
 
-def redacted(text: Column, spans: Column) -> Column:
-    """The text with each span, or run of overlapping spans, replaced by its kind in angle brackets."""
+def _parts_to_redact(text: Column, spans: Column) -> Column:
+    """Blocks of spans, each with the place that spans before it reach and the text from there to its last span."""
+
+    def add(state: Column, block: Column) -> Column:
+        item = F.struct(state["at"].alias("at"), block.alias("spans"))
+        return F.struct(F.greatest(state["at"], F.array_max(F.transform(block, lambda x: x["end"]))).alias("at"), F.concat(state["blocks"], F.array(item)).alias("blocks"))
+
+    span = "struct<start:int,kind:int,end:int,votes:string>"
+    start = F.struct(F.lit(0).alias("at"), F.array().cast(f"array<struct<at:int,spans:array<{span}>>>").alias("blocks"))
+    blocks = F.aggregate(_in_blocks(spans, lambda block: block), start, add)["blocks"]
+    until = lambda x: F.greatest(F.element_at(x["spans"], -1)["start"], x["at"])
+    return F.transform(blocks, lambda x: F.struct(x["at"].alias("at"), x["spans"].alias("spans"), F.substring(text, x["at"] + 1, until(x) - x["at"]).alias("text")))
+
+
+def _redacted(block: Column) -> Column:
+    """The block's text with each span, or run of overlapping spans, replaced by its kind in angle brackets."""
 
     def add(state: Column, x: Column) -> Column:
         kind = F.element_at(F.array(*(F.lit(f"<{k}>") for k in KINDS)), x["kind"] + 1)
-        piece = F.concat(F.substring(text, state["at"] + 1, x["start"] - state["at"]), kind)
+        piece = F.concat(F.substring(block["text"], state["at"] - block["at"] + 1, x["start"] - state["at"]), kind)
         kept = F.when(x["start"] < state["at"], state["parts"]).otherwise(F.concat(state["parts"], F.array(piece)))
         return F.struct(F.greatest(state["at"], x["end"]).alias("at"), kept.alias("parts"))
 
-    start = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("parts"))
-    rest = lambda state: F.concat(F.array_join(state["parts"], ""), F.substring(text, state["at"] + 1, F.length(text)))
-    return F.when(F.size(spans) > 0, F.aggregate(spans, start, add, rest)).otherwise(text)
+    start = F.struct(block["at"].alias("at"), F.array().cast("array<string>").alias("parts"))
+    return F.aggregate(block["spans"], start, add, lambda state: F.array_join(state["parts"], ""))
 
 
 def redact_documents(docs: DataFrame, text_col: str = "text") -> DataFrame:
     """``docs`` with all personal data in their texts replaced; null texts stay null."""
     model = fit_spans(with_candidates(docs.select(text_col), text_col))
-    found = with_candidates(docs, text_col)
-    return found.withColumn(text_col, redacted(F.col(text_col), decided(F.col("_spans"), model))).drop("_spans")
+    found = with_candidates(docs, text_col).withColumn("_spans", decided(F.col("_spans"), model))
+    found = found.withColumn("_blocks", _parts_to_redact(F.col(text_col), F.col("_spans")))
+    rest = F.expr(f"substring(`{text_col}`, array_max(transform(_spans, x -> x.end)) + 1)")
+    text = F.concat(F.array_join(F.transform("_blocks", _redacted), ""), rest)
+    return found.withColumn(text_col, F.when(F.size("_spans") > 0, text).otherwise(F.col(text_col))).drop("_spans", "_blocks")

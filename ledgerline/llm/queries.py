@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.llm import decontamination, language, nearest_neighbours, packing, personal_data, quality, tokens, toxicity
+from ledgerline.llm import collocations, decontamination, language, nearest_neighbours, packing, personal_data, quality, tokens, toxicity
 from ledgerline.llm import similar_documents as similarity
 from ledgerline.llm.sampling import in_held_out_fold
 from ledgerline.session import new_run_folder
@@ -76,17 +76,19 @@ def document_personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
     found = spark.read.parquet(folder)
     spans = personal_data.decided(F.col("_spans"), personal_data.fit_spans(found))
     exact = F.filter("_spans", lambda x: x["votes"].isNull())
-    counts = {
-        f"n_{kind}": F.size(F.filter("_spans", lambda x, n=n: x["kind"] == n)).cast("long") for n, kind in enumerate(personal_data.EXACT)
-    }
     return found.select(
         "doc_id",
-        *(count.alias(name) for name, count in counts.items()),
+        *(personal_data.span_count(F.col("_spans"), kind).alias(f"n_{kind}") for kind in personal_data.EXACT),
         F.sha2(personal_data.described(exact), 256).alias("base_sha256"),
         personal_data.described(spans).alias("spans"),
     )
 
 
+def phrase_collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 2000 most closely tied phrases of two or three words in every language."""
+    return collocations.collocations(_table(spark, tables_dir, "documents"))
+
+
 def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Documents that hold a passage of a benchmark item, and how much of it."""
     return decontamination.benchmark_overlaps(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "benchmark"))

@@ -4,13 +4,14 @@ import hashlib
 import os
 import random
 import re
+import time
 import zlib
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from ledgerline.llm import archives, decontamination, language, nearest_neighbours, packing, personal_data, quality, similar_documents, tokens, toxicity
+from ledgerline.llm import archives, decontamination, language, nearest_neighbours, packing, personal_data, quality, queries, similar_documents, tokens, toxicity
 from ledgerline.llm.components import components
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -190,6 +191,38 @@ def test_benchmark_passages_at_any_place_and_much_edited(spark):
     assert {(r.doc_id, r.overlap) for r in found.collect()} == expected
 
 
+def test_counts_and_places_of_personal_data_match_plain_python(spark, tmp_path):
+    """Made-up addresses and numbers in random texts, against Python's ``re``."""
+    rng = random.Random(12)
+    pieces = ["ann@ex-ample.org", "a.b@c", "x@y.z@w.v", "10.0.0.1", "999.1.1.1", "1.2.3.4.5", "4111 1111 1111 1111", "4111111111111112", "+49 (30) 1234-567", "+1 2", "+1.2.3.4.5.6.7.8.9.0", "é", "ü word", "\n", "12"]
+    texts = [None, ""] + ["".join(rng.choice(pieces) + rng.choice(["", " ", " ", ", "]) for _ in range(rng.randrange(40))) for _ in range(200)]
+    texts.append("ann@example.org 10.0.0.1 é " * 700)  # more matches than one block holds
+    documents(spark, texts).write.parquet(str(tmp_path / "documents.parquet"))
+    found = {r.doc_id: r for r in queries.document_personal_data(spark, str(tmp_path)).collect()}
+    digits = lambda m: re.sub("[^0-9]", "", m)
+    luhn = lambda n: sum(sum(divmod(int(c) * (1 + k % 2), 10)) for k, c in enumerate(reversed(n))) % 10 == 0
+    rules = {
+        "email": (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", lambda m: True),
+        "ip": (r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", lambda m: all(int(x) < 256 for x in m.split("."))),
+        "card": (r"[0-9]([\x20-]?[0-9])+", lambda m: 14 <= len(digits(m)) <= 19 and luhn(digits(m))),
+        "phone": (r"\+[0-9][\x20().0-9-]+[0-9]", lambda m: 10 <= len(digits(m)) <= 15),
+    }
+    assert len(found) == len(texts)
+    for n, text in enumerate(texts):
+        spans = {kind: [m.span() for m in re.finditer(pattern, text or "") if holds(m[0])] for kind, (pattern, holds) in rules.items()}
+        assert [found[n][f"n_{kind}"] for kind in rules] == [len(spans[kind]) for kind in rules]
+        in_order = sorted((start, list(rules).index(kind), kind, end) for kind in rules for start, end in spans[kind])
+        assert found[n].base_sha256 == hashlib.sha256(",".join(f"{k}:{s}:{e}" for s, _, k, e in in_order).encode()).hexdigest()
+
+
+def test_a_long_text_full_of_names_is_redacted_in_seconds(spark):
+    text = "Dear Mary Jones, ann@example.org é 10.0.0.1; " * 30_000  # made-up names in 1.4 MB
+    began = time.monotonic()
+    found = personal_data.redact_documents(spark.createDataFrame([(text,), (None,)], "text string")).collect()
+    assert found[1].text is None and found[0].text == "Dear <name>, <email> é <ip>; " * 30_000
+    assert time.monotonic() - began < 60
+
+
 def test_arc_versions_become_warc_and_back(spark, tmp_path):
     def record(number, payload, second):
         block = f"HTTP/1.1 200 OK\r\nX-Number: {number}\r\nContent-Length: {len(payload)}\r\n\r\n".encode() + payload
