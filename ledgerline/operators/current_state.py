@@ -37,29 +37,28 @@ def deposit_merge(deposits: DataFrame) -> DataFrame:
     return latest_version(deposits, "deposit_id", ["ingestion_timestamp", "created_at"])
 
 
-def upsert_loans(current: DataFrame, landed: DataFrame) -> DataFrame:
+def upsert_loans(current: DataFrame, landed: DataFrame, loaded_at: Column | None = None) -> DataFrame:
     """Merge newly landed loan versions into the current loans, newer replacing older.
 
     ``current`` holds loan rows with their lineage; ``landed`` holds parsed
     landing rows with ``source_file``, ``modified_at`` (the file's arrival)
-    and ``line_number``.  Every landed version beats every current one;
+    and ``line_number``; they are stamped with ``loaded_at``, else the time now.  Every landed version beats every current one;
     among landed versions a later file wins, then a later line.  NULL-id
     rows are neither merged nor returned.
     """
-    business = [c for c in current.columns if c not in ("source_file", "ingestion_timestamp")]
     old = current.select(
-        *business,
-        "source_file",
+        *current.columns,
         F.lit(0).alias("_tier"),
         F.col("ingestion_timestamp").alias("_t"),
         F.unix_micros(F.col("created_at")).alias("_s"),
     )
+    if "ingestion_timestamp" in current.columns:
+        landed = landed.withColumn("ingestion_timestamp", F.current_timestamp() if loaded_at is None else loaded_at)
     new = landed.select(
-        *business,
-        "source_file",
+        *current.columns,
         F.lit(1).alias("_tier"),
         F.col("modified_at").alias("_t"),
         F.col("line_number").cast("bigint").alias("_s"),
     )
     merged = latest_version(old.unionByName(new), "loan_id", ["_tier", "_t", "_s"])
-    return merged.select(*business, "source_file")
+    return merged.select(*current.columns)

@@ -11,8 +11,11 @@ refresh that fails while writing leaves the previous version in place.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from ..session import storage_root
 
@@ -42,15 +45,39 @@ def table_scan(
 def register_parquet_tables(
     spark: SparkSession, tables_dir: str, names: list[str], database: str
 ) -> None:
-    """Register ``{tables_dir}/{name}.parquet`` as external tables of ``database``."""
+    """Name ``{tables_dir}/{name}.parquet`` in ``database``; a name used before then stands for this folder."""
     ensure_database(spark, database)
     for name in names:
         spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {qualified(database, name)} "
-            f"USING parquet OPTIONS (path '{tables_dir}/{name}.parquet')"
+            f"CREATE OR REPLACE VIEW {qualified(database, name)} AS SELECT * FROM parquet.`{tables_dir.rstrip('/')}/{name}.parquet`"
         )
 
 
+def name_files(spark: SparkSession, name: str, database: str, schema: StructType, paths: list[str]) -> DataFrame:
+    """Name the Parquet rows at ``paths``, which stay where they are, as one table; a later call renames it whole.
+
+    Batches of one load, folders beside each other, are read as one.
+    """
+    columns = ", ".join(f"`{c}`" for c in schema.names)
+    together: dict[str, list[str]] = {}
+    for path in paths:
+        folder, _, last = path.rpartition("/")
+        together.setdefault(folder, []).append(last)
+    sources = [f"{folder}/{lasts[0] if len(lasts) == 1 else '{' + ','.join(lasts) + '}'}" for folder, lasts in together.items()]
+    rows = [f"SELECT {columns} FROM parquet.`{source}`" for source in sources]
+    nothing = ", ".join(f"CAST(NULL AS {field.dataType.simpleString()}) AS `{field.name}`" for field in schema)
+    spark.sql(f"CREATE OR REPLACE VIEW {qualified(database, name)} AS " + (" UNION ALL ".join(rows) or f"SELECT {nothing} WHERE false"))
+    return spark.table(qualified(database, name))
+
+
+def published_version(spark: SparkSession, database: str, name: str) -> str | None:
+    """The stored version that the report ``name`` stands for now, to be read with ``spark.sql``; None if there is none."""
+    if not spark.catalog.tableExists(f"{database}.{name}"):
+        return None
+    rows = spark.sql(f"DESCRIBE TABLE EXTENDED {qualified(database, name)}").filter("col_name = 'View Text'").collect()
+    return rows[0].data_type if rows else None
+
+
 def temporary_view(df: DataFrame, name: str) -> DataFrame:
     """Name a query for later steps of this session without storing anything."""
     df.createOrReplaceTempView(name)
@@ -135,9 +162,40 @@ CSV_TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSSXXX"
 CSV_READ_NULL_MARKER = "\u0000\u0001ledgerline-null\u0001\u0000"
 
 
+def _content(rows: DataFrame) -> tuple:
+    """Equal for equal rows, in any order."""
+    return tuple(rows.agg(F.count(F.lit(1)), F.sum(F.xxhash64(*rows.columns).cast("decimal(38,0)"))).first())
+
+
+def update_table(
+    incoming: DataFrame,
+    extend: Callable[[DataFrame, DataFrame], DataFrame],
+    first: Callable[[DataFrame], DataFrame],
+    name: str,
+    database: str,
+    location: str,
+    fmt: str = "parquet",
+) -> DataFrame:
+    """Bring the stored table ``database.name`` up to date with ``incoming`` rows and read it back.
+
+    ``extend(stored, incoming)`` gives its new contents, ``first(incoming)``
+    those of a table that does not exist yet.  They replace the old ones whole
+    through ``replace_report``, so readers never see half an update.  If
+    nothing changes, nothing is written.
+    """
+    spark = incoming.sparkSession
+    if not spark.catalog.tableExists(f"{database}.{name}"):
+        return replace_report(first(incoming), name, database, location, fmt)
+    stored = spark.table(qualified(database, name))
+    updated = extend(stored, incoming).select(*stored.columns)
+    if _content(updated) == _content(stored):
+        return stored
+    return replace_report(updated, name, database, location, fmt)
+
+
 def upsert_current_state(
     incoming: DataFrame,
-    merge,
+    merge: Callable[[DataFrame], DataFrame],
     name: str,
     database: str,
     location: str,
@@ -146,14 +204,6 @@ def upsert_current_state(
     """Merge ``incoming`` rows into the stored current-state table ``database.name``.
 
     ``merge`` picks one row per key from the stored rows plus the incoming
-    ones (for example ``current_state.loan_merge``); the result replaces the
-    table whole through ``replace_report``, so readers never see a half
-    merge.  Merging rows already merged changes nothing.
+    ones (for example ``current_state.loan_merge``).
     """
-    spark = incoming.sparkSession
-    table = qualified(database, name)
-    if spark.catalog.tableExists(f"{database}.{name}"):
-        combined = spark.table(table).select(*incoming.columns).unionByName(incoming)
-    else:
-        combined = incoming
-    return replace_report(merge(combined), name, database, location, fmt)
+    return update_table(incoming, lambda stored, rows: merge(stored.unionByName(rows)), merge, name, database, location, fmt)

@@ -18,21 +18,28 @@ cutoff of ``late_loan_months``.
 from __future__ import annotations
 
 import datetime as dt
+import zlib
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators import current_state, pricing, quality, reports, silver, sketches
+from ..operators import current_state, history, pricing, quality, reports, risk, silver, sketches
 from ..schemas import CUSTOMER_FIELDS, DEPOSIT_FIELDS, LOAN_FIELDS, LOAN_SCHEMA
-from ..session import AS_OF_CONF, DATABASE_CONF, new_run_folder
+from ..session import AS_OF_CONF, DATABASE_CONF, new_run_folder, storage_root
 from ..sources import landing, synthetic
-from ..streaming import ingest
-from . import catalog
+from ..streaming import ingest, repair
+from . import catalog, datasets
 from . import refresh as refresh_plan
 
 SNAPSHOT_RUN_DATE = "2026-06-01"
 LATE_CUTOFF = "2026-03-01 00:00:00"
 LATE_CUTOFF_CONF = "ledgerline.late_cutoff"
+# The stored raw table that each load continues.
+SNAPSHOTS = {
+    ingest.CUSTOMERS_FLOW.name: "bank_customers",
+    ingest.LOANS_FLOW.name: "loans",
+    ingest.DEPOSITS_FLOW.name: "deposits",
+}
 # Fixed clock of the registered generator jobs, so that reruns give the same rows.
 GENERATOR_NOW = dt.datetime(2026, 6, 1, tzinfo=dt.timezone.utc)
 
@@ -52,6 +59,17 @@ def _database(spark: SparkSession, run: str) -> str:
     return database
 
 
+def _lasting_folder(spark: SparkSession, label: str) -> str:
+    """The folder that all runs with the configured database share; without one, a folder of this run."""
+    database = spark.conf.get(DATABASE_CONF, None)
+    return f"{storage_root(spark)}/{database}/{label}" if database else new_run_folder(spark, label)
+
+
+def _folder_mark(tables_dir: str) -> str:
+    """Tells the state kept for one folder of raw tables from that of others."""
+    return f"{zlib.crc32(tables_dir.rstrip('/').encode()):08x}"
+
+
 def _customers(spark, d):
     return read(spark, d, "bank_customers")
 
@@ -377,11 +395,12 @@ def loan_upsert_from_landing(spark: SparkSession, tables_dir: str) -> DataFrame:
     waiting = spark.read.parquet(f"{run}/landed_files")
     waiting_lines = landing.lines_of(lines, waiting, "inner")
     parsed = landing.parse_lines(waiting_lines, LOAN_FIELDS, keep=("modified_at",))
+    clock = dt.datetime.now(dt.timezone.utc)
     landed = parsed.withColumnRenamed("file_path", "source_file")
-    state = current_state.upsert_loans(_loans(spark, tables_dir), landed)
+    state = current_state.upsert_loans(_loans(spark, tables_dir), landed, F.lit(clock))
     stored = catalog.replace_report(state, "loans_current", _database(spark, run), run)
-    log.record_files(ingest.LOANS_FLOW, waiting, dt.datetime.now(dt.timezone.utc))
-    return stored
+    log.record_files(ingest.LOANS_FLOW, waiting, clock)
+    return stored.drop("ingestion_timestamp")
 
 
 # Landing files and loads.
@@ -446,7 +465,9 @@ def _load(spark: SparkSession, tables_dir: str, flow: ingest.Flow, base: str | N
     target = f"{run}/{flow.target}"
     for _ in range(runs):
         ingest.run_load(spark, files, lines, log, flow, target)
-    return log.rows(flow, *([_table_path(tables_dir, base)] if base else []))
+    return catalog.name_files(
+        spark, flow.target, _database(spark, run), flow.schema, log.locations(flow, *([_table_path(tables_dir, base)] if base else []))
+    )
 
 
 def ingest_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -476,26 +497,78 @@ def incremental_append(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def medallion_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Load every waiting file into copies of the raw tables, rebuild the reports, count rows."""
+    """Load every waiting file behind the raw tables, rebuild the reports if that changed anything, count rows.
+
+    With a configured database, the next run over the same tables continues
+    from this one's commit log.
+    """
     files, lines = _landing(spark, tables_dir)
-    run = new_run_folder(spark, "medallion_refresh")
-    snapshots = {
-        ingest.CUSTOMERS_FLOW.name: "bank_customers",
-        ingest.LOANS_FLOW.name: "loans",
-        ingest.DEPOSITS_FLOW.name: "deposits",
-    }
+    reports_folder = _lasting_folder(spark, "medallion_refresh")
+    run = f"{reports_folder}/{_folder_mark(tables_dir)}"
     targets = refresh_plan.RefreshTargets(
         bronze_paths={flow.name: f"{run}/{flow.target}" for flow in ingest.FLOWS},
         commit_log=f"{run}/commit_log",
-        report_location=f"{run}/reports",
-        database="ledgerline_" + run.rsplit("-", 1)[-1],
-        base_paths={name: [_table_path(tables_dir, table)] for name, table in snapshots.items()},
+        report_location=f"{reports_folder}/reports",
+        database=_database(spark, reports_folder),
+        base_paths={name: [_table_path(tables_dir, table)] for name, table in SNAPSHOTS.items()},
     )
-    ingest.CommitLog(spark, targets.commit_log).create(read(spark, tables_dir, "ingested_files"))
+    log = ingest.CommitLog(spark, targets.commit_log)
+    if not log.exists():
+        log.create(read(spark, tables_dir, "ingested_files"))
     counts = refresh_plan.medallion_refresh(spark, files, lines, targets, run_date(spark))
     return spark.createDataFrame(sorted(counts.items()), "dataset string, row_count bigint")
 
 
+def load_repair(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Compare every file with its rows in the raw tables, put damaged ones right, and count rows again."""
+    files, lines = _landing(spark, tables_dir)
+    committed = read(spark, tables_dir, "ingested_files")
+    place = f"{_lasting_folder(spark, 'load_repair')}/{_folder_mark(tables_dir)}"
+    parts = []
+    for flow in ingest.FLOWS:
+        raw = read(spark, tables_dir, SNAPSHOTS[flow.name])
+        table = repair.RepairedTable(spark, f"{place}/{flow.target}", flow)
+        states = table.repair(files, lines, committed, raw)
+        after = table.rows(raw).groupBy(F.col("source_file").alias("file_path")).agg(F.count(F.lit(1)).alias("after"))
+        parts.append(
+            states.join(after, "file_path", "left").select(
+                F.lit(flow.name).alias("flow"), "file_path", "recorded", "expected_rows", "loaded_rows", "status",
+                F.coalesce("after", F.lit(0)).alias("rows_after"),
+            )
+        )
+    return parts[0].unionByName(parts[1]).unionByName(parts[2])
+
+
+def refresh_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Publish the loan and deposit reports, load the waiting files, publish again: the segments that changed."""
+    files, lines = _landing(spark, tables_dir)
+    place = f"{_lasting_folder(spark, 'refresh_changes')}/{_folder_mark(tables_dir)}"
+    database, as_of = _database(spark, new_run_folder(spark, "refresh_changes")), run_date(spark)
+    log = ingest.CommitLog(spark, f"{place}/commit_log")
+    if not log.exists():
+        log.create(read(spark, tables_dir, "ingested_files"))
+    flows = (ingest.LOANS_FLOW, ingest.DEPOSITS_FLOW)
+    raw = lambda: [log.rows(flow, _table_path(tables_dir, SNAPSHOTS[flow.name])) for flow in flows]
+    before = refresh_plan.publish_product_reports(*raw(), as_of, database, place)
+    for flow in flows:
+        ingest.run_load(spark, files, lines, log, flow, f"{place}/{flow.target}")
+    after = refresh_plan.publish_product_reports(*raw(), as_of, database, place)
+    return refresh_plan.changed_segments(before, after)
+
+
+def declared_datasets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Declare the raw tables, views and reports, build them in order, and show what each reads and holds."""
+    sources = {"customers": "bank_customers", "loans": "loans", "deposits": "deposits"}
+    book = datasets.declare_book(spark, {name: _table_path(tables_dir, table) for name, table in sources.items()}, run_date(spark))
+    run = new_run_folder(spark, "declared_datasets")
+    # Streaming tables keep growing under their names, so every run over given snapshots has a database of its own.
+    database = "ledgerline_" + run.rsplit("-", 1)[-1]
+    catalog.ensure_database(spark, database)
+    counts = {name: rows.count() for name, rows in book.build(spark, database, run).items()}
+    rows = [(d.name, d.kind, read_, counts[d.name]) for d in book.declared.values() for read_ in d.reads or (None,)]
+    return spark.createDataFrame(rows, "dataset string, kind string, reads string, row_count bigint")
+
+
 # Named datasets and files.
 
 
@@ -533,9 +606,8 @@ def _generator_customers(spark: SparkSession, tables_dir: str):
 
 def generate_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Synthetic customers with the raw table's column types."""
-    types = dict(_customers(spark, tables_dir).dtypes)
     rows = synthetic.generate_customers(spark, synthetic.DEFAULT_CUSTOMERS, synthetic.DEFAULT_SEED, GENERATOR_NOW)
-    return rows.select(*(F.col(c).cast(types.get(c, t)) for c, t in rows.dtypes))
+    return synthetic.typed_like(rows, _customers(spark, tables_dir))
 
 
 def generate_loans(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -557,7 +629,7 @@ def generate_deposits(spark: SparkSession, tables_dir: str) -> DataFrame:
 def generate_sample_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the three sample CSV folders and count what the loads read back from them."""
     root = new_run_folder(spark, "sample_files")
-    synthetic.generate_sample_files(spark, root, synthetic.DEFAULT_SEED, GENERATOR_NOW)
+    synthetic.generate_sample_files(spark, root, synthetic.DEFAULT_SEED, GENERATOR_NOW, like=_customers(spark, tables_dir))
     files, lines = landing.read_landing_folder(spark, root)
     widths = {"customers": len(CUSTOMER_FIELDS), "loans": len(LOAN_FIELDS), "deposits": len(DEPOSIT_FIELDS)}
     parts = []
@@ -610,3 +682,39 @@ def largest_borrowers(spark: SparkSession, tables_dir: str) -> DataFrame:
 def rate_band_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Loans and deposits per interest-rate band, comparing lending with funding rates."""
     return reports.rate_band_mix(_loans(spark, tables_dir), _deposits(spark, tables_dir))
+
+
+# The book over time, and its risks.
+
+
+def customer_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every version of each customer with its period, kept in the stored table ``customer_history``."""
+    run = new_run_folder(spark, "customer_history")
+    return catalog.update_table(
+        _customers(spark, tables_dir), history.extend_history, history.customer_versions, "customer_history", _database(spark, run), run
+    )
+
+
+def loan_book_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The loan book at every month-end as it was known then."""
+    return history.loan_book_history(_loans(spark, tables_dir))
+
+
+def loan_status_migration(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How loans move from one status to the next, and how fast."""
+    return history.loan_status_migration(_loans(spark, tables_dir))
+
+
+def liquidity_gap(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Instalments in, deposits out and what is left over, month by month from the run date on."""
+    return risk.liquidity_gap(_loans(spark, tables_dir), _deposits(spark, tables_dir), run_date(spark))
+
+
+def unverified_exposure(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Customers without a verified KYC status who hold active loans or running deposits."""
+    return risk.unverified_exposure(_customers(spark, tables_dir), _loans(spark, tables_dir), _deposits(spark, tables_dir), run_date(spark))
+
+
+def credit_score_power(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How well the credit score tells defaulted loans from the others, per loan type."""
+    return risk.credit_score_power(_loans(spark, tables_dir))

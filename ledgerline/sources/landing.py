@@ -84,10 +84,14 @@ def _regex_escape(text: str) -> str:
     return "".join("\\" + ch if ch in r".^$*+?{}[]\|()" else ch for ch in text)
 
 
+def is_data_line() -> Column:
+    """True for lines after the header that hold something once a trailing CR is dropped."""
+    return (F.col("line_number") > 1) & (T.strip_line_end(F.col("line")) != "")
+
+
 def data_lines(lines: DataFrame) -> DataFrame:
-    """Lines after the header that hold something once a trailing CR is dropped."""
-    clean = T.strip_line_end(F.col("line"))
-    return lines.filter((F.col("line_number") > 1) & (clean != "")).withColumn("line", clean)
+    """The data lines, without a trailing CR."""
+    return lines.filter(is_data_line()).withColumn("line", T.strip_line_end(F.col("line")))
 
 
 def tokenize(lines: DataFrame, keep: list[str]) -> DataFrame:

@@ -45,7 +45,7 @@ COLLATERAL_TYPES = ["none", "property", "vehicle", "gold", "fd"]
 DEPOSIT_TYPES = [("fd", 0.35), ("rd", 0.25), ("savings", 0.30), ("current", 0.10)]
 DEPOSIT_TENURES = [6, 12, 24, 36, 60]
 NOMINEE_NAMES = ["Asha Rao", "Imran Shaikh", "Joseph Mathew", "Leela Menon"]
-RELATIONSHIPS = ["spouse", "parent", "child", "sibling"]
+RELATIONSHIPS = ["spouse", "parent", "child", "sibling", "grandchild", "friend"]
 
 _TWO_POW_52 = float(2**52)
 
@@ -249,6 +249,12 @@ def write_landing_csv(df: DataFrame, path: str) -> None:
     )
 
 
+def typed_like(rows: DataFrame, table: DataFrame) -> DataFrame:
+    """``rows`` with the types that ``table`` has for the columns of the same name."""
+    types = dict(table.dtypes)
+    return rows.select(*(F.col(c).cast(types.get(c, t)) for c, t in rows.dtypes))
+
+
 def generate_sample_files(
     spark: SparkSession,
     root: str,
@@ -257,11 +263,16 @@ def generate_sample_files(
     n_customers: int = DEFAULT_CUSTOMERS,
     n_loans: int = DEFAULT_LOANS,
     n_deposits: int = DEFAULT_DEPOSITS,
+    like: DataFrame | None = None,
 ) -> dict[str, str]:
-    """Write customers, loans and deposits built together as three CSV folders under ``root``."""
+    """Write customers, loans and deposits built together as three CSV folders under ``root``.
+
+    With ``like``, a customer table, the customers have its column types.
+    """
     now = _now(now)
+    customers = generate_customers(spark, n_customers, seed, now)
     tables = {
-        "customers": generate_customers(spark, n_customers, seed, now),
+        "customers": typed_like(customers, like) if like is not None else customers,
         "loans": generate_loans(spark, n_loans, seed, now, n_customers),
         "deposits": generate_deposits(spark, n_deposits, seed, now, n_customers),
     }

@@ -18,6 +18,7 @@ import datetime as dt
 import uuid
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
@@ -25,7 +26,7 @@ from pyspark.sql.window import Window
 
 from ..operators.ranking import consecutive_positions
 from ..schemas import FOLDER_FIELDS, LINEAGE, names, struct
-from ..sources.landing import lines_of, parse_lines
+from ..sources.landing import is_data_line, lines_of, parse_lines
 
 # Files admitted to one micro-batch.
 MAX_FILES_PER_BATCH = 50
@@ -141,6 +142,14 @@ class CommitLog:
         rows.select("flow", "file_path", "committed_at").write.mode("append").parquet(self.path)
         return self
 
+    def exists(self) -> bool:
+        try:
+            return bool(self.read().columns)
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
+            return False
+
     def read(self) -> DataFrame:
         return self.spark.read.schema(StructType([*COMMIT_LOG_SCHEMA, ROWS_PATH])).parquet(self.path)
 
@@ -154,13 +163,17 @@ class CommitLog:
         )
         rows.coalesce(1).write.mode("append").parquet(self.path)
 
-    def rows(self, flow: Flow, *others: str) -> DataFrame:
-        """The flow's raw table: the rows of all recorded batches, and those at ``others`` (an earlier snapshot)."""
+    def locations(self, flow: Flow, *others: str) -> list[str]:
+        """Where the flow's raw table lies: the folders of all recorded batches, and ``others`` (an earlier snapshot)."""
         recorded = self.read().filter((F.col("flow") == flow.name) & F.col("rows_path").isNotNull())
-        folders = [r.rows_path for r in recorded.select("rows_path").distinct().collect()]  # one a batch
-        if not folders and not others:
+        return [*others, *sorted(r.rows_path for r in recorded.select("rows_path").distinct().collect())]  # one a batch
+
+    def rows(self, flow: Flow, *others: str) -> DataFrame:
+        """The flow's raw table: the rows at its ``locations``."""
+        locations = self.locations(flow, *others)
+        if not locations:
             return self.spark.createDataFrame([], flow.schema)
-        return self.spark.read.schema(flow.schema).parquet(*sorted(folders), *others)
+        return self.spark.read.schema(flow.schema).parquet(*locations)
 
 
 @dataclass
@@ -182,9 +195,10 @@ def run_load(
 ) -> LoadReport:
     """Drain the flow's waiting files into folders below ``target_path``, then stop.
 
-    The waiting files are planned into batches once.  Their lines are parsed
-    and written in one pass, each batch to its own folder, in files of about
-    ``TARGET_FILE_BYTES``; then the batches are recorded, oldest first.
+    The waiting files are planned into batches once, and their lines are set
+    apart by batch in one pass.  Then each batch, oldest first, is parsed into a
+    folder of its own, in files of about ``TARGET_FILE_BYTES``, and recorded
+    before the next one starts, so a stop loses one batch's work.
     ``max_batches`` stops after that many batches; the next run plans again
     from the commit log.  ``log.rows(flow)`` reads the table.
     """
@@ -201,17 +215,19 @@ def run_load(
     report.files = plan.count()
     if report.files == 0:
         return report
-    clock = dt.datetime.now(dt.timezone.utc)
-    taken = lines_of(lines, plan, "inner", report.files)
-    parsed = parse_lines(taken, flow.fields, keep=("batch_index", "parts"))
+    taken = lines_of(lines.filter(is_data_line()), plan, "inner", report.files)
     # A batch goes to as many tasks as it gives files, not to a file in every task.
     part = F.pmod(F.xxhash64("file_path", "line_number"), F.col("parts"))
-    rows = with_lineage(parsed.repartition("batch_index", part), flow, clock, keep=("batch_index",))
-    rows.write.partitionBy("batch_index").parquet(f"{folder}/rows")
-    written = spark.read.schema(StructType([*flow.schema, StructField("batch_index", LongType())])).parquet(f"{folder}/rows")
-    with_rows = {r.batch_index for r in written.select("batch_index").distinct().collect()}
-    report.batches = -(-report.files // max_files)
-    for index in range(report.batches):
-        rows_path = f"{folder}/rows/batch_index={index}" if index in with_rows else None
+    apart = taken.select(*lines.columns, "batch_index", "parts").repartition("batch_index", part).drop("parts")
+    apart.write.partitionBy("batch_index").parquet(f"{folder}/lines")
+    staged = spark.read.schema(StructType([*lines.schema, StructField("batch_index", LongType())])).parquet(f"{folder}/lines")
+    with_lines = {r.batch_index for r in staged.select("batch_index").distinct().collect()}
+    for index in range(-(-report.files // max_files)):
+        clock = dt.datetime.now(dt.timezone.utc)
+        rows_path = f"{folder}/rows/batch_index={index}" if index in with_lines else None
+        if rows_path:
+            batch = staged.filter(F.col("batch_index") == index).drop("batch_index")
+            with_lineage(parse_lines(batch, flow.fields), flow, clock).write.parquet(rows_path)
         log.record_files(flow, plan.filter(F.col("batch_index") == index), clock, rows_path)
+        report.batches += 1
     return report
