@@ -22,6 +22,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerline.llm.stored import broadcast_if_small, stored
+
 BATCH_BYTES = 8_000_000
 SMALLEST_REVISIT = 100
 
@@ -126,7 +128,9 @@ def warc_from_arc(files: DataFrame, order: Column) -> DataFrame:
     first = F.struct(order.isNull().alias("unnumbered"), order.alias("number"), record_id.alias("id"))
     seen = arc_records(files, payloads=False).filter(F.col("payload_bytes") >= SMALLEST_REVISIT)
     repeated = seen.groupBy("digest").agg(F.count("*").alias("n"), F.min(first).alias("first")).filter("n > 1")
-    records = arc_records(files).withColumn("id", record_id).join(repeated.select("digest", F.col("first.id").alias("first_id")), "digest", "left")
+    # Few payloads are repeated, as a rule; then their digests go to the records, and no payload is shuffled.
+    firsts = broadcast_if_small(stored(repeated.select("digest", F.col("first.id").alias("first_id")), "repeated-payloads"))
+    records = arc_records(files).withColumn("id", record_id).join(firsts, "digest", "left")
 
     revisit = F.coalesce(F.col("first_id") != F.col("id"), F.lit(False))
     http = F.when(F.col("headers") == "", F.lit("")).otherwise(F.concat("headers", F.lit("\r\n\r\n")))

@@ -75,7 +75,7 @@ def benchmark_overlaps(
     places = shifts.join(longest, "item").groupBy("id").agg(F.collect_list(F.struct("item", "shift", "size")).alias("places"))
     places = stored(places, "benchmark-places")
 
-    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).join(broadcast_if_small(places), "id")
+    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).join(broadcast_if_small(places, rows=F.size("places")), "id")
     texts = texts.select("id", "places", words(F.col("text")).alias("words"))
 
     def passage(place: Column) -> Column:

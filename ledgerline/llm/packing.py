@@ -29,19 +29,21 @@ BINS = 256
 ROWS_PER_SALT = 1_000_000
 
 
-_STOP_AFTER_LETTER = re.compile(r"(?<=[a-z])([.,])(?=\s|$)")
+# ASCII signs but the apostrophe, which may begin an ending such as 's, after a letter and up to a blank.
+_SIGNS_AFTER_LETTER = re.compile(r"(?<=[^\W\d_\u0130])([!-&(-/:-@\[-`{-~]+)(?=\s|$)")
 
 
 def words_apart(text: str) -> list[str]:
-    """The text's words, with the full stop or comma after a word apart, so that few words differ.
+    """The text's words, with the signs after a word apart, so that few words differ.
 
-    The tokenizer drops blanks, lower-cases and ends a word before such a
-    sign, so the ids stay the same.  Texts are not lower-cased here if that
-    could make a special token or treat a letter by its place.
+    The tokenizer drops blanks, lower-cases and ends a word before such
+    signs, so the ids stay the same.  A text that may hold a special token is
+    only cut at blanks, and one with a letter whose small form depends on its
+    place, or has a mark of its own, keeps its capitals.
     """
-    if "<|" not in text and "\u03a3" not in text:
-        text = text.lower()
-    return _STOP_AFTER_LETTER.sub(r" \1", text).replace("\n", " ").split(" ")
+    if "<|" not in text:
+        text = _SIGNS_AFTER_LETTER.sub(r" \1", text if "\u03a3" in text or "\u0130" in text else text.lower())
+    return text.replace("\n", " ").split(" ")
 
 
 def token_pieces(text: Column, tokenizer_file: str, window: int, end_id: int) -> Column:

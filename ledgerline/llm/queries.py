@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from ledgerline.llm import collocations, decontamination, language, nearest_neighbours, packing, personal_data, quality, tokens, toxicity
 from ledgerline.llm import similar_documents as similarity
-from ledgerline.llm.sampling import in_held_out_fold
+from ledgerline.llm.sampling import bounded_sample, in_held_out_fold
+from ledgerline.llm.stored import broadcast_if_small, stored
 from ledgerline.session import new_run_folder
 
 
@@ -49,8 +50,11 @@ def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def document_toxicity(spark: SparkSession, tables_dir: str, threshold: float = 0.3) -> DataFrame:
     """How likely every document is toxic, learned from the labels of three of four folds."""
     docs = _table(spark, tables_dir, "documents").select("doc_id", "text", in_held_out_fold().alias("held_out"))
-    labels = _table(spark, tables_dir, "labels").select("doc_id", "toxic")
-    model = toxicity.fit_toxicity(docs.filter(~F.col("held_out")).join(labels, "doc_id"))
+    labels = _table(spark, tables_dir, "labels").select("doc_id", F.col("toxic").cast("int").alias("toxic")).filter(~in_held_out_fold()).dropna()
+    counts = {r["toxic"]: r["count"] for r in labels.groupBy("toxic").count().collect()}
+    # Ids are drawn first, so that only the texts learned from are joined.
+    drawn = stored(bounded_sample(labels, "toxic", toxicity.PER_CLASS), "toxicity-labels")
+    model = toxicity.fit_toxicity(stored(docs.join(broadcast_if_small(drawn), "doc_id"), "toxicity-texts"), class_counts=counts)
     scored = docs.select("doc_id", "held_out", toxicity.toxicity(F.col("text"), model).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
 

@@ -228,11 +228,11 @@ def similar_documents(docs: DataFrame, shingle_words: int = 5, percent: int = 80
     outlines = stored(source.select("id", _outline(F.col("text"), shingle_words, percent).alias("o")).select("id", "o.*"), "outlines")
     filled = outlines.filter("n > 0 AND id IS NOT NULL")
     classes = stored(filled.groupBy("digest").agg(F.min("id").alias("node")), "classes")
-    chosen = stored(
-        filled.join(classes.withColumnRenamed("node", "id"), ["digest", "id"], "left_semi").select("id", "n", "sketch", "keys"), "class-outlines"
-    )
+    one_each = filled.join(broadcast_if_small(classes.withColumnRenamed("node", "id")), ["digest", "id"], "left_semi")
+    chosen = stored(one_each.select("id", "n", "sketch"), "class-outlines")
 
-    keys = chosen.select("id", F.explode("keys").alias("key"))
+    # Dealt by key once, for both the search of shared keys and the join with them.
+    keys = one_each.select("id", F.explode("keys").alias("key")).repartition("key")
     shared = keys.groupBy("key").agg(F.min("id").alias("least"), F.max("id").alias("most")).filter("least < most").select("key")
     members = stored(keys.join(shared, "key"), "block-members")
     sketches = chosen.select("id", "n", *(F.get("sketch", F.lit(k)).alias(f"s{k}") for k in range(SKETCH_WORDS)))

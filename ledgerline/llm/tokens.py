@@ -19,7 +19,7 @@ from pyspark.sql.functions import arrow_udf
 
 SLICE_BYTES = 2_000_000  # text that is cut into segments at once
 BATCH_BYTES = 500_000  # text that is encoded at once
-REMEMBERED_SEGMENTS = 400_000  # per Python worker, about 80 MB
+REMEMBERED_SEGMENTS = 1_000_000  # per Python worker, about 200 MB
 
 # A byte-level pre-tokenizer never joins a visible character with the blank after it.
 _SEGMENTS = re.compile(r"[ \n]*[^ \n]+|[ \n]+")

@@ -25,6 +25,7 @@ from pyspark.sql.functions import arrow_udf
 from ledgerline.llm.sampling import bounded_sample
 from ledgerline.llm.stored import stored
 
+PER_CLASS = 1200  # texts of either label to learn from
 WINDOW_WORDS = 14
 ORDINARY_BYTES = 60_000
 WINDOWS_PER_TEXT = 40  # that an ordinary text may add to the dictionary
@@ -113,14 +114,15 @@ def _logistic(x: np.ndarray, y: np.ndarray, weight: np.ndarray) -> np.ndarray:
     return w
 
 
-def fit_toxicity(labelled: DataFrame, text_col: str = "text", toxic_col: str = "toxic", per_class: int = 1200, seed: int = 3) -> ToxicityModel:
+def fit_toxicity(labelled: DataFrame, text_col: str = "text", toxic_col: str = "toxic", per_class: int = PER_CLASS, class_counts: dict[int, int] | None = None, seed: int = 3) -> ToxicityModel:
     """Learns from about ``per_class`` whole texts of either label, which Spark tasks measure.
 
     Two thirds build the dictionaries, a third fits the score.  Without rows
-    of both labels, every text gets the score 0.
+    of both labels, every text gets the score 0.  ``class_counts`` tells how many
+    texts have each label where ``labelled`` is itself a sample.
     """
     rows = labelled.select(F.col(text_col).alias("text"), F.col(toxic_col).cast("int").alias("toxic")).dropna()
-    share = {r["toxic"]: r["count"] for r in rows.groupBy("toxic").count().collect()}
+    share = class_counts or {r["toxic"]: r["count"] for r in rows.groupBy("toxic").count().collect()}
     held = F.pmod(F.xxhash64("text", F.lit(seed)), F.lit(3)) == 0
     sample = stored(bounded_sample(rows, "toxic", per_class).distinct().withColumn("held", held), "toxicity-sample")
     counts = {(r["held"], r["toxic"]): r["count"] for r in sample.groupBy("held", "toxic").count().collect()}
