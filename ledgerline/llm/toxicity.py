@@ -1,16 +1,21 @@
 """Toxicity scores from how well a text compresses with two zstandard dictionaries.
 
-The ordinary dictionary is ordinary text.  The toxic one is the same text and,
-before it, the word beginnings and words that toxic documents have and
-ordinary ones lack.  A window without toxic words compresses alike with both;
-one with toxic words is shorter with the toxic dictionary.  How much shorter
-the windows of a text get is turned into a probability by a logistic curve
-that is fitted on documents the dictionaries were not built from.
+The toxic dictionary begins with passages of toxic texts, the ordinary one with
+the same passages without their telling words: those that toxic texts use, or
+use again and again, and others do not.  Ordinary text fills both.  So a window
+compresses alike with both unless it has such words, and chance likenesses to
+either kind of text cancel out.  How many windows of a text get shorter, and by
+how much, is turned into a probability by a logistic curve that is fitted on
+documents the dictionaries were not built from.
+
+A null or empty text is scored like one in which no window gets shorter.
+Repeated training rows count once.
 """
 
 from __future__ import annotations
 
 import random
+import re
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -26,57 +31,106 @@ from ledgerline.llm.sampling import bounded_sample
 from ledgerline.llm.stored import stored
 
 PER_CLASS = 1200  # texts of either label to learn from
-WINDOW_WORDS = 14
+WINDOW_WORDS = 6
 ORDINARY_BYTES = 60_000
 WINDOWS_PER_TEXT = 40  # that an ordinary text may add to the dictionary
 LONGEST_WORD = 200  # a longer one is compressed in parts
-SHORTER = (2, 4)  # bytes saved from which a window counts
+SHORTER = (1, 2, 4)  # bytes saved from which a window counts
+MEASURES = 2 + 2 * len(SHORTER)
+OFTEN = (1, 2, 3)  # uses in one text from which a word start counts
+WORD_START = re.compile(r"\b\w{1,4}")
+AROUND_WORDS = ".,;:!?\"'()"
 
 
-def windows(text: str) -> Iterator[bytes]:
-    """The whole text in runs of lower-case words; very long words are cut."""
+def runs(text: str) -> Iterator[list[str]]:
+    """The whole text in runs of lower-case words."""
     words = text.lower().split()
     for at in range(0, len(words), WINDOW_WORDS):
-        run = " ".join(words[at : at + WINDOW_WORDS])
-        if len(run) <= WINDOW_WORDS * LONGEST_WORD:
-            yield f" {run} ".encode("utf-8", "replace")
-        else:
-            for part in range(0, len(run), LONGEST_WORD):
-                yield run[part : part + LONGEST_WORD].encode("utf-8", "replace")
+        yield words[at : at + WINDOW_WORDS]
+
 
+def marked(words: list[str]) -> bytes:
+    """A run as it is compressed: capitals tell word beginnings from the same letters further on."""
+    return WORD_START.sub(lambda start: start[0].upper(), f" {' '.join(words)} ").encode("utf-8", "replace")
 
-def word_starts(text: str) -> set[str]:
-    """Beginnings of four to eight letters and whole words, each with the blank before it."""
-    found = set()
-    for word in {w.strip(".,;:!?\"'()")[:40] for w in text.lower().split()}:
-        found.update(f" {word[:n]}" for n in range(4, min(8, len(word)) + 1))
-        if len(word) >= 4:
-            found.add(f" {word} ")
-    return found
 
+def windows(text: str) -> Iterator[bytes]:
+    """The whole text in windows to compress; very long words are cut."""
+    for words in runs(text):
+        window = marked(words)
+        if len(window) <= 2 * WINDOW_WORDS * LONGEST_WORD:
+            yield window
+        else:
+            for part in range(0, len(window), LONGEST_WORD):
+                yield window[part : part + LONGEST_WORD]
 
-def telling_words(texts: DataFrame, toxic: int, ordinary: int, least: int = 8, rarer: float = 0.01) -> list[str]:
-    """Word starts in at least ``least`` toxic texts and, per text, at most ``rarer`` times as often in ordinary ones."""
 
-    @arrow_udf("array<string>")
-    def starts(batch: pa.Array) -> pa.Array:
-        return pa.array([[w.encode("utf-8", "replace").decode() for w in word_starts(t.as_py())] for t in batch], pa.list_(pa.string()))
+def starts_of(word: str) -> list[str]:
+    """Beginnings of four to eight letters and the whole word, each with the blank before it, shortest first."""
+    word = word.strip(AROUND_WORDS)[:40].encode("utf-8", "replace").decode()
+    return [f" {word[:n]}" for n in range(4, min(8, len(word)) + 1)] + [f" {word} "] * (len(word) >= 4)
 
-    least = max(2, min(least, toxic // 20))
-    most = rarer * ordinary / max(toxic, 1)
-    counted = texts.select("toxic", F.explode(starts("text")).alias("start")).groupBy("start").agg(F.sum("toxic").alias("there"), F.sum(1 - F.col("toxic")).alias("elsewhere"))
-    there = {r["start"]: r["there"] for r in counted.filter((F.col("there") >= least) & (F.col("elsewhere") <= most * F.col("there"))).collect()}
-    longer = Counter()  # a start whose every use is one longer start says nothing more
-    for w in there:
-        for n in range(5, len(w)):
-            longer[w[:n]] = max(longer[w[:n]], there[w])
-    return sorted((w for w in there if longer[w] < 0.9 * there[w]), key=lambda w: (there[w], w))
 
+def telling_starts(texts: DataFrame, toxic: int, ordinary: int, least: int = 10, rarer: float = 0.03) -> set[str]:
+    """Word starts that tell toxic texts from the ordinary ones.
 
-def some_windows(text: str, most: int = WINDOWS_PER_TEXT) -> list[bytes]:
-    """Up to ``most`` windows from all over a text."""
-    found = list(windows(text))
-    return random.Random(len(text)).sample(found, min(most, len(found)))
+    At least ``least`` toxic texts use such a start once, twice or three times,
+    and at most ``rarer`` times as large a share of the ordinary ones does.
+    """
+
+    @arrow_udf("array<struct<start:string,uses:int>>")
+    def used(batch: pa.Array) -> pa.Array:
+        uses = (Counter(s for w in t.as_py().lower().split() for s in starts_of(w)) for t in batch)
+        return pa.array([[{"start": s, "uses": n} for s, n in u.items()] for u in uses], pa.list_(pa.struct([("start", pa.string()), ("uses", pa.int32())])))
+
+    least = max(2, min(least, toxic // 20))
+    counts = [F.count_if((F.col("toxic") == label) & (F.col("use.uses") >= n)).alias(f"{name}{n}") for n in OFTEN for label, name in ((1, "there"), (0, "elsewhere"))]
+    counted = texts.select("toxic", F.explode(used("text")).alias("use")).groupBy("use.start").agg(*counts)
+    tells = [
+        F.when((F.col(f"there{n}") >= least) & (F.col(f"elsewhere{n}") * toxic <= F.col(f"there{n}") * rarer * ordinary), F.col(f"there{n}"))
+        for n in OFTEN
+    ]
+    found = {r["start"]: r["there"] for r in counted.select("start", F.greatest(*tells).alias("there")).dropna().collect()}
+    longer = Counter()  # a start whose nearly every use is one longer start says nothing more
+    for start in found:
+        for n in range(5, len(start)):
+            longer[start[:n]] = max(longer[start[:n]], found[start])
+    telling = set()
+    for start in sorted(found, key=len):  # and a longer one says nothing more than a telling shorter one
+        if longer[start] < 0.9 * found[start] and not any(start[:n] in telling for n in range(5, len(start))):
+            telling.add(start)
+    return telling
+
+
+def plain_words(words: list[str], telling: set[str]) -> list[str]:
+    return [w for w in words if telling.isdisjoint(starts_of(w))]
+
+
+def toxic_passages(texts: DataFrame, telling: set[str]) -> list[tuple[bytes, bytes]]:
+    """For every telling start the window of a toxic text with most telling words, and that window without them."""
+
+    @arrow_udf("array<struct<start:string,words:int,passage:binary,plain:binary>>")
+    def found(batch: pa.Array) -> pa.Array:
+        kind = pa.struct([("start", pa.string()), ("words", pa.int32()), ("passage", pa.binary()), ("plain", pa.binary())])
+        best = []
+        for text in batch:
+            by_start = {}
+            for words in runs(text.as_py()):
+                plain = plain_words(words, telling)
+                for start in telling.intersection(s for w in words for s in starts_of(w)) if len(plain) < len(words) else ():
+                    if start not in by_start or by_start[start]["words"] < len(words) - len(plain):
+                        by_start[start] = {"start": start, "words": len(words) - len(plain), "passage": marked(words), "plain": marked(plain)}
+            best.append(list(by_start.values()))
+        return pa.array(best, pa.list_(kind))
+
+    each = texts.filter("toxic = 1").select(F.explode(found("text")).alias("p")).groupBy("p.start").agg(F.max(F.struct("p.words", "p.passage", "p.plain")).alias("p"))
+    return [(bytes(r["passage"]), bytes(r["plain"])) for r in each.select("p.passage", "p.plain").distinct().orderBy("passage").collect()]
+
+
+def some_windows(text: str, telling: set[str], most: int = WINDOWS_PER_TEXT) -> list[bytes]:
+    """Up to ``most`` windows from all over a text, without telling words."""
+    found = list(runs(text))
+    return [marked(plain_words(words, telling)) for words in random.Random(len(text)).sample(found, min(most, len(found)))]
 
 
 @dataclass
@@ -127,18 +181,21 @@ def fit_toxicity(labelled: DataFrame, text_col: str = "text", toxic_col: str = "
     sample = stored(bounded_sample(rows, "toxic", per_class).distinct().withColumn("held", held), "toxicity-sample")
     counts = {(r["held"], r["toxic"]): r["count"] for r in sample.groupBy("held", "toxic").count().collect()}
     if {label for _, label in counts} != {0, 1}:
-        return ToxicityModel(b"", b"", np.array([-30.0, 0, 0, 0, 0, 0]))
+        return ToxicityModel(b"", b"", np.array([-30.0] + [0.0] * (MEASURES - 1)))
     learned = sample.filter(~F.col("held"))
 
+    telling = telling_starts(learned, counts.get((False, 1), 0), counts.get((False, 0), 0))
+
     @arrow_udf("array<binary>")
     def drawn(batch: pa.Array) -> pa.Array:
-        return pa.array([some_windows(t.as_py()) for t in batch], pa.list_(pa.binary()))
-
-    runs = sorted(bytes(r["run"]) for r in learned.filter("toxic = 0").select(F.explode(drawn("text")).alias("run")).collect())
-    random.Random(seed).shuffle(runs)
-    base = b"".join(runs)[:ORDINARY_BYTES]
-    telling = telling_words(learned, counts.get((False, 1), 0), counts.get((False, 0), 0))
-    model = ToxicityModel(base, "".join(telling).encode() + base, np.zeros(6))
+        return pa.array([some_windows(t.as_py(), telling) for t in batch], pa.list_(pa.binary()))
+
+    ordinary = sorted(bytes(r["run"]) for r in learned.filter("toxic = 0").select(F.explode(drawn("text")).alias("run")).collect())
+    random.Random(seed).shuffle(ordinary)
+    base = b"".join(ordinary)[:ORDINARY_BYTES]
+    passages = toxic_passages(learned, telling)
+    toxic, plain = (b"".join(p[n] for p in passages) for n in (0, 1))
+    model = ToxicityModel(plain.ljust(len(toxic)) + base, toxic + base, np.zeros(MEASURES))
 
     @arrow_udf("array<double>")
     def measured(batch: pa.Array) -> pa.Array:
