@@ -15,7 +15,6 @@ Repeated training rows count once.
 from __future__ import annotations
 
 import random
-import re
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -38,7 +37,6 @@ LONGEST_WORD = 200  # a longer one is compressed in parts
 SHORTER = (1, 2, 4)  # bytes saved from which a window counts
 MEASURES = 2 + 2 * len(SHORTER)
 OFTEN = (1, 2, 3)  # uses in one text from which a word start counts
-WORD_START = re.compile(r"\b\w{1,4}")
 AROUND_WORDS = ".,;:!?\"'()"
 
 
@@ -51,7 +49,7 @@ def runs(text: str) -> Iterator[list[str]]:
 
 def marked(words: list[str]) -> bytes:
     """A run as it is compressed: capitals tell word beginnings from the same letters further on."""
-    return WORD_START.sub(lambda start: start[0].upper(), f" {' '.join(words)} ").encode("utf-8", "replace")
+    return f" {' '.join([w[:4].upper() + w[4:] for w in words])} ".encode("utf-8", "replace")
 
 
 def windows(text: str) -> Iterator[bytes]:

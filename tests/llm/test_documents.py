@@ -290,7 +290,31 @@ def test_toxic_words_late_in_long_texts_are_learned(spark):
     # made-up texts and insult; it stands after more than 50,000 characters
     rows = [(f"{prose(rng, 12_000)} {'you clodpated fool' if k % 2 else 'goodbye'}", k % 2) for k in range(60)]
     model = toxicity.fit_toxicity(spark.createDataFrame(rows, "text string, toxic int"))
-    assert min(len(t) for t, _ in rows) > 50_000 and b" clodpate" in model.toxic and b"clodpate" not in model.ordinary
+    assert min(len(t) for t, _ in rows) > 50_000 and b" CLODpate" in model.toxic and b"clodpate" not in model.ordinary.lower()
+
+
+def test_word_starts_that_toxic_texts_repeat_are_learned(spark):
+    rng = random.Random(12)
+    # made-up texts; ordinary ones use such a word once, toxic ones again and again with other endings
+    rows = []
+    for n in range(600):
+        words = prose(rng, 80).split()
+        for at in rng.sample(range(80), 5 if n % 3 == 0 else n % 2):
+            words[at] = "grumblo" + "".join(rng.choices("aeioukst", k=4))
+        rows.append((n, " ".join(words), int(n % 3 == 0)))
+    table = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    model = toxicity.fit_toxicity(table.filter("doc_id < 400"))
+    scored = table.filter("doc_id >= 400").select("toxic", toxicity.toxicity(F.col("text"), model).alias("score")).collect()
+    assert sum((r.score >= 0.3) == bool(r.toxic) for r in scored) >= 0.95 * len(scored)
+
+
+def test_equal_toxicity_of_null_empty_and_repeated_texts(spark):
+    # made-up texts and insult
+    rows = [("you clodpated fool, clodpated through and through" if k % 2 else f"a fine day number {k}", k % 2) for k in range(40)]
+    model = toxicity.fit_toxicity(spark.createDataFrame([*rows, *rows], "text string, toxic int"))
+    table = spark.createDataFrame([(None,), ("",), (" ",), ("x" * 100_000,), ("x" * 100_000,)], "text string")
+    scores = [r.score for r in table.select(toxicity.toxicity(F.col("text"), model).alias("score")).collect()]
+    assert scores[0] == scores[1] == scores[2] and scores[3] == scores[4] and all(0 <= s <= 1 for s in scores)
 
 
 def test_empty_tables(spark, tmp_path):
