@@ -3,11 +3,13 @@
 Each load (a *flow*) owns a folder of landing files and a commit log of
 the files it has taken.  A run lists the files the log does not hold,
 takes them oldest first in micro-batches of at most ``max_files``.  The rows
-of a batch, stamped with lineage (the file's path and the load's clock time),
-go to a folder of their own, and one write to the log then records the folder
-together with the batch's files.  The raw table is what the recorded folders
-hold, so a batch counts whole or not at all: rows of a load that stopped
-halfway are never read, and the next run takes their files again.
+of a batch, stamped with lineage (the file's path and the batch's load time),
+go to a folder of their own.  Consecutive batches are written in one step, as
+many as hold ``STEP_BYTES`` of text, so that the number of Spark jobs does not
+grow with the number of files; one write to the log then records the folders
+together with the files of the step.  The raw table is what the recorded
+folders hold, so a batch counts whole or not at all: rows of a load that
+stopped halfway are never read, and the next run takes their files again.
 
 Nothing is deduplicated, validated or normalised: loads keep every line.
 """
@@ -19,9 +21,9 @@ import uuid
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
+from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType, TimestampType
 from pyspark.sql.window import Window
 
 from ..operators.ranking import consecutive_positions
@@ -33,6 +35,10 @@ MAX_FILES_PER_BATCH = 50
 # Landing bytes per written raw-table file: a batch is written as
 # ceil(bytes / this) files at most, so small batches do not leave many tiny files.
 TARGET_FILE_BYTES = 128 * 1024 * 1024
+# Landing bytes of the batches written in one step: a load that stops loses one step's work at most.
+STEP_BYTES = 1024 * 1024 * 1024
+# A batch counts as so many bytes at least, which bounds the folders that a step writes.
+LEAST_BATCH_BYTES = 1024 * 1024
 
 
 def output_files(landing_bytes: int | None) -> int:
@@ -40,6 +46,17 @@ def output_files(landing_bytes: int | None) -> int:
     return max(1, -(-int(landing_bytes or 0) // TARGET_FILE_BYTES))
 
 
+def step_starts(batch_bytes: list[int | None]) -> list[int]:
+    """The first batch of each step, for batches of ``batch_bytes`` landing bytes in their order."""
+    starts, size = [], STEP_BYTES
+    for index, landing_bytes in enumerate(batch_bytes):
+        if size >= STEP_BYTES:
+            starts.append(index)
+            size = 0
+        size += max(int(landing_bytes or 0), LEAST_BATCH_BYTES)
+    return starts
+
+
 @dataclass(frozen=True)
 class Flow:
     """A named load from one landing folder into one raw table."""
@@ -70,7 +87,7 @@ COMMIT_LOG_SCHEMA = StructType(
         StructField("committed_at", TimestampType(), False),
     ]
 )
-# The folder with the rows of the file's batch; NULL if they are kept elsewhere or there are none.
+# The folder, or pattern of folders, with the rows of the files recorded together; NULL if they are kept elsewhere or there are none.
 ROWS_PATH = StructField("rows_path", StringType())
 
 
@@ -153,8 +170,11 @@ class CommitLog:
     def read(self) -> DataFrame:
         return self.spark.read.schema(StructType([*COMMIT_LOG_SCHEMA, ROWS_PATH])).parquet(self.path)
 
-    def record_files(self, flow: Flow, files: DataFrame, clock: dt.datetime, rows_path: str | None = None) -> None:
-        """Record the ``file_path`` values of ``files``, straight from Spark, in one file: all or none."""
+    def record_files(self, flow: Flow, files: DataFrame, clock: dt.datetime | Column, rows_path: str | None = None) -> None:
+        """Record the ``file_path`` values of ``files``, straight from Spark, in one file: all or none.
+
+        ``clock`` is their load time, or a column of ``files`` that tells it.
+        """
         rows = files.select(
             F.lit(flow.name).alias("flow"),
             "file_path",
@@ -164,9 +184,9 @@ class CommitLog:
         rows.coalesce(1).write.mode("append").parquet(self.path)
 
     def locations(self, flow: Flow, *others: str) -> list[str]:
-        """Where the flow's raw table lies: the folders of all recorded batches, and ``others`` (an earlier snapshot)."""
+        """Where the flow's raw table lies: the folders of all recorded steps, and ``others`` (an earlier snapshot)."""
         recorded = self.read().filter((F.col("flow") == flow.name) & F.col("rows_path").isNotNull())
-        return [*others, *sorted(r.rows_path for r in recorded.select("rows_path").distinct().collect())]  # one a batch
+        return [*others, *sorted(r.rows_path for r in recorded.select("rows_path").distinct().collect())]  # one a step
 
     def rows(self, flow: Flow, *others: str) -> DataFrame:
         """The flow's raw table: the rows at its ``locations``."""
@@ -196,9 +216,9 @@ def run_load(
     """Drain the flow's waiting files into folders below ``target_path``, then stop.
 
     The waiting files are planned into batches once, and their lines are set
-    apart by batch in one pass.  Then each batch, oldest first, is parsed into a
-    folder of its own, in files of about ``TARGET_FILE_BYTES``, and recorded
-    before the next one starts, so a stop loses one batch's work.
+    apart by step in one pass.  Then each step, oldest batches first, is parsed
+    into a folder for each batch, in files of about ``TARGET_FILE_BYTES``, and
+    recorded before the next one starts, so a stop loses one step's work.
     ``max_batches`` stops after that many batches; the next run plans again
     from the commit log.  ``log.rows(flow)`` reads the table.
     """
@@ -208,26 +228,32 @@ def run_load(
     if max_batches is not None:
         plan = plan.filter(F.col("batch_index") < max_batches)
     size = F.coalesce(F.sum("size_bytes").over(Window.partitionBy("batch_index")), F.lit(0))
-    parts = F.greatest(F.lit(1), F.ceil(size / TARGET_FILE_BYTES)).cast("int")
     # Stored once, so each later use reads the plan instead of deriving the positions again.
-    plan.select("file_path", "batch_index", parts.alias("parts")).write.parquet(f"{folder}/plan")
+    plan.select("file_path", "batch_index", size.alias("batch_bytes")).write.parquet(f"{folder}/plan")
     plan = spark.read.parquet(f"{folder}/plan")
-    report.files = plan.count()
+    batches = plan.groupBy("batch_index", "batch_bytes").count().orderBy("batch_index").collect()  # one row a batch
+    report.files = sum(batch["count"] for batch in batches)
     if report.files == 0:
         return report
+    starts = step_starts([batch.batch_bytes for batch in batches])
+    step = F.size(F.filter(F.array(*map(F.lit, starts)), lambda start: start <= F.col("batch_index"))) - 1
+    plan = plan.withColumn("step", step)
     taken = lines_of(lines.filter(is_data_line()), plan, "inner", report.files)
+    taken.select(*lines.columns, "batch_index", "batch_bytes", "step").write.partitionBy("step").parquet(f"{folder}/lines")
+    planned = [StructField("batch_index", LongType()), StructField("batch_bytes", LongType()), StructField("step", IntegerType())]
+    staged = spark.read.schema(StructType([*lines.schema, *planned])).parquet(f"{folder}/lines")
     # A batch goes to as many tasks as it gives files, not to a file in every task.
-    part = F.pmod(F.xxhash64("file_path", "line_number"), F.col("parts"))
-    apart = taken.select(*lines.columns, "batch_index", "parts").repartition("batch_index", part).drop("parts")
-    apart.write.partitionBy("batch_index").parquet(f"{folder}/lines")
-    staged = spark.read.schema(StructType([*lines.schema, StructField("batch_index", LongType())])).parquet(f"{folder}/lines")
-    with_lines = {r.batch_index for r in staged.select("batch_index").distinct().collect()}
-    for index in range(-(-report.files // max_files)):
-        clock = dt.datetime.now(dt.timezone.utc)
-        rows_path = f"{folder}/rows/batch_index={index}" if index in with_lines else None
-        if rows_path:
-            batch = staged.filter(F.col("batch_index") == index).drop("batch_index")
-            with_lineage(parse_lines(batch, flow.fields), flow, clock).write.parquet(rows_path)
-        log.record_files(flow, plan.filter(F.col("batch_index") == index), clock, rows_path)
-        report.batches += 1
+    parts = F.greatest(F.lit(1), F.ceil(F.col("batch_bytes") / TARGET_FILE_BYTES))
+    part = F.pmod(F.xxhash64("file_path", "line_number"), parts)
+    for index, start in enumerate(starts):
+        # A later batch has a later load time, by which newer versions of a record are told from older ones.
+        now = F.lit(dt.datetime.now(dt.timezone.utc))
+        clock = F.timestamp_add("MICROSECOND", F.col("batch_index") - start, now)
+        apart = staged.filter(F.col("step") == index).repartition("batch_index", part)
+        rows = with_lineage(parse_lines(apart, flow.fields, ("batch_index",)), flow, clock, ("batch_index",))
+        written = Observation()
+        rows.observe(written, F.count(F.lit(1)).alias("rows")).write.partitionBy("batch_index").parquet(f"{folder}/rows-{index}")
+        rows_path = f"{folder}/rows-{index}/batch_index=*" if written.get["rows"] else None
+        log.record_files(flow, plan.filter(F.col("step") == index), clock, rows_path)
+    report.batches = len(batches)
     return report

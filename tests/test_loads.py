@@ -92,6 +92,37 @@ def test_small_batches_are_single_files_and_empty_ones_are_recorded(spark):
     assert log.read().count() == 8
 
 
+def test_batches_written_together_keep_their_order_and_their_folders(spark, monkeypatch):
+    files, lines = make_landing(spark, 40)
+    order = {r.file_path: n for n, r in enumerate(files.orderBy("modified_at", "file_path").collect())}
+    recorded = []
+    record = ingest.CommitLog.record_files
+    monkeypatch.setattr(ingest.CommitLog, "record_files", lambda *args: recorded.append(record(*args)))
+    for steps, step_bytes in ((1, ingest.STEP_BYTES), (4, 5 * ingest.LEAST_BATCH_BYTES)):
+        monkeypatch.setattr(ingest, "STEP_BYTES", step_bytes)
+        recorded.clear()
+        run = new_run_folder(spark, "steps")
+        log = new_log(spark, run)
+        report = ingest.run_load(spark, files, lines, log, ingest.LOANS_FLOW, f"{run}/loans_bronze", max_files=2)
+        assert (report.batches, report.files, len(recorded)) == (20, 40, steps)
+        table = log.rows(ingest.LOANS_FLOW)
+        assert table.columns == ingest.LOANS_FLOW.schema.names and len(table.inputFiles()) == 20
+        loaded = table.groupBy("source_file", "ingestion_timestamp").count().collect()
+        assert len(loaded) == 40 and {r["count"] for r in loaded} == {2}
+        times = sorted({r.ingestion_timestamp for r in loaded})
+        assert {r.source_file: times.index(r.ingestion_timestamp) for r in loaded} == {path: n // 2 for path, n in order.items()}
+        committed = {r.file_path: r.committed_at for r in log.read().collect()}
+        assert committed == {r.source_file: r.ingestion_timestamp for r in loaded}
+
+
+def test_a_step_holds_a_bounded_amount_of_text():
+    gigabyte = ingest.STEP_BYTES
+    assert ingest.step_starts([]) == []
+    assert ingest.step_starts([gigabyte // 2] * 5) == [0, 2, 4]
+    assert ingest.step_starts([5 * gigabyte, None, 0, gigabyte]) == [0, 1]
+    assert ingest.step_starts([0] * 2500) == [0, 1024, 2048]
+
+
 def test_recorded_files_are_skipped(spark):
     files, lines = make_landing(spark, 4)
     run = new_run_folder(spark, "recorded")
