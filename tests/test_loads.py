@@ -115,6 +115,21 @@ def test_batches_written_together_keep_their_order_and_their_folders(spark, monk
         assert committed == {r.source_file: r.ingestion_timestamp for r in loaded}
 
 
+def test_refresh_changes_records_all_small_batches_at_once(spark, monkeypatch, tmp_path):
+    files, lines = make_landing(spark, 120)
+    committed = spark.createDataFrame([("deposit_incr_flow", "lake://landing/deposits/old.csv", dt.datetime(2026, 1, 1))], ingest.COMMIT_LOG_SCHEMA)
+    tables = {"landing_files": files, "landing_lines": lines, "ingested_files": committed,
+              "loans": spark.createDataFrame([], ingest.LOANS_FLOW.schema), "deposits": spark.createDataFrame([], ingest.DEPOSITS_FLOW.schema)}
+    for name, table in tables.items():
+        table.write.parquet(f"{tmp_path}/{name}.parquet")
+    recorded = []
+    record = ingest.CommitLog.record_files
+    monkeypatch.setattr(ingest.CommitLog, "record_files", lambda *args: recorded.append(record(*args)))
+    changed = jobs.refresh_changes(spark, str(tmp_path)).filter("report = 'loan_portfolio_summary'").collect()
+    assert sum(r.count_after for r in changed) == 240 and {r.count_before for r in changed} == {None}
+    assert len(recorded) == 1
+
+
 def test_a_step_holds_a_bounded_amount_of_text():
     gigabyte = ingest.STEP_BYTES
     assert ingest.step_starts([]) == []
